@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cabmeter.functions.labels import concat_label_lists, dedupe_label_list, union_label_lists
 from cabmeter.functions.numeric import round_half_away
-from cabmeter.operators.route_summary import run_stamp
+from cabmeter.functions.clock import run_stamp
 from cabmeter.schemas import LABELS, MEASURES, ROUTE, SUMMARY_COLUMNS
 
 AVERAGES = [summary_name for _, summary_name in MEASURES]

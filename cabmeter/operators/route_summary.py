@@ -14,24 +14,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabmeter.functions.clock import DEFAULT_RUN_AT, run_stamp
 from cabmeter.functions.labels import join_labels
 from cabmeter.functions.numeric import rounded_mean, text_to_cents, to_cents
 from cabmeter.operators.filters import completed_trips
 from cabmeter.schemas import LABELS, MEASURES, ROUTE, SUMMARY_COLUMNS
 
-# Stamp used when no run time is given explicitly.
-DEFAULT_RUN_AT = datetime(2026, 4, 1, 0, 0, 0)
-
-
-def run_stamp(run_at: datetime | None) -> Column:
-    """The run time as a timestamp literal (naive datetimes are UTC)."""
-    when = run_at or DEFAULT_RUN_AT
-    if when.tzinfo is None:
-        text = when.strftime("%Y-%m-%d %H:%M:%S.%f") + "+00:00"
-        return F.to_timestamp(F.lit(text), "yyyy-MM-dd HH:mm:ss.SSSSSSXXX")
-    return F.lit(when).cast("timestamp")
-
-
 def measure_cents(trips: DataFrame) -> DataFrame:
     """Add each averaged measure as whole cents: distance, duration, fare."""
     return trips.withColumns(

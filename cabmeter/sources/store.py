@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cabmeter.functions.clock import run_stamp
 from cabmeter.schemas import STORED_TRIP_COLUMNS, STORED_TRIP_SCHEMA, TRIP_COLUMNS
 
 
@@ -101,21 +102,29 @@ class SnapshotStore:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(f"{self.root}/{info['data']}")
 
-    def commit(self, frame: DataFrame, facts: dict | None = None, partitions: int | None = None) -> dict:
-        """Write ``frame`` as the next snapshot and make it the current one."""
-        current = self.latest()
-        version = 0 if current is None else current["version"] + 1
-        data = f"data/v{version:012d}-{uuid.uuid4().hex[:12]}"
+    def stage(self, frame: DataFrame, partitions: int | None = None) -> str:
+        """Write ``frame`` into a new, not yet visible folder; returns its name."""
+        data = f"data/{uuid.uuid4().hex}"
         out = frame.select(self.schema.fieldNames())
         if partitions:
             out = out.coalesce(partitions)
         out.write.parquet(f"{self.root}/{data}")
+        return data
+
+    def commit_staged(self, data: str, facts: dict | None = None) -> dict:
+        """Make a staged folder the current snapshot, with ``facts`` beside it."""
+        current = self.latest()
+        version = 0 if current is None else current["version"] + 1
         info = {"version": version, "data": data}
         info.update(facts or {})
         if not self.files.create_once(f"{self.VERSIONS}/{version:012d}.json", json.dumps(info)):
             raise RuntimeError(f"another writer committed version {version} of {self.root}")
         return info
 
+    def commit(self, frame: DataFrame, facts: dict | None = None, partitions: int | None = None) -> dict:
+        """Write ``frame`` as the next snapshot and make it the current one."""
+        return self.commit_staged(self.stage(frame, partitions), facts)
+
 
 class TripStore:
     """The insert-only trip table: batches appended whole, each at most once.
@@ -169,7 +178,7 @@ class TripStore:
             ids = F.lit(first_id) + F.monotonically_increasing_id()
         rows = batch.select(
             *TRIP_COLUMNS,
-            F.lit(run_at).cast("timestamp").alias("created_at"),
+            run_stamp(run_at).alias("created_at"),
             ids.alias("trip_id"),
         ).select(STORED_TRIP_COLUMNS)
         seen = Observation(f"append_{uuid.uuid4().hex[:8]}")

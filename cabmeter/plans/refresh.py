@@ -13,6 +13,7 @@ leaves the previous snapshot in place and can simply be repeated.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -52,7 +53,7 @@ def adopt_summary(store: SnapshotStore, stored: DataFrame) -> dict:
 
 
 def _observed_increment(trips: DataFrame, mark: int | None) -> tuple[DataFrame, Observation]:
-    seen = Observation("increment")
+    seen = Observation(f"increment_{uuid.uuid4().hex[:12]}")
     new = trips_since(trips, mark).observe(
         seen,
         F.count(F.lit(1)).alias("rows"),
@@ -139,18 +140,22 @@ class IncrementalSummary:
         mark = info.get("mark") if info else None
         if batch_id is not None:
             # A stream's checkpoint already bounds the input; only a replay
-            # of the last committed batch has to be recognised.
+            # of the last committed batch has to be recognised.  Metrics are
+            # not observed inside a micro-batch, so no mark is kept.
             if info is not None and info.get("batch_id", -1) >= batch_id:
                 return RunReport(ran=False, mark=mark)
-            new, seen = _observed_increment(trips, None)
+            delta = trip_state(trips, run_stamp(run_at))
+            merged = merge_states(self.state.read(info), delta) if info else delta
+            data = self.state.stage(merged)
+            stats = {"rows": None, "completed": None, "mark": None}
         elif trips_since(trips, mark).isEmpty():
             return RunReport(ran=False, mark=mark)
         else:
             new, seen = _observed_increment(trips, mark)
-        delta = trip_state(new, run_stamp(run_at))
-        merged = merge_states(self.state.read(info), delta) if info else delta
-        data = self.state.stage(merged)
-        stats = seen.get
+            delta = trip_state(new, run_stamp(run_at))
+            merged = merge_states(self.state.read(info), delta) if info else delta
+            data = self.state.stage(merged)
+            stats = seen.get
         marks = [m for m in (mark, stats["mark"]) if m is not None]
         new_mark = max(marks) if marks else None
         facts = {"mark": new_mark}

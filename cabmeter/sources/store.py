@@ -13,7 +13,7 @@ import json
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -181,12 +181,14 @@ class TripStore:
             run_stamp(run_at).alias("created_at"),
             ids.alias("trip_id"),
         ).select(STORED_TRIP_COLUMNS)
-        seen = Observation(f"append_{uuid.uuid4().hex[:8]}")
-        rows = rows.observe(seen, F.count(F.lit(1)).alias("rows"), F.max("trip_id").alias("max_id"))
         data = f"data/batch-{batch_id}-{uuid.uuid4().hex[:12]}"
         rows.write.parquet(f"{self.root}/{data}")
-        stats = seen.get
-        top = stats.get("max_id")
+        # Counted from the written files: one column, read once.
+        written = self.spark.read.parquet(f"{self.root}/{data}").agg(
+            F.count(F.lit(1)).alias("rows"), F.max("trip_id").alias("max_id")
+        ).first()
+        top = written["max_id"]
         next_id = max(first_id, (top + 1) if top is not None else first_id)
+        stats = {"rows": written["rows"]}
         marker = {"batch_id": batch_id, "data": data, "rows": stats["rows"], "next_id": next_id}
         return self.files.create_once(f"{self.BATCHES}/{batch_id}.json", json.dumps(marker))

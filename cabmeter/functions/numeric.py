@@ -11,23 +11,31 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits with an optional point, or a
-# point followed by digits, then an optional exponent.
+# point followed by digits, then an optional exponent.  Spark's decimal and
+# double casts parse exactly this grammar once the text is known to hold only
+# these characters, which a character-set check proves far more cheaply than
+# a regular expression.
 NUMBER_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-# Leading or trailing white space.
-EDGE_SPACE_PATTERN = r"^\s+|\s+$"
+NUMBER_CHARS = "0123456789+-.eE"
+# White space removed from both ends of number text.
+WHITESPACE = " \t\n\r\f\u000b"
 
 CENT_DECIMAL = "decimal(18,2)"
 
 
 def strip_space(text: Column) -> Column:
     """Remove leading and trailing white space."""
-    return F.regexp_replace(text, EDGE_SPACE_PATTERN, "")
+    return F.trim(text, F.lit(WHITESPACE))
 
 
 def number_text(text: Column) -> Column:
-    """The trimmed text when it reads as a decimal number, else NULL."""
+    """The trimmed text when it is made of number characters only, else NULL.
+
+    Text that passes but is still malformed (``'1e'``, ``'+-1'``, ``'.'``)
+    fails the cast that follows and becomes NULL there.
+    """
     trimmed = strip_space(text)
-    return F.when(trimmed.rlike(NUMBER_PATTERN), trimmed)
+    return F.when(F.translate(trimmed, NUMBER_CHARS, "") == F.lit(""), trimmed)
 
 
 def parse_number(text: Column) -> Column:
@@ -36,13 +44,22 @@ def parse_number(text: Column) -> Column:
 
 
 def text_to_cents(text: Column) -> Column:
-    """Text read as a number of whole cents (long), NULL when not a number."""
+    """Text read as a number of whole cents (long), NULL when not a number.
+
+    The text is parsed as a decimal, so cents are exact for any number of
+    decimals (rounded half away from zero).
+    """
     return (number_text(text).try_cast(CENT_DECIMAL) * 100).cast("long")
 
 
 def to_cents(value: Column) -> Column:
-    """A number as whole cents (long), rounded half away from zero."""
-    return (value.try_cast(CENT_DECIMAL) * 100).cast("long")
+    """A double as whole cents (long), rounded half away from zero.
+
+    Exact for values stored with at most two decimals, whose product with
+    100 lies within rounding error of a whole number.
+    """
+    magnitude = F.floor(F.abs(value) * 100 + 0.5)
+    return F.when(value < 0, -magnitude).otherwise(magnitude)
 
 
 def rounded_mean(total_cents: Column, count: Column) -> Column:

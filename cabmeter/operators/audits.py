@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabmeter.functions import pricing as P
-from cabmeter.functions.numeric import number_text, parse_number, round_half_away
+from cabmeter.functions.numeric import parse_number, round_half_away
 from cabmeter.schemas import STORED_TRIP_COLUMNS, TRIP_COLUMNS
 
 # Bounds of the random pace (minutes per mile) and traffic factor.
@@ -140,7 +140,7 @@ def validate_trips(trips: DataFrame, boroughs: DataFrame) -> DataFrame:
         missing = F.col(name).isNull() if missing is None else missing | F.col(name).isNull()
     reason = (
         F.when(~F.coalesce(F.col("trip_status").isin(*VALID_STATUSES), F.lit(False)), F.lit("bad_status"))
-        .when(number_text(F.col("fare_amount")).isNull(), F.lit("bad_fare"))
+        .when(parse_number(F.col("fare_amount")).isNull(), F.lit("bad_fare"))
         .when(F.col("_pick_known").isNull() | F.col("_drop_known").isNull(), F.lit("unknown_borough"))
         .when(missing, F.lit("missing_field"))
     )

@@ -11,14 +11,13 @@ summarises.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cabmeter.operators.filters import completed_trips
-from cabmeter.operators.route_summary import measure_cents
 from cabmeter.functions.labels import join_labels
-from cabmeter.functions.numeric import rounded_mean
+from cabmeter.functions.numeric import rounded_mean, text_to_cents, to_cents
 from cabmeter.schemas import LABELS, MEASURES, ROUTE, SUMMARY_COLUMNS
 
 STATE_KEYS = ROUTE + ["taxi_company"]
@@ -35,17 +34,40 @@ STATE_SCHEMA = T.StructType(
 )
 
 
-def trip_state(trips: DataFrame, stamp) -> DataFrame:
-    """The state of one batch of trips: its completed trips by route and
-    company, stamped with the batch's time (a timestamp column)."""
+def measure_cents(trips: DataFrame) -> DataFrame:
+    """Add each averaged measure as whole cents: distance, duration, fare."""
+    return trips.withColumns(
+        {
+            "trip_distance_cents": to_cents(F.col("trip_distance")),
+            "trip_duration_minutes_cents": F.col("trip_duration_minutes").cast("long") * 100,
+            "fare_cents": text_to_cents(F.col("fare_amount")),
+        }
+    )
+
+
+def trip_state(trips: DataFrame, stamp: Column) -> DataFrame:
+    """The state of a batch of trips: its completed trips by route and
+    company, stamped with the batch's time.
+
+    The raw rows are first reduced by every grouping key together (route,
+    company and the three labels) with plain sums and counts, which Spark
+    runs as a code-generated hash aggregate before the shuffle; the label
+    sets are then collected from that much smaller result.
+    """
     cents = measure_cents(completed_trips(trips))
-    aggs = [F.count(F.lit(1)).alias("trips")]
+    fine_keys = STATE_KEYS + [label for label, _ in LABELS]
+    partial = [F.count(F.lit(1)).alias("trips")]
     for measure, _ in MEASURES:
-        aggs.append(F.sum(f"{measure}_cents").alias(f"{measure}_cents"))
-        aggs.append(F.count(f"{measure}_cents").alias(f"{measure}_n"))
+        partial.append(F.sum(f"{measure}_cents").alias(f"{measure}_cents"))
+        partial.append(F.count(f"{measure}_cents").alias(f"{measure}_n"))
+    fine = cents.groupBy(*fine_keys).agg(*partial)
+    merged = [F.sum("trips").alias("trips")]
+    for measure, _ in MEASURES:
+        merged.append(F.sum(f"{measure}_cents").alias(f"{measure}_cents"))
+        merged.append(F.sum(f"{measure}_n").alias(f"{measure}_n"))
     for label, name in LABELS:
-        aggs.append(F.collect_set(label).alias(name))
-    grouped = cents.groupBy(*STATE_KEYS).agg(*aggs)
+        merged.append(F.collect_set(label).alias(name))
+    grouped = fine.groupBy(*STATE_KEYS).agg(*merged)
     return grouped.withColumn("updated_at", stamp).select(STATE_SCHEMA.fieldNames())
 
 

@@ -1,77 +1,31 @@
 """Route summaries: one row per (pickup_borough, dropoff_borough).
 
-A single ``groupBy`` computes every figure.  Counts and cent sums are
-plain partial aggregates and the label sets and top company are small
-per-route buffers, so each input partition is reduced to one row per
-route before the shuffle; a route holding half of all trips costs no
-more in the shuffle than any other.
+Counts and cent sums are partial aggregates, so each input partition is
+reduced to a handful of rows per route before the first shuffle; a route
+holding half of all trips costs no more in the shuffle than any other.
+Label sets and the top company are then computed from that reduced data.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabmeter.functions.clock import DEFAULT_RUN_AT, run_stamp
-from cabmeter.functions.labels import join_labels
-from cabmeter.functions.numeric import rounded_mean, text_to_cents, to_cents
+from cabmeter.functions.clock import run_stamp
 from cabmeter.operators.filters import completed_trips
-from cabmeter.schemas import LABELS, MEASURES, ROUTE, SUMMARY_COLUMNS
-
-def measure_cents(trips: DataFrame) -> DataFrame:
-    """Add each averaged measure as whole cents: distance, duration, fare."""
-    return trips.withColumns(
-        {
-            "trip_distance_cents": to_cents(F.col("trip_distance")),
-            "trip_duration_minutes_cents": F.col("trip_duration_minutes").cast("long") * 100,
-            "fare_cents": text_to_cents(F.col("fare_amount")),
-        }
-    )
-
-
-def route_aggregates(trips: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Exact per-group figures of the given trips, before rounding.
-
-    Columns: keys, total_trips, ``<measure>_cents`` and ``<measure>_n`` for
-    each measure, one array per label column and ``top_company``.
-    """
-    keys = keys or ROUTE
-    cents = measure_cents(trips)
-    aggs = [F.count(F.lit(1)).alias("total_trips")]
-    for measure, _ in MEASURES:
-        column = F.col(f"{measure}_cents")
-        aggs.append(F.sum(column).alias(f"{measure}_cents"))
-        aggs.append(F.count(column).alias(f"{measure}_n"))
-    for label, summary_name in LABELS:
-        aggs.append(F.collect_set(label).alias(summary_name))
-    aggs.append(F.mode("taxi_company", deterministic=True).alias("top_company"))
-    return cents.groupBy(*keys).agg(*aggs)
-
-
-def finish_summary(aggregates: DataFrame, run_at: datetime | None = None) -> DataFrame:
-    """Round the exact figures and format the lists into summary columns."""
-    columns = {
-        "total_trips": F.col("total_trips"),
-    }
-    for measure, summary_name in MEASURES:
-        columns[summary_name] = rounded_mean(F.col(f"{measure}_cents"), F.col(f"{measure}_n"))
-    for _, summary_name in LABELS:
-        columns[summary_name] = join_labels(F.col(summary_name))
-    columns["most_used_taxi_company"] = F.col("top_company")
-    columns["created_at"] = run_stamp(run_at)
-    return aggregates.select(
-        *ROUTE, *[columns[name].alias(name) for name in SUMMARY_COLUMNS[2:]]
-    )
-
+from cabmeter.operators.route_state import publish_state, trip_state
+from cabmeter.schemas import ROUTE
 
 def summarize_routes(trips: DataFrame, run_at: datetime | None = None) -> DataFrame:
     """The route summary of a trip table's completed trips.
 
-    Repeated rows count each time; NULL boroughs form their own route.
+    Repeated rows count each time; NULL boroughs form their own route.  It
+    is the published form of the exact route state, so a one-shot summary
+    and any sequence of incremental runs share one definition.
     """
-    return finish_summary(route_aggregates(completed_trips(trips)), run_at)
+    return publish_state(trip_state(trips, run_stamp(run_at)))
 
 
 def cross_borough_share(trips: DataFrame) -> DataFrame:

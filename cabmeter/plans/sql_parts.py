@@ -13,7 +13,7 @@ FARE_DOUBLE = f"CAST({FARE_TEXT} AS DOUBLE)"
 # Completed trips with their measures in whole cents.
 DONE_TRIPS = f"""
 SELECT *,
-       CAST(CAST(trip_distance AS DECIMAL(18,2)) * 100 AS BIGINT) AS dist_c,
+       CAST(sign(trip_distance) * floor(abs(trip_distance) * 100 + 0.5) AS BIGINT) AS dist_c,
        CAST(trip_duration_minutes AS BIGINT) * 100 AS dur_c,
        CAST(CAST({FARE_TEXT} AS DECIMAL(18,2)) * 100 AS BIGINT) AS fare_c
 FROM {{source}}

@@ -153,8 +153,11 @@ def dedupe_trips(trips: DataFrame) -> DataFrame:
     """One row per trip: rows equal in all 18 trip columns (NULL equal to
     NULL) collapse to the one with the lowest ``trip_id``.
 
-    The lowest id is a ``min`` aggregate, reduced per partition before the
-    shuffle, so even a trip repeated a million times costs one row per task.
+    The lowest id and its stamp are ``min``/``min_by`` aggregates on fixed-width
+    values, so Spark plans a hash aggregate reduced per partition before the
+    shuffle: even a trip repeated a million times costs one row per task.
     """
-    first = trips.groupBy(*TRIP_COLUMNS).agg(F.min(F.struct("trip_id", "created_at")).alias("_first"))
-    return first.select(*TRIP_COLUMNS, "_first.created_at", "_first.trip_id")
+    first = trips.groupBy(*TRIP_COLUMNS).agg(
+        F.min("trip_id").alias("trip_id"), F.min_by("created_at", "trip_id").alias("created_at")
+    )
+    return first.select(*STORED_TRIP_COLUMNS)

@@ -34,6 +34,12 @@ TRAFFIC_RANGE = (0.8, 2.0)
 TIP_RANGE = (0.0, 0.25)  # share of the metered fare
 MAX_PICKUP_LAG_MINUTES = 180
 DEFAULT_SEED = 42
+_COORDINATE_SCALE = float(10**COORDINATE_DIGITS)
+
+
+def _coordinate(value: Column) -> Column:
+    """Round a drawn coordinate to 6 decimals (nearest, ties to even)."""
+    return F.rint(value * _COORDINATE_SCALE) / _COORDINATE_SCALE
 
 
 def hotspot_probabilities(hotspots: DataFrame) -> DataFrame:
@@ -96,8 +102,8 @@ class Geography:
 
         joined = joined.withColumns(
             {
-                f"{tag}_lat": F.round(F.col(f"{tag}_clat") + jitter("lat"), COORDINATE_DIGITS),
-                f"{tag}_lon": F.round(F.col(f"{tag}_clon") + jitter("lon"), COORDINATE_DIGITS),
+                f"{tag}_lat": _coordinate(F.col(f"{tag}_clat") + jitter("lat")),
+                f"{tag}_lon": _coordinate(F.col(f"{tag}_clon") + jitter("lon")),
             }
         )
         return joined.drop(u, f"{tag}_bucket", f"{tag}_b", f"{tag}_low", f"{tag}_high", f"{tag}_clat", f"{tag}_clon")
@@ -122,7 +128,7 @@ class Geography:
 
         def point(axis: str, low: str, high: str) -> Column:
             u = uniform(seed, key, f"{tag}:{axis}")
-            return F.round(F.col(low) + u * (F.col(high) - F.col(low)), COORDINATE_DIGITS)
+            return _coordinate(F.col(low) + u * (F.col(high) - F.col(low)))
 
         joined = joined.withColumns(
             {

@@ -21,7 +21,7 @@ from cabmeter.plans.sql_parts import SAME_ROUTE
 from cabmeter.schemas import TRIP_COLUMNS
 from cabmeter.session import new_work_dir
 from cabmeter.sources.store import TripStore
-from cabmeter.sources.tables import read_requests, read_summary, read_trips, table_path
+from cabmeter.sources.tables import read_requests, read_summary, read_trips, table_path, write_jdbc_snapshot
 
 
 def _trips(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,13 +94,25 @@ def bootstrap_route_summary(
 BOOTSTRAP_ROUTE_SUMMARY_SQL = ROUTE_SUMMARY_SQL
 
 
-def write_summary(spark: SparkSession, tables_dir: str, run_at: datetime | None = None) -> DataFrame:
+def write_summary(
+    spark: SparkSession,
+    tables_dir: str,
+    run_at: datetime | None = None,
+    jdbc_target: tuple[str, str, dict] | None = None,
+) -> DataFrame:
     """Save the summary of all completed trips as the new snapshot over a
-    store holding the old summary; readers then see only the new rows."""
+    store holding the old summary; readers then see only the new rows.
+
+    With ``jdbc_target`` (url, table, properties) the committed rows are
+    also published to a database table, replacing its rows.
+    """
     store = refresh.summary_store(spark, new_work_dir(spark, "route-summary"))
     refresh.adopt_summary(store, read_summary(spark, table_path(tables_dir, "processed_rides")))
-    store.commit(summarize_routes(_trips(spark, tables_dir), run_at))
-    return store.read()
+    committed = store.commit(summarize_routes(_trips(spark, tables_dir), run_at))
+    if jdbc_target:
+        url, table, properties = jdbc_target
+        write_jdbc_snapshot(store.read(committed), url, table, properties)
+    return store.read(committed)
 
 
 WRITE_SUMMARY_SQL = ROUTE_SUMMARY_SQL

@@ -88,13 +88,16 @@ def read_jdbc_table(
     options["fetchsize"] = str(fetch_size)
     reader = spark.read.options(**options)
     if partition_column and num_partitions > 1:
+        # The column's name as the database reports it, quoted, so the bounds
+        # query works whatever case the table was created with.
+        stored = next(
+            c for c in reader.jdbc(url, table).columns if c.lower() == partition_column.lower()
+        )
         if bounds is None:
-            query = (
-                f"(SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi "
-                f"FROM {table}) bounds"
-            )
+            quoted = '"' + stored.replace('"', '""') + '"'
+            query = f"(SELECT MIN({quoted}) AS lo, MAX({quoted}) AS hi FROM {table}) bounds"
             row = reader.jdbc(url, query).first()
-            bounds = (row["LO"] if "LO" in row else row["lo"], row["HI"] if "HI" in row else row["hi"])
+            bounds = (row[0], row[1])
         lo, hi = bounds
         if lo is None:
             frame = reader.jdbc(url, table)
@@ -102,7 +105,7 @@ def read_jdbc_table(
             frame = reader.jdbc(
                 url,
                 table,
-                column=partition_column,
+                column=stored,
                 lowerBound=int(lo),
                 upperBound=int(hi) + 1,
                 numPartitions=num_partitions,

@@ -13,15 +13,14 @@ leaves the previous snapshot in place and can simply be repeated.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabmeter.operators import merge
-from cabmeter.operators.filters import COMPLETED, stored_mark, trips_since
+from cabmeter.operators.filters import COMPLETED, mark_literal, stored_mark, trips_since
 from cabmeter.operators.route_state import STATE_SCHEMA, merge_states, publish_state, trip_state
 from cabmeter.functions.clock import run_stamp
 from cabmeter.operators.route_summary import summarize_routes
@@ -52,15 +51,26 @@ def adopt_summary(store: SnapshotStore, stored: DataFrame) -> dict:
     return store.commit(stored, {"mark": stored_mark(stored)})
 
 
-def _observed_increment(trips: DataFrame, mark: int | None) -> tuple[DataFrame, Observation]:
-    seen = Observation(f"increment_{uuid.uuid4().hex[:12]}")
-    new = trips_since(trips, mark).observe(
-        seen,
+def increment_bounds(trips: DataFrame, mark: int | None) -> dict:
+    """Fix the upper end of this run's increment before reading it.
+
+    One aggregate over the trips after the mark (only ``created_at`` and
+    ``trip_status`` are read, and the mark is a pushed filter) gives the
+    largest ``created_at`` (cancelled trips included) and the counts.  The
+    run then reads exactly ``(mark, upper]``, so rows landing while it runs
+    wait for the next run instead of being skipped by the new mark.
+    """
+    row = trips_since(trips, mark).agg(
+        F.max(F.unix_micros("created_at")).alias("upper"),
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("trip_status") == COMPLETED).alias("completed"),
-        F.max(F.unix_micros("created_at")).alias("mark"),
-    )
-    return new, seen
+    ).first()
+    return {"upper": row["upper"], "rows": row["rows"], "completed": row["completed"]}
+
+
+def trips_between(trips: DataFrame, mark: int | None, upper: int) -> DataFrame:
+    """Trips with ``mark < created_at <= upper`` (both as epoch microseconds)."""
+    return trips_since(trips, mark).where(F.col("created_at") <= mark_literal(upper))
 
 
 def refresh_route_summary(
@@ -74,28 +84,26 @@ def refresh_route_summary(
     each route (label lists as sorted sets) and replaces the snapshot.
 
     The new mark is the largest ``created_at`` read, cancelled trips
-    included, observed during the write rather than by another scan.
+    included, fixed by one small aggregate before the increment is read.
     """
     info = store.latest()
     mark = info.get("mark") if info else None
-    if trips_since(trips, mark).isEmpty():
+    bounds = increment_bounds(trips, mark)
+    if bounds["upper"] is None:
         return RunReport(ran=False, mark=mark)
-    new, seen = _observed_increment(trips, mark)
-    increment = summarize_routes(new, run_at)
+    increment = summarize_routes(trips_between(trips, mark, bounds["upper"]), run_at)
     stored = merge.latest_rows(store.read(info))
     folded = merge.upsert_summary(stored, increment, run_at, distinct_lists=True, dedupe_untouched=True)
-    data = store.stage(folded)
-    stats = seen.get
-    committed = store.commit_staged(data, {"mark": stats["mark"]})
+    committed = store.commit(folded, {"mark": bounds["upper"]})
     snapshot = store.read(committed)
     if jdbc_target:
         url, table, properties = jdbc_target
         write_jdbc_snapshot(snapshot, url, table, properties)
     return RunReport(
         ran=True,
-        mark=stats["mark"],
-        new_trips=stats["rows"],
-        new_completed_trips=stats["completed"],
+        mark=bounds["upper"],
+        new_trips=bounds["rows"],
+        new_completed_trips=bounds["completed"],
         output_routes=snapshot.count(),
         version=committed["version"],
     )
@@ -140,22 +148,21 @@ class IncrementalSummary:
         mark = info.get("mark") if info else None
         if batch_id is not None:
             # A stream's checkpoint already bounds the input; only a replay
-            # of the last committed batch has to be recognised.  Metrics are
-            # not observed inside a micro-batch, so no mark is kept.
+            # of the last committed batch has to be recognised.
             if info is not None and info.get("batch_id", -1) >= batch_id:
                 return RunReport(ran=False, mark=mark)
             delta = trip_state(trips, run_stamp(run_at))
             merged = merge_states(self.state.read(info), delta) if info else delta
             data = self.state.stage(merged)
             stats = {"rows": None, "completed": None, "mark": None}
-        elif trips_since(trips, mark).isEmpty():
-            return RunReport(ran=False, mark=mark)
         else:
-            new, seen = _observed_increment(trips, mark)
-            delta = trip_state(new, run_stamp(run_at))
+            bounds = increment_bounds(trips, mark)
+            if bounds["upper"] is None:
+                return RunReport(ran=False, mark=mark)
+            delta = trip_state(trips_between(trips, mark, bounds["upper"]), run_stamp(run_at))
             merged = merge_states(self.state.read(info), delta) if info else delta
             data = self.state.stage(merged)
-            stats = seen.get
+            stats = {"rows": bounds["rows"], "completed": bounds["completed"], "mark": bounds["upper"]}
         marks = [m for m in (mark, stats["mark"]) if m is not None]
         new_mark = max(marks) if marks else None
         facts = {"mark": new_mark}

@@ -161,3 +161,33 @@ def dedupe_trips(trips: DataFrame) -> DataFrame:
         F.min("trip_id").alias("trip_id"), F.min_by("created_at", "trip_id").alias("created_at")
     )
     return first.select(*STORED_TRIP_COLUMNS)
+
+
+def hotspot_pickup_share(trips: DataFrame, hotspots: DataFrame) -> DataFrame:
+    """Pickups at each hotspot zone (exact zone text, any status) against the
+    zone's configured probability: count, observed share of hotspot pickups,
+    probability, and the difference in standard errors.
+
+    ``hotspots`` must already be proven small; trips at street locations or
+    free-text zones are dropped by the broadcast join before any shuffle.
+    """
+    from pyspark.sql import Window
+
+    spots = hotspots.select(
+        F.col("zone").alias("_zone"), "borough", (F.col("weight") / F.sum("weight").over(Window.partitionBy())).alias(
+            "probability"
+        )
+    )
+    at_spots = trips.select("pickup_zone").join(F.broadcast(spots), F.col("pickup_zone") == F.col("_zone"), "inner")
+    counts = at_spots.groupBy("_zone", "borough", "probability").agg(F.count(F.lit(1)).alias("pickups"))
+    total = F.sum("pickups").over(Window.partitionBy())
+    share = F.col("pickups") / total
+    stderr = F.sqrt(F.col("probability") * (1 - F.col("probability")) / total)
+    return counts.select(
+        F.col("_zone").alias("zone"),
+        "borough",
+        "pickups",
+        share.alias("share"),
+        "probability",
+        F.when(stderr > 0, (share - F.col("probability")) / stderr).alias("z_score"),
+    )

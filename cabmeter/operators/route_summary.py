@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabmeter.functions.clock import run_stamp
@@ -76,3 +76,46 @@ def preview_summary(summary: DataFrame, n: int = 10) -> DataFrame:
     return summary.orderBy(
         F.col("pickup_borough").asc_nulls_last(), F.col("dropoff_borough").asc_nulls_last()
     ).limit(n)
+
+
+def utc_date(ts: Column) -> Column:
+    """Calendar date of a timestamp on the UTC clock."""
+    micros = F.unix_micros(ts)
+    day = F.lit(86_400_000_000)
+    days = F.call_function("div", micros - F.pmod(micros, day), day)
+    return F.date_from_unix_date(days.cast("int"))
+
+
+def route_daily_trends(trips: DataFrame) -> DataFrame:
+    """Completed trips, average distance and average fare per route and
+    UTC pickup day; trips without a pickup time form a NULL day."""
+    from cabmeter.functions.numeric import rounded_mean
+    from cabmeter.operators.route_state import measure_cents
+
+    cents = measure_cents(completed_trips(trips)).withColumn("pickup_date", utc_date(F.col("pickup_datetime")))
+    return cents.groupBy(*ROUTE, "pickup_date").agg(
+        F.count(F.lit(1)).alias("total_trips"),
+        rounded_mean(F.sum("trip_distance_cents"), F.count("trip_distance_cents")).alias("avg_trip_distance"),
+        rounded_mean(F.sum("fare_cents"), F.count("fare_cents")).alias("avg_fare_amount"),
+    )
+
+
+def company_route_share(trips: DataFrame) -> DataFrame:
+    """Completed trips per route and company, each company's share of its
+    route and its rank (most trips first, ties by name, NULL company last).
+
+    The window runs over the per-company totals, a few rows per route.
+    """
+    from pyspark.sql import Window
+
+    per_company = completed_trips(trips).groupBy(*ROUTE, "taxi_company").agg(F.count(F.lit(1)).alias("trips"))
+    route = Window.partitionBy(*ROUTE)
+    order = route.orderBy(F.col("trips").desc(), F.col("taxi_company").asc_nulls_last())
+    return per_company.select(
+        *ROUTE,
+        "taxi_company",
+        "trips",
+        F.sum("trips").over(route).alias("route_trips"),
+        (F.col("trips") / F.sum("trips").over(route)).alias("share"),
+        F.row_number().over(order).cast("int").alias("rank"),
+    )

@@ -136,3 +136,23 @@ DEDUPE_TRIPS_SQL = f"""
 SELECT * FROM taxi_rides
 QUALIFY row_number() OVER (PARTITION BY {', '.join(TRIP_COLUMNS)} ORDER BY trip_id) = 1
 """
+
+
+def hotspot_pickup_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pickups per hotspot zone against the zone's configured probability."""
+    hotspots = spark.read.parquet(table_path(tables_dir, "hotspots"))
+    small_lookup(hotspots)
+    return audits.hotspot_pickup_share(_trips(spark, tables_dir), hotspots)
+
+
+HOTSPOT_PICKUP_SHARE_SQL = """
+WITH spots AS (SELECT zone, borough, weight / sum(weight) OVER () AS probability FROM hotspots),
+c AS (
+  SELECT s.zone, s.borough, s.probability, count(*) AS pickups
+  FROM taxi_rides t JOIN spots s ON t.pickup_zone = s.zone GROUP BY ALL
+)
+SELECT zone, borough, pickups, CAST(pickups AS DOUBLE) / sum(pickups) OVER () AS share, probability,
+       (CAST(pickups AS DOUBLE) / sum(pickups) OVER () - probability)
+         / sqrt(probability * (1 - probability) / sum(pickups) OVER ()) AS z_score
+FROM c
+"""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cabmeter.operators import route_summary as rs
 from cabmeter.operators.filters import completed_trips, high_water_mark, with_numeric_fare
-from cabmeter.plans.sql_parts import FARE_DOUBLE, summary_select
+from cabmeter.plans.sql_parts import DONE_TRIPS, FARE_DOUBLE, mean_of_cents, summary_select
 from cabmeter.schemas import ROUTE
 from cabmeter.sources.tables import read_trips, table_path
 
@@ -181,3 +181,38 @@ def scan_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 SCAN_TRIPS_SQL = "SELECT * FROM taxi_rides"
 
+
+
+def route_daily_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed trips, average distance and fare per route and pickup day."""
+    return rs.route_daily_trends(trips(spark, tables_dir))
+
+
+ROUTE_DAILY_TRENDS_SQL = f"""
+WITH done AS ({DONE_TRIPS.format(source='taxi_rides')})
+SELECT pickup_borough, dropoff_borough,
+       CAST(make_timestamp(epoch_us(pickup_datetime)) AS DATE) AS pickup_date,
+       count(*) AS total_trips,
+       {mean_of_cents('dist_c')} AS avg_trip_distance,
+       {mean_of_cents('fare_c')} AS avg_fare_amount
+FROM done GROUP BY ALL
+"""
+
+
+def company_route_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed trips per route and company with each company's share and rank."""
+    return rs.company_route_share(trips(spark, tables_dir))
+
+
+COMPANY_ROUTE_SHARE_SQL = """
+WITH c AS (
+  SELECT pickup_borough, dropoff_borough, taxi_company, count(*) AS trips
+  FROM taxi_rides WHERE trip_status = 'completed' GROUP BY ALL
+)
+SELECT pickup_borough, dropoff_borough, taxi_company, trips,
+       sum(trips) OVER (PARTITION BY pickup_borough, dropoff_borough) AS route_trips,
+       CAST(trips AS DOUBLE) / sum(trips) OVER (PARTITION BY pickup_borough, dropoff_borough) AS share,
+       CAST(row_number() OVER (PARTITION BY pickup_borough, dropoff_borough
+                               ORDER BY trips DESC, taxi_company ASC NULLS LAST) AS INTEGER) AS rank
+FROM c
+"""

@@ -150,8 +150,13 @@ class TripStore:
     def committed(self, batch_id: str) -> bool:
         return self.files.exists(f"{self.BATCHES}/{batch_id}.json")
 
-    def read(self) -> DataFrame:
-        folders = [f"{self.root}/{m['data']}" for m in self._markers()]
+    def read(self, since_micros: int | None = None) -> DataFrame:
+        """The committed trips; with ``since_micros``, only batches stamped
+        after that mark are listed, so an increment never opens older files."""
+        markers = self._markers()
+        if since_micros is not None:
+            markers = [m for m in markers if m.get("stamp") is None or m["stamp"] > since_micros]
+        folders = [f"{self.root}/{m['data']}" for m in markers]
         if not folders:
             return self.spark.createDataFrame([], STORED_TRIP_SCHEMA)
         return self.spark.read.schema(STORED_TRIP_SCHEMA).parquet(*folders)
@@ -190,5 +195,7 @@ class TripStore:
         top = written["max_id"]
         next_id = max(first_id, (top + 1) if top is not None else first_id)
         stats = {"rows": written["rows"]}
-        marker = {"batch_id": batch_id, "data": data, "rows": stats["rows"], "next_id": next_id}
+        utc = run_at if run_at.tzinfo else run_at.replace(tzinfo=timezone.utc)
+        stamp = int(utc.timestamp() * 1_000_000)
+        marker = {"batch_id": batch_id, "data": data, "rows": stats["rows"], "next_id": next_id, "stamp": stamp}
         return self.files.create_once(f"{self.BATCHES}/{batch_id}.json", json.dumps(marker))

@@ -74,3 +74,16 @@ def test_bootstrap_on_empty_trips_gives_empty_summary(spark, small_dir):
     assert not report.ran
     summary = store.read()
     assert summary.count() == 0 and summary.columns == route_summary(spark, small_dir).columns
+
+
+def test_trip_store_reads_only_batches_after_a_mark(spark, small_dir):
+    store = TripStore(spark, new_work_dir(spark, "test-since"))
+    batch = spark.read.parquet(f"{small_dir}/taxi_rides.parquet").select(*TRIP_COLUMNS).limit(5)
+    early = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    late = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    store.append(batch, "early", early)
+    store.append(batch, "late", late)
+    mark = int(early.timestamp() * 1_000_000)
+    assert store.read().count() == 10
+    assert store.read(since_micros=mark).count() == 5
+    assert store.read(since_micros=mark).where(F.col("created_at") <= F.lit(early)).count() == 0

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from cabmeter.operators import audits
 from cabmeter.plans.sql_parts import FARE_DOUBLE, FARE_TEXT, round_half_away
@@ -43,11 +44,19 @@ def validate_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     checked = audits.validate_trips(_trips(spark, tables_dir), bounds)
     out = new_work_dir(spark, "validated")
     checked.write.partitionBy("valid").parquet(out)
-    clean = spark.read.schema(STORED_TRIP_SCHEMA).parquet(f"{out}/valid=true")
-    quarantine = spark.read.parquet(f"{out}/valid=false")
-    return clean.selectExpr("trip_id", "created_at", "true AS valid", "CAST(NULL AS STRING) AS reason").unionByName(
-        quarantine.selectExpr("trip_id", "created_at", "false AS valid", "reason")
-    )
+    return read_validated(spark, out).select("trip_id", "created_at", "valid", "reason")
+
+
+VALIDATED_SCHEMA = T.StructType(
+    STORED_TRIP_SCHEMA.fields
+    + [T.StructField("reason", T.StringType()), T.StructField("valid", T.BooleanType())]
+)
+
+
+def read_validated(spark: SparkSession, folder: str) -> DataFrame:
+    """Both outcome tables of a validation run; ``valid=true`` is the clean
+    trip table and ``valid=false`` the quarantine (either may be empty)."""
+    return spark.read.schema(VALIDATED_SCHEMA).parquet(folder)
 
 
 def dedupe_trips(spark: SparkSession, tables_dir: str) -> DataFrame:

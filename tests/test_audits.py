@@ -31,3 +31,17 @@ def test_dedupe_keeps_first_of_retried_inserts(spark, odd_dir):
     raw = spark.read.parquet(f"{odd_dir}/taxi_rides.parquet")
     assert deduped.count() < raw.dropDuplicates(["trip_id"]).count()
     assert deduped.count() == deduped.dropDuplicates(["trip_id"]).count()
+
+
+def test_validation_with_no_bad_rows(spark, small_dir, tmp_path):
+    from cabmeter.operators import audits
+    from cabmeter.sources.tables import read_trips
+
+    trips = read_trips(spark, f"{small_dir}/taxi_rides.parquet")
+    bounds = spark.read.parquet(f"{small_dir}/borough_bounds.parquet").select("borough")
+    clean = audits.validate_trips(trips, bounds).where("valid").drop("valid", "reason")
+    checked = audits.validate_trips(clean, bounds)
+    out = str(tmp_path / "validated")
+    checked.write.partitionBy("valid").parquet(out)
+    back = ar.read_validated(spark, out)
+    assert back.count() == clean.count() and back.where("NOT valid").count() == 0

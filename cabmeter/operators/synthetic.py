@@ -195,8 +195,9 @@ def generate_trips(
     id_column: str = "request_id", time_column: str = "requested_at",
 ) -> DataFrame:
     """Turn ids and ingestion times into full trips: locations, times,
-    distance, duration, rate type and fare, then passengers and labels.
-    Cancelled trips are priced like any other."""
+    distance, duration, rate type and fare (a number; ``as_stored_trips``
+    formats it for the trip store), then passengers and labels.  Cancelled
+    trips are priced like any other."""
     key = F.col(id_column)
     base = ids.select(F.col(id_column), F.col(time_column).alias("created_at"))
     trips = geography.pickup_and_dropoff(base, key, seed)
@@ -231,6 +232,11 @@ def generate_trips(
         "fare", P.priced_fare(metered, uniform_between(seed, key, "tip", *TIP_RANGE))
     )
     trips = trip_attributes(trips, key, seed)
-    return trips.withColumn("fare_amount", P.fare_text(F.col("fare"))).withColumn(
-        "trip_id", key.cast("long")
-    ).select(*STORED_TRIP_COLUMNS)
+    return trips.withColumn("fare_amount", F.col("fare")).withColumn("trip_id", key.cast("long")).select(
+        *STORED_TRIP_COLUMNS
+    )
+
+
+def as_stored_trips(generated: DataFrame) -> DataFrame:
+    """Generated trips in the trip store's layout, the fare as two-decimal text."""
+    return generated.withColumn("fare_amount", P.fare_text(F.col("fare_amount")))

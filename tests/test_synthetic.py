@@ -117,7 +117,7 @@ def test_generated_trips_keep_bounds_and_repeat(spark, small_dir):
         assert (r.dropoff_datetime - r.pickup_datetime).total_seconds() == 60 * r.trip_duration_minutes
         airport = "Airport" in r.pickup_zone or "Airport" in r.dropoff_zone
         assert (r.rate_type == "airport") == airport
-        assert float(r.fare_amount) >= 5.67
+        assert r.fare_amount >= 5.67
     # same seed and ids, other partitioning: same rows
     again = sr.generate_trips(spark, small_dir)
     shuffled = again.repartition(7)
@@ -126,6 +126,15 @@ def test_generated_trips_keep_bounds_and_repeat(spark, small_dir):
     assert sorted(map(tuple, other_seed)) != sorted(map(tuple, rows))
 
 
+def test_generated_trips_fit_the_trip_store(spark, small_dir):
+    from cabmeter.schemas import STORED_TRIP_SCHEMA
+
+    stored = S.as_stored_trips(sr.generate_trips(spark, small_dir))
+    assert stored.schema == STORED_TRIP_SCHEMA or [f.dataType for f in stored.schema] == [
+        f.dataType for f in STORED_TRIP_SCHEMA
+    ]
+
+
 def test_generation_plan_has_no_shuffle(spark, small_dir):
     plan = sr.generate_trips(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange hashpartitioning" not in plan and "SortMergeJoin" not in plan

@@ -11,7 +11,6 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cabmeter.operators import route_summary as rs
 from cabmeter.operators.filters import completed_trips, high_water_mark, with_numeric_fare

@@ -1,7 +1,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from cabmeter.operators import synthetic as S
 from cabmeter.plans import synthetic_reports as sr

@@ -25,3 +25,29 @@ def test_trip_stream_equals_batch_ingest(spark, odd_dir):
     columns = [c for c in batch.columns if c != "created_at"]
     assert streamed.count() == batch.count() == streamed.select("trip_id").distinct().count()
     assert _rows(streamed, columns) == _rows(batch, columns)
+
+
+def test_trip_stream_in_many_batches_with_restart(spark, small_dir):
+    from cabmeter.operators.enrichment import requests_to_trips
+    from cabmeter.session import new_work_dir
+    from cabmeter.sources.store import TripStore
+    from cabmeter.sources.tables import read_requests
+    from cabmeter.streaming.jobs import start_trip_stream
+
+    requests = read_requests(spark, f"{small_dir}/ride_requests.parquet")
+    work = new_work_dir(spark, "test-trip-stream")
+    feed, checkpoint = f"{work}/feed", f"{work}/checkpoint"
+    store = TripStore(spark, f"{work}/store")
+    parts = requests.randomSplit([1.0] * 4, seed=7)
+    for part in parts[:2]:
+        part.coalesce(1).write.mode("append").parquet(feed)
+    start_trip_stream(spark, feed, store, checkpoint, available_now=True, max_files_per_trigger=1).awaitTermination()
+    first = store.read().count()
+    for part in parts[2:]:
+        part.coalesce(1).write.mode("append").parquet(feed)
+    start_trip_stream(spark, feed, store, checkpoint, available_now=True, max_files_per_trigger=1).awaitTermination()
+    streamed = store.read()
+    expected = requests_to_trips(requests)
+    columns = [c for c in expected.columns]
+    assert 0 < first < streamed.count() == requests.count()
+    assert _rows(streamed, columns) == _rows(expected, columns)

@@ -67,7 +67,7 @@ def dedupe_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read(info)
 
 
-# Reference SQL.
+# Check SQL (DuckDB).
 _HOUR = (
     "CAST((((epoch_us(pickup_datetime) % 86400000000) + 86400000000) % 86400000000)"
     " // 3600000000 AS INTEGER)"

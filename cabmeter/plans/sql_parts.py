@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference queries (DuckDB dialect).
+"""SQL fragments shared by the check queries (DuckDB dialect).
 
 They restate the library's rules: the fare text trimmed and read as a
 number, measures summed as whole cents, means rounded half away from zero

@@ -2,7 +2,7 @@ import pytest
 
 from cabmeter.plans import audit_reports as ar
 from cabmeter.plans import route_reports as rr
-from tests.oracle import assert_matches_sql
+from tests.sql_check import assert_matches_sql
 
 CASES = [
     (rr.route_daily_trends, rr.ROUTE_DAILY_TRENDS_SQL),
@@ -11,7 +11,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, query, sql):
+def test_matches_check_sql_on_odd_rows(spark, odd_dir, query, sql):
     assert_matches_sql(query(spark, odd_dir), odd_dir, sql)
 
 

@@ -1,7 +1,7 @@
 import pytest
 
 from cabmeter.plans import increment_reports as ir
-from tests.oracle import assert_matches_sql
+from tests.sql_check import assert_matches_sql
 
 CASES = [
     (ir.trips_since_mark, ir.TRIPS_SINCE_SQL),
@@ -26,10 +26,10 @@ CASES = [
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, query, sql):
+def test_matches_check_sql_on_odd_rows(spark, odd_dir, query, sql):
     assert_matches_sql(query(spark, odd_dir), odd_dir, sql)
 
 
 @pytest.mark.parametrize("query,sql", CASES[10:12], ids=[c[0].__name__ for c in CASES[10:12]])
-def test_matches_reference_sql_at_scale(spark, mid_dir, query, sql):
+def test_matches_check_sql_at_scale(spark, mid_dir, query, sql):
     assert_matches_sql(query(spark, mid_dir), mid_dir, sql)

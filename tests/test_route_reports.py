@@ -1,7 +1,7 @@
 import pytest
 
 from cabmeter.plans import route_reports as rr
-from tests.oracle import assert_matches_sql
+from tests.sql_check import assert_matches_sql
 
 CASES = [
     (rr.route_summary, rr.ROUTE_SUMMARY_SQL),
@@ -21,12 +21,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, query, sql):
+def test_matches_check_sql_on_odd_rows(spark, odd_dir, query, sql):
     assert_matches_sql(query(spark, odd_dir), odd_dir, sql)
 
 
 @pytest.mark.parametrize("query,sql", CASES[:2], ids=[c[0].__name__ for c in CASES[:2]])
-def test_matches_reference_sql_at_scale(spark, mid_dir, query, sql):
+def test_matches_check_sql_at_scale(spark, mid_dir, query, sql):
     assert_matches_sql(query(spark, mid_dir), mid_dir, sql)
 
 

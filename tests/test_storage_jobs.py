@@ -8,7 +8,7 @@ from cabmeter.plans.route_reports import route_summary
 from cabmeter.schemas import STORED_TRIP_COLUMNS, TRIP_COLUMNS
 from cabmeter.session import new_work_dir
 from cabmeter.sources.store import TripStore
-from tests.oracle import assert_matches_sql
+from tests.sql_check import assert_matches_sql
 
 CASES = [
     (sj.refresh_route_summary, sj.REFRESH_ROUTE_SUMMARY_SQL),
@@ -19,7 +19,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, query, sql):
+def test_matches_check_sql_on_odd_rows(spark, odd_dir, query, sql):
     assert_matches_sql(query(spark, odd_dir), odd_dir, sql)
 
 

@@ -4,7 +4,7 @@ import pytest
 
 from cabmeter.operators import synthetic as S
 from cabmeter.plans import synthetic_reports as sr
-from tests.oracle import assert_matches_sql
+from tests.sql_check import assert_matches_sql
 
 
 def within(share, p, n, k=5.0):

@@ -119,3 +119,20 @@ def company_route_share(trips: DataFrame) -> DataFrame:
         (F.col("trips") / F.sum("trips").over(route)).alias("share"),
         F.row_number().over(order).cast("int").alias("rank"),
     )
+
+
+def hourly_rate_mix(trips: DataFrame) -> DataFrame:
+    """Completed trips per UTC pickup hour and stored rate type, with each
+    rate type's share of its hour (NULL hour for trips without a pickup)."""
+    from pyspark.sql import Window
+
+    from cabmeter.functions.pricing import utc_hour
+
+    counts = (
+        completed_trips(trips)
+        .withColumn("pickup_hour", utc_hour(F.col("pickup_datetime")))
+        .groupBy("pickup_hour", "rate_type")
+        .agg(F.count(F.lit(1)).alias("total_trips"))
+    )
+    hour = Window.partitionBy("pickup_hour")
+    return counts.withColumn("share", F.col("total_trips") / F.sum("total_trips").over(hour))

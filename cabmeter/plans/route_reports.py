@@ -215,3 +215,21 @@ SELECT pickup_borough, dropoff_borough, taxi_company, trips,
                                ORDER BY trips DESC, taxi_company ASC NULLS LAST) AS INTEGER) AS rank
 FROM c
 """
+
+
+def hourly_rate_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed trips per pickup hour and rate type, with shares per hour."""
+    return rs.hourly_rate_mix(trips(spark, tables_dir))
+
+
+HOURLY_RATE_MIX_SQL = """
+WITH c AS (
+  SELECT CAST((((epoch_us(pickup_datetime) % 86400000000) + 86400000000) % 86400000000) // 3600000000 AS INTEGER)
+           AS pickup_hour,
+         rate_type, count(*) AS total_trips
+  FROM taxi_rides WHERE trip_status = 'completed' GROUP BY ALL
+)
+SELECT pickup_hour, rate_type, total_trips,
+       CAST(total_trips AS DOUBLE) / sum(total_trips) OVER (PARTITION BY pickup_hour) AS share
+FROM c
+"""

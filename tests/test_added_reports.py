@@ -7,6 +7,7 @@ from tests.sql_check import assert_matches_sql
 CASES = [
     (rr.route_daily_trends, rr.ROUTE_DAILY_TRENDS_SQL),
     (rr.company_route_share, rr.COMPANY_ROUTE_SHARE_SQL),
+    (rr.hourly_rate_mix, rr.HOURLY_RATE_MIX_SQL),
 ]
 
 

@@ -21,8 +21,8 @@ def duck_connection(tables_dir: str) -> duckdb.DuckDBPyConnection:
 
 def _norm(value):
     if isinstance(value, dt.datetime):
-        if value.tzinfo is None:
-            value = value.replace(tzinfo=dt.timezone.utc)
+        # Spark returns naive datetimes in this process's local zone; DuckDB
+        # returns aware ones.  Both map to the same instant.
         return ("ts", round(value.timestamp() * 1_000_000))
     if isinstance(value, float) and math.isnan(value):
         return ("nan",)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cabmeter.functions import pricing as P
 from cabmeter.functions.numeric import parse_number, round_half_away
 from cabmeter.schemas import STORED_TRIP_COLUMNS, TRIP_COLUMNS
+from cabmeter.sources.tables import lookup_or_shuffle
 
 # Bounds of the random pace (minutes per mile) and traffic factor.
 PACE_BOUNDS = (2.0, 8.0)
@@ -127,13 +128,13 @@ def validate_trips(trips: DataFrame, boroughs: DataFrame) -> DataFrame:
     """Every stored row with ``valid`` and the first rule it fails.
 
     ``boroughs`` holds the known borough names (one column ``borough``); it
-    is a lookup, broadcast after its size is checked by the caller.
+    is a lookup, broadcast when proven small and shuffle-joined otherwise.
     """
-    known = boroughs.select(F.col("borough").alias("_known")).distinct()
+    known = lookup_or_shuffle(boroughs.select(F.col("borough").alias("_known")).distinct())
     pick = known.select(F.col("_known").alias("_pick_known"))
     drop = known.select(F.col("_known").alias("_drop_known"))
-    flagged = trips.join(F.broadcast(pick), F.col("pickup_borough") == F.col("_pick_known"), "left").join(
-        F.broadcast(drop), F.col("dropoff_borough") == F.col("_drop_known"), "left"
+    flagged = trips.join(pick, F.col("pickup_borough") == F.col("_pick_known"), "left").join(
+        drop, F.col("dropoff_borough") == F.col("_drop_known"), "left"
     )
     missing = None
     for name in REQUIRED_FIELDS:
@@ -168,8 +169,8 @@ def hotspot_pickup_share(trips: DataFrame, hotspots: DataFrame) -> DataFrame:
     zone's configured probability: count, observed share of hotspot pickups,
     probability, and the difference in standard errors.
 
-    ``hotspots`` must already be proven small; trips at street locations or
-    free-text zones are dropped by the broadcast join before any shuffle.
+    ``hotspots`` is broadcast when proven small; trips at street locations
+    or free-text zones are dropped by that join before any shuffle.
     """
     from pyspark.sql import Window
 
@@ -178,7 +179,7 @@ def hotspot_pickup_share(trips: DataFrame, hotspots: DataFrame) -> DataFrame:
             "probability"
         )
     )
-    at_spots = trips.select("pickup_zone").join(F.broadcast(spots), F.col("pickup_zone") == F.col("_zone"), "inner")
+    at_spots = trips.select("pickup_zone").join(lookup_or_shuffle(spots), F.col("pickup_zone") == F.col("_zone"), "inner")
     counts = at_spots.groupBy("_zone", "borough", "probability").agg(F.count(F.lit(1)).alias("pickups"))
     total = F.sum("pickups").over(Window.partitionBy())
     share = F.col("pickups") / total

@@ -45,10 +45,15 @@ def summary_store(spark: SparkSession, root: str) -> SnapshotStore:
     return SnapshotStore(spark, root, SUMMARY_SCHEMA)
 
 
-def adopt_summary(store: SnapshotStore, stored: DataFrame) -> dict:
-    """Take over an existing summary table as the store's first snapshot;
-    its newest stamp becomes the mark."""
-    return store.commit(stored, {"mark": stored_mark(stored)})
+def adopt_summary(store: SnapshotStore, location: str) -> dict:
+    """Take over an existing summary table (a Parquet path) as the store's
+    first snapshot, in place; its newest stamp becomes the mark.  A missing
+    table leaves the store empty, so the next run is a first run."""
+    from cabmeter.sources.tables import path_exists, read_summary
+
+    if not path_exists(store.spark, location):
+        return {}
+    return store.adopt(location, {"mark": stored_mark(read_summary(store.spark, location))})
 
 
 def increment_bounds(trips: DataFrame, mark: int | None) -> dict:

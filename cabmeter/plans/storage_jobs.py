@@ -21,7 +21,7 @@ from cabmeter.plans.sql_parts import SAME_ROUTE
 from cabmeter.schemas import TRIP_COLUMNS
 from cabmeter.session import new_work_dir
 from cabmeter.sources.store import TripStore
-from cabmeter.sources.tables import read_requests, read_summary, read_trips, table_path, write_jdbc_snapshot
+from cabmeter.sources.tables import read_requests, read_trips, table_path, write_jdbc_snapshot
 
 
 def _trips(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def refresh_route_summary(
     its newest stamp is the mark and its newest row per route the base.
     """
     store = refresh.summary_store(spark, new_work_dir(spark, "route-summary"))
-    refresh.adopt_summary(store, read_summary(spark, table_path(tables_dir, "processed_rides")))
+    refresh.adopt_summary(store, table_path(tables_dir, "processed_rides"))
     refresh.refresh_route_summary(_trips(spark, tables_dir), store, run_at)
     return store.read()
 
@@ -107,7 +107,7 @@ def write_summary(
     also published to a database table, replacing its rows.
     """
     store = refresh.summary_store(spark, new_work_dir(spark, "route-summary"))
-    refresh.adopt_summary(store, read_summary(spark, table_path(tables_dir, "processed_rides")))
+    refresh.adopt_summary(store, table_path(tables_dir, "processed_rides"))
     committed = store.commit(summarize_routes(_trips(spark, tables_dir), run_at))
     if jdbc_target:
         url, table, properties = jdbc_target

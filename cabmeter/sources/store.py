@@ -100,7 +100,22 @@ class SnapshotStore:
         info = info if info is not None else self.latest()
         if info is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/{info['data']}")
+        location = info["external"] if "external" in info else f"{self.root}/{info['data']}"
+        return self.spark.read.schema(self.schema).parquet(location)
+
+    def adopt(self, location: str, facts: dict | None = None) -> dict:
+        """Make an existing Parquet table the first snapshot, in place.
+
+        Nothing is copied and the table is never written to; later
+        snapshots are new folders inside the store.
+        """
+        if self.latest() is not None:
+            raise RuntimeError(f"{self.root} already holds snapshots")
+        info = {"version": 0, "data": None, "external": location}
+        info.update(facts or {})
+        if not self.files.create_once(f"{self.VERSIONS}/{0:012d}.json", json.dumps(info)):
+            raise RuntimeError(f"another writer committed version 0 of {self.root}")
+        return info
 
     def stage(self, frame: DataFrame, partitions: int | None = None) -> str:
         """Write ``frame`` into a new, not yet visible folder; returns its name."""

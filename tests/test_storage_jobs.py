@@ -87,3 +87,20 @@ def test_trip_store_reads_only_batches_after_a_mark(spark, small_dir):
     assert store.read().count() == 10
     assert store.read(since_micros=mark).count() == 5
     assert store.read(since_micros=mark).where(F.col("created_at") <= F.lit(early)).count() == 0
+
+
+def test_adopting_a_summary_table_in_place(spark, odd_dir):
+    from cabmeter.plans import refresh
+
+    location = f"{odd_dir}/processed_rides.parquet"
+    store = refresh.summary_store(spark, new_work_dir(spark, "test-adopt"))
+    info = refresh.adopt_summary(store, location)
+    stored = spark.read.parquet(location)
+    assert store.read().count() == stored.count()
+    mark = stored.agg(F.max(F.unix_micros("created_at"))).first()[0]
+    assert info["mark"] == mark
+    with pytest.raises(RuntimeError):
+        store.adopt(location)
+    missing = refresh.summary_store(spark, new_work_dir(spark, "test-adopt"))
+    assert refresh.adopt_summary(missing, new_work_dir(spark, "no-such-table")) == {}
+    assert missing.latest() is None

@@ -132,3 +132,42 @@ def test_any_split_into_runs_gives_the_one_shot_summary(spark, trips, cuts):
     values = [c for c in job.published().columns if c != "created_at"]
     expect = sorted(map(tuple, summarize_routes(frame).select(values).collect()), key=repr)
     assert sorted(map(tuple, job.published().select(values).collect()), key=repr) == expect
+
+
+def test_crash_before_commit_leaves_no_trace(spark):
+    trips = trip_rows(spark, HISTORY)
+    store = refresh.summary_store(spark, new_work_dir(spark, "test-crash"))
+    refresh.refresh_route_summary(as_of(trips, RUNS[0]), store, run_at=RUNS[0])
+    before = sorted(map(tuple, store.read().collect()), key=repr)
+    # a run that wrote its files but died before its marker
+    store.stage(summarize_routes(trips))
+    assert store.latest()["version"] == 0
+    assert sorted(map(tuple, store.read().collect()), key=repr) == before
+    # running again gives what an unbroken run gives
+    refresh.refresh_route_summary(as_of(trips, RUNS[1]), store, run_at=RUNS[1])
+    clean = refresh.summary_store(spark, new_work_dir(spark, "test-clean"))
+    refresh.refresh_route_summary(as_of(trips, RUNS[0]), clean, run_at=RUNS[0])
+    refresh.refresh_route_summary(as_of(trips, RUNS[1]), clean, run_at=RUNS[1])
+    assert sorted(map(tuple, store.read().collect()), key=repr) == sorted(map(tuple, clean.read().collect()), key=repr)
+
+
+def test_next_run_publishes_a_state_left_unpublished(spark):
+    from cabmeter.functions.clock import run_stamp
+    from cabmeter.operators.route_state import merge_states, publish_state, trip_state
+
+    trips = trip_rows(spark, HISTORY)
+    job = refresh.IncrementalSummary(spark, new_work_dir(spark, "test-publish"))
+    job.run(as_of(trips, RUNS[0]), run_at=RUNS[0])
+    # the state of run 2 committed, then the process died before publishing
+    info = job.state.latest()
+    delta = trip_state(as_of(trips, RUNS[1]).where(F.col("created_at") > F.lit(RUNS[0])), run_stamp(RUNS[1]))
+    job.state.commit(merge_states(job.state.read(info), delta), {"mark": info["mark"] + 1})
+    assert job.summary.latest()["state_version"] == 0
+    report = job.run(as_of(trips, RUNS[0]), run_at=RUNS[1])
+    assert not report.ran
+    assert job.summary.latest()["state_version"] == 1
+    values = [c for c in job.published().columns if c != "created_at"]
+    expect = publish_state(job.state.read()).select(values)
+    assert sorted(map(tuple, job.published().select(values).collect()), key=repr) == sorted(
+        map(tuple, expect.collect()), key=repr
+    )

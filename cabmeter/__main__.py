@@ -17,6 +17,7 @@ from __future__ import annotations
 import argparse
 import json
 from dataclasses import asdict
+from datetime import timedelta
 
 from cabmeter.session import build_session
 
@@ -28,6 +29,11 @@ def main(argv: list[str] | None = None) -> None:
         job = sub.add_parser(name)
         job.add_argument("--trips", required=True, help="trip table (Parquet folder or file)")
         job.add_argument("--store", required=True, help="folder of the stored summary")
+        if name != "summary-stream":
+            job.add_argument(
+                "--safety-lag-minutes", type=float, default=0.0,
+                help="leave trips this recent for the next run, to catch late commits",
+            )
         if name == "summary-stream":
             job.add_argument("--checkpoint", required=True)
             job.add_argument("--every", default="10 minutes")
@@ -55,11 +61,13 @@ def main(argv: list[str] | None = None) -> None:
     from cabmeter.sources.store import TripStore
     from cabmeter.sources.tables import read_requests, read_trips
 
-    if args.job == "refresh":
-        report = refresh.refresh_route_summary(read_trips(spark, args.trips), refresh.summary_store(spark, args.store))
-        print(json.dumps(asdict(report)))
-    elif args.job == "exact":
-        report = refresh.IncrementalSummary(spark, args.store).run(read_trips(spark, args.trips))
+    if args.job in ("refresh", "exact"):
+        lag = timedelta(minutes=args.safety_lag_minutes) if args.safety_lag_minutes else None
+        trips = read_trips(spark, args.trips)
+        if args.job == "refresh":
+            report = refresh.refresh_route_summary(trips, refresh.summary_store(spark, args.store), safety_lag=lag)
+        else:
+            report = refresh.IncrementalSummary(spark, args.store).run(trips, safety_lag=lag)
         print(json.dumps(asdict(report)))
     elif args.job == "summary-stream":
         from cabmeter.streaming.jobs import start_summary_stream

@@ -14,7 +14,7 @@ leaves the previous snapshot in place and can simply be repeated.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,16 +56,31 @@ def adopt_summary(store: SnapshotStore, location: str) -> dict:
     return store.adopt(location, {"mark": stored_mark(read_summary(store.spark, location))})
 
 
-def increment_bounds(trips: DataFrame, mark: int | None) -> dict:
+def _lag_cap(run_at: datetime | None, safety_lag: timedelta | None) -> int | None:
+    """Newest ``created_at`` a run may take: its start minus the safety lag."""
+    if not safety_lag:
+        return None
+    start = run_at or datetime.now(timezone.utc)
+    if start.tzinfo is None:
+        start = start.replace(tzinfo=timezone.utc)
+    return int((start - safety_lag).timestamp() * 1_000_000)
+
+
+def increment_bounds(trips: DataFrame, mark: int | None, cap: int | None = None) -> dict:
     """Fix the upper end of this run's increment before reading it.
 
     One aggregate over the trips after the mark (only ``created_at`` and
     ``trip_status`` are read, and the mark is a pushed filter) gives the
     largest ``created_at`` (cancelled trips included) and the counts.  The
     run then reads exactly ``(mark, upper]``, so rows landing while it runs
-    wait for the next run instead of being skipped by the new mark.
+    wait for the next run instead of being skipped by the new mark.  With a
+    ``cap`` (run start minus a safety lag) the newest rows also wait, so a
+    row committed late with an older ``created_at`` is still picked up.
     """
-    row = trips_since(trips, mark).agg(
+    candidates = trips_since(trips, mark)
+    if cap is not None:
+        candidates = candidates.where(F.col("created_at") <= mark_literal(cap))
+    row = candidates.agg(
         F.max(F.unix_micros("created_at")).alias("upper"),
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("trip_status") == COMPLETED).alias("completed"),
@@ -83,6 +98,7 @@ def refresh_route_summary(
     store: SnapshotStore,
     run_at: datetime | None = None,
     jdbc_target: tuple[str, str, dict] | None = None,
+    safety_lag: timedelta | None = None,
 ) -> RunReport:
     """One refresh run.  Stops without writing when no trip is newer than
     the mark; otherwise merges the increment into the newest stored row of
@@ -93,7 +109,7 @@ def refresh_route_summary(
     """
     info = store.latest()
     mark = info.get("mark") if info else None
-    bounds = increment_bounds(trips, mark)
+    bounds = increment_bounds(trips, mark, _lag_cap(run_at, safety_lag))
     if bounds["upper"] is None:
         return RunReport(ran=False, mark=mark)
     increment = summarize_routes(trips_between(trips, mark, bounds["upper"]), run_at)
@@ -142,7 +158,13 @@ class IncrementalSummary:
             publish_state(self.state.read(state)), {"state_version": state["version"]}
         )
 
-    def run(self, trips: DataFrame, run_at: datetime | None = None, batch_id: int | None = None) -> RunReport:
+    def run(
+        self,
+        trips: DataFrame,
+        run_at: datetime | None = None,
+        batch_id: int | None = None,
+        safety_lag: timedelta | None = None,
+    ) -> RunReport:
         """Fold trips ingested after the mark into the state and publish.
 
         With ``batch_id`` (as a stream supplies) a batch already committed
@@ -161,7 +183,7 @@ class IncrementalSummary:
             data = self.state.stage(merged)
             stats = {"rows": None, "completed": None, "mark": None}
         else:
-            bounds = increment_bounds(trips, mark)
+            bounds = increment_bounds(trips, mark, _lag_cap(run_at, safety_lag))
             if bounds["upper"] is None:
                 return RunReport(ran=False, mark=mark)
             delta = trip_state(trips_between(trips, mark, bounds["upper"]), run_stamp(run_at))

@@ -171,3 +171,17 @@ def test_next_run_publishes_a_state_left_unpublished(spark):
     assert sorted(map(tuple, job.published().select(values).collect()), key=repr) == sorted(
         map(tuple, expect.collect()), key=repr
     )
+
+
+def test_safety_lag_catches_a_late_commit(spark):
+    lag = dt.timedelta(minutes=5)
+    early = HISTORY[:3]
+    # trip 4 lands after the 10:10 run although its created_at is 10:04
+    late = HISTORY[3:4]
+    job = refresh.IncrementalSummary(spark, new_work_dir(spark, "test-lag"))
+    first = job.run(trip_rows(spark, early), run_at=RUNS[0], safety_lag=lag)
+    assert first.mark == int(at(10, 3).replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
+    job.run(trip_rows(spark, early + late), run_at=RUNS[1], safety_lag=lag)
+    routes = by_route(job.published())
+    assert routes[("Brooklyn", "Queens")].total_trips == 1
+    assert routes[("Manhattan", "Manhattan")].total_trips == 3

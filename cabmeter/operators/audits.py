@@ -192,3 +192,31 @@ def hotspot_pickup_share(trips: DataFrame, hotspots: DataFrame) -> DataFrame:
         "probability",
         F.when(stderr > 0, (share - F.col("probability")) / stderr).alias("z_score"),
     )
+
+
+def late_commits(trips: DataFrame, bucket_ids: int = 1_000_000) -> DataFrame:
+    """Trips ingested with a ``created_at`` earlier than that of some lower
+    ``trip_id``: the rows an incremental reader can miss, with how late.
+
+    The running maximum over ``trip_id`` order is computed in two levels so
+    no window ever holds more than ``bucket_ids`` rows: ids are de-duplicated
+    (copies share an id), cut into fixed-width id buckets, maximised within
+    each bucket by a window, and combined with the prefix maximum of all
+    earlier buckets, taken over a table of one row per bucket.
+    """
+    from pyspark.sql import Window
+
+    ids = trips.select("trip_id", "created_at").dropDuplicates(["trip_id"])
+    ids = ids.withColumn("_bucket", F.floor(F.col("trip_id") / F.lit(bucket_ids)).cast("long"))
+    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = ids.groupBy("_bucket").agg(F.max("created_at").alias("_bucket_max"))
+    before = per_bucket.select("_bucket", F.max("_bucket_max").over(earlier).alias("_before"))
+    inside = Window.partitionBy("_bucket").orderBy("trip_id").rowsBetween(Window.unboundedPreceding, -1)
+    running = ids.withColumn("_inside", F.max("created_at").over(inside))
+    joined = running.join(before, "_bucket", "left")
+    prior = F.greatest(F.col("_inside"), F.col("_before"))
+    late = joined.withColumn("earlier_max_created_at", prior).where(
+        F.col("created_at") < F.col("earlier_max_created_at")
+    )
+    lag = (F.unix_micros("earlier_max_created_at") - F.unix_micros("created_at")) / F.lit(1e6)
+    return late.select("trip_id", "created_at", "earlier_max_created_at", lag.alias("lag_seconds"))

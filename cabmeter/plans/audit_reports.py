@@ -165,3 +165,22 @@ SELECT zone, borough, pickups, CAST(pickups AS DOUBLE) / sum(pickups) OVER () AS
          / sqrt(probability * (1 - probability) / sum(pickups) OVER ()) AS z_score
 FROM c
 """
+
+
+def late_commit_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips whose ingestion stamp is earlier than that of a lower trip id,
+    and by how many seconds: the size of safety lag a refresh run needs."""
+    return audits.late_commits(_trips(spark, tables_dir))
+
+
+LATE_COMMIT_REPORT_SQL = """
+WITH t AS (SELECT DISTINCT trip_id, created_at FROM taxi_rides),
+w AS (
+  SELECT trip_id, created_at,
+         max(created_at) OVER (ORDER BY trip_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+  FROM t
+)
+SELECT trip_id, created_at, prior AS earlier_max_created_at,
+       CAST(epoch_us(prior) - epoch_us(created_at) AS DOUBLE) / CAST(1000000 AS DOUBLE) AS lag_seconds
+FROM w WHERE created_at < prior
+"""

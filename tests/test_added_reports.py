@@ -38,3 +38,13 @@ def test_hotspot_share_against_brute_force(spark, odd_dir):
         assert got[zone].pickups == n
         assert got[zone].share == pytest.approx(n / total)
         assert got[zone].probability == pytest.approx(spots[zone] / sum(spots.values()))
+
+
+def test_late_commits_match_sql_with_small_buckets(spark, odd_dir):
+    from cabmeter.operators import audits
+    from cabmeter.sources.tables import read_trips
+
+    trips = read_trips(spark, f"{odd_dir}/taxi_rides.parquet")
+    # tiny buckets: many bucket boundaries are crossed
+    assert_matches_sql(audits.late_commits(trips, bucket_ids=7), odd_dir, ar.LATE_COMMIT_REPORT_SQL)
+    assert_matches_sql(ar.late_commit_report(spark, odd_dir), odd_dir, ar.LATE_COMMIT_REPORT_SQL)

@@ -206,10 +206,12 @@ def late_commits(trips: DataFrame, bucket_ids: int = 1_000_000) -> DataFrame:
     """
     from pyspark.sql import Window
 
-    ids = trips.select("trip_id", "created_at").dropDuplicates(["trip_id"])
-    ids = ids.withColumn("_bucket", F.floor(F.col("trip_id") / F.lit(bucket_ids)).cast("long"))
+    bucket = F.floor(F.col("trip_id") / F.lit(bucket_ids)).cast("long").alias("_bucket")
+    stamps = trips.select("trip_id", "created_at")
+    ids = stamps.dropDuplicates(["trip_id"]).withColumn("_bucket", bucket)
     earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = ids.groupBy("_bucket").agg(F.max("created_at").alias("_bucket_max"))
+    # a maximum ignores repeats, so bucket maxima come straight from the rows
+    per_bucket = stamps.groupBy(bucket).agg(F.max("created_at").alias("_bucket_max"))
     before = per_bucket.select("_bucket", F.max("_bucket_max").over(earlier).alias("_before"))
     inside = Window.partitionBy("_bucket").orderBy("trip_id").rowsBetween(Window.unboundedPreceding, -1)
     running = ids.withColumn("_inside", F.max("created_at").over(inside))

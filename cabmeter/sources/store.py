@@ -90,11 +90,20 @@ class SnapshotStore:
         self.schema = schema
         self.files = SharedFiles(spark, self.root)
 
+    # Version markers are filed in folders of a thousand, so finding the
+    # newest lists the folder names and one folder, however long the history.
+    SHARD = 1000
+
+    def _marker_path(self, version: int) -> str:
+        return f"{self.VERSIONS}/{version // self.SHARD:09d}/{version:012d}.json"
+
     def latest(self) -> dict | None:
-        names = _marker_names(self.files, self.VERSIONS)
-        if not names:
-            return None
-        return json.loads(self.files.read_text(f"{self.VERSIONS}/{names[-1]}"))
+        shards = sorted(n for n in self.files.list_names(self.VERSIONS) if n.isdigit())
+        for shard in reversed(shards):
+            names = _marker_names(self.files, f"{self.VERSIONS}/{shard}")
+            if names:
+                return json.loads(self.files.read_text(f"{self.VERSIONS}/{shard}/{names[-1]}"))
+        return None
 
     def read(self, info: dict | None = None) -> DataFrame:
         info = info if info is not None else self.latest()
@@ -113,7 +122,7 @@ class SnapshotStore:
             raise RuntimeError(f"{self.root} already holds snapshots")
         info = {"version": 0, "data": None, "external": location}
         info.update(facts or {})
-        if not self.files.create_once(f"{self.VERSIONS}/{0:012d}.json", json.dumps(info)):
+        if not self.files.create_once(self._marker_path(0), json.dumps(info)):
             raise RuntimeError(f"another writer committed version 0 of {self.root}")
         return info
 
@@ -132,7 +141,7 @@ class SnapshotStore:
         version = 0 if current is None else current["version"] + 1
         info = {"version": version, "data": data}
         info.update(facts or {})
-        if not self.files.create_once(f"{self.VERSIONS}/{version:012d}.json", json.dumps(info)):
+        if not self.files.create_once(self._marker_path(version), json.dumps(info)):
             raise RuntimeError(f"another writer committed version {version} of {self.root}")
         return info
 
@@ -190,11 +199,13 @@ class TripStore:
         if self.committed(batch_id):
             return False
         run_at = run_at or datetime.now(timezone.utc)
-        markers = self._markers()
-        first_id = max((m["next_id"] for m in markers), default=1)
         if keep_ids:
+            # No marker scan: a stream appending its own ids commits in time
+            # independent of how many batches the store already holds.
+            first_id = 1
             ids = F.col("trip_id").cast("long")
         else:
+            first_id = max((m["next_id"] for m in self._markers()), default=1)
             ids = F.lit(first_id) + F.monotonically_increasing_id()
         rows = batch.select(
             *TRIP_COLUMNS,

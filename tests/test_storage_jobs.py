@@ -104,3 +104,14 @@ def test_adopting_a_summary_table_in_place(spark, odd_dir):
     missing = refresh.summary_store(spark, new_work_dir(spark, "test-adopt"))
     assert refresh.adopt_summary(missing, new_work_dir(spark, "no-such-table")) == {}
     assert missing.latest() is None
+
+
+def test_snapshot_versions_across_marker_folders(spark):
+    from cabmeter.sources.store import SnapshotStore
+
+    store = SnapshotStore(spark, new_work_dir(spark, "test-shards"), spark.range(1).schema)
+    store.SHARD = 2
+    for i in range(5):
+        store.commit(spark.range(i, i + 1), {"n": i})
+    assert store.latest()["version"] == 4 and store.latest()["n"] == 4
+    assert [r.id for r in store.read().collect()] == [4]

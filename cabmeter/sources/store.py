@@ -179,7 +179,7 @@ class TripStore:
         after that mark are listed, so an increment never opens older files."""
         markers = self._markers()
         if since_micros is not None:
-            markers = [m for m in markers if m.get("stamp") is None or m["stamp"] > since_micros]
+            markers = [m for m in markers if m.get("max_stamp") is None or m["max_stamp"] > since_micros]
         folders = [f"{self.root}/{m['data']}" for m in markers]
         if not folders:
             return self.spark.createDataFrame([], STORED_TRIP_SCHEMA)
@@ -223,5 +223,33 @@ class TripStore:
         stats = {"rows": written["rows"]}
         utc = run_at if run_at.tzinfo else run_at.replace(tzinfo=timezone.utc)
         stamp = int(utc.timestamp() * 1_000_000)
-        marker = {"batch_id": batch_id, "data": data, "rows": stats["rows"], "next_id": next_id, "stamp": stamp}
+        marker = {"batch_id": batch_id, "data": data, "rows": stats["rows"], "next_id": next_id, "max_stamp": stamp}
         return self.files.create_once(f"{self.BATCHES}/{batch_id}.json", json.dumps(marker))
+
+    def compact_into(self, root: str, batch_id: str = "compacted") -> "TripStore":
+        """Copy every committed trip, ids and stamps unchanged, into one batch
+        of a new store at ``root``; this store is left as it is.
+
+        A store fed by a one-minute stream collects a batch folder per
+        minute; reading the compacted copy lists one folder instead.
+        """
+        target = TripStore(self.spark, root)
+        trips = self.read()
+        data = f"data/batch-{batch_id}-{uuid.uuid4().hex[:12]}"
+        trips.write.parquet(f"{target.root}/{data}")
+        written = self.spark.read.parquet(f"{target.root}/{data}").agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.max("trip_id").alias("max_id"),
+            F.max(F.unix_micros("created_at")).alias("max_stamp"),
+        ).first()
+        next_id = max([m["next_id"] for m in self._markers()] + [(written["max_id"] or 0) + 1])
+        marker = {
+            "batch_id": batch_id,
+            "data": data,
+            "rows": written["rows"],
+            "next_id": next_id,
+            "max_stamp": written["max_stamp"],
+        }
+        if not target.files.create_once(f"{target.BATCHES}/{batch_id}.json", json.dumps(marker)):
+            raise RuntimeError(f"{root} already holds batch {batch_id}")
+        return target

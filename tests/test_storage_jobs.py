@@ -115,3 +115,22 @@ def test_snapshot_versions_across_marker_folders(spark):
         store.commit(spark.range(i, i + 1), {"n": i})
     assert store.latest()["version"] == 4 and store.latest()["n"] == 4
     assert [r.id for r in store.read().collect()] == [4]
+
+
+def test_compacted_store_holds_the_same_trips(spark, small_dir):
+    store = TripStore(spark, new_work_dir(spark, "test-compact"))
+    batch = spark.read.parquet(f"{small_dir}/taxi_rides.parquet").select(*TRIP_COLUMNS)
+    first = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    second = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    store.append(batch.limit(20), "a", first)
+    store.append(batch.limit(30), "b", second)
+    compacted = store.compact_into(new_work_dir(spark, "test-compacted"))
+    assert compacted.read().exceptAll(store.read()).count() == 0
+    assert store.read().exceptAll(compacted.read()).count() == 0
+    mark = int(first.timestamp() * 1_000_000)
+    assert compacted.read(since_micros=mark).where(F.col("created_at") > F.lit(first)).count() == 30
+    assert compacted.read(since_micros=int(second.timestamp() * 1_000_000)).count() == 0
+    # new appends keep ids above every compacted id
+    compacted.append(batch.limit(5), "c", second)
+    ids = compacted.read().select("trip_id")
+    assert ids.distinct().count() == ids.count() == 55

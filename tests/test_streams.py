@@ -20,7 +20,12 @@ def test_stream_summary_equals_batch_summary(spark, odd_dir):
 
 
 def test_trip_stream_equals_batch_ingest(spark, odd_dir):
+    import datetime as dt
+
+    started = int(dt.datetime.now(dt.timezone.utc).timestamp() * 1_000_000)
     streamed = stream_jobs.stream_trips(spark, odd_dir)
+    first_stamp = streamed.agg(F.min(F.unix_micros("created_at"))).first()[0]
+    assert first_stamp >= started - 1_000_000
     batch = storage_jobs.ingest_priced_trips(spark, odd_dir)
     columns = [c for c in batch.columns if c != "created_at"]
     assert streamed.count() == batch.count() == streamed.select("trip_id").distinct().count()

@@ -8,6 +8,8 @@ few audit columns are shuffled and repeated ids collapse map-side.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -194,18 +196,26 @@ def hotspot_pickup_share(trips: DataFrame, hotspots: DataFrame) -> DataFrame:
     )
 
 
-def late_commits(trips: DataFrame, bucket_ids: int = 1_000_000) -> DataFrame:
+def late_commits(trips: DataFrame, max_buckets: int = 1_000_000, bucket_ids: int | None = None) -> DataFrame:
     """Trips ingested with a ``created_at`` earlier than that of some lower
     ``trip_id``: the rows an incremental reader can miss, with how late.
 
-    The running maximum over ``trip_id`` order is computed in two levels so
-    no window ever holds more than ``bucket_ids`` rows: ids are de-duplicated
-    (copies share an id), cut into fixed-width id buckets, maximised within
-    each bucket by a window, and combined with the prefix maximum of all
-    earlier buckets, taken over a table of one row per bucket.
+    The running maximum over ``trip_id`` order is computed in two levels:
+    ids are de-duplicated (copies share an id), cut into equal-width id
+    buckets, maximised within each bucket by a window, and combined with the
+    prefix maximum of all earlier buckets, taken over a table of one row per
+    bucket.  The width is chosen from the id range so the two levels are
+    balanced: about the square root of the range in buckets (at most
+    ``max_buckets``), each holding about as many ids, unless ``bucket_ids``
+    fixes the width.
     """
     from pyspark.sql import Window
 
+    if bucket_ids is None:
+        low, high = trips.agg(F.min("trip_id"), F.max("trip_id")).first()
+        span = 0 if low is None else high - low + 1
+        count = max(1, min(max_buckets, math.isqrt(span)))
+        bucket_ids = max(1, -(-span // count))
     bucket = F.floor(F.col("trip_id") / F.lit(bucket_ids)).cast("long").alias("_bucket")
     stamps = trips.select("trip_id", "created_at")
     ids = stamps.dropDuplicates(["trip_id"]).withColumn("_bucket", bucket)

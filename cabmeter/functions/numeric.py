@@ -80,3 +80,13 @@ def round_half_away(value: Column, digits: int = 2) -> Column:
     scale = float(10**digits)
     magnitude = F.floor(F.abs(value) * scale + 0.5) / scale
     return F.when(value < 0, -magnitude).otherwise(magnitude)
+
+
+def rounded_ratio(numerator_cents: Column, denominator_cents: Column) -> Column:
+    """numerator / denominator (both in cents, non-negative) in cents,
+    rounded half away from zero with integer arithmetic; NULL when the
+    denominator is 0 or NULL."""
+    quotient = F.call_function(
+        "div", numerator_cents * 200 + denominator_cents, denominator_cents * 2
+    )
+    return F.when(denominator_cents > 0, quotient / F.lit(100.0))

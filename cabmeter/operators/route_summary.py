@@ -136,3 +136,22 @@ def hourly_rate_mix(trips: DataFrame) -> DataFrame:
     )
     hour = Window.partitionBy("pickup_hour")
     return counts.withColumn("share", F.col("total_trips") / F.sum("total_trips").over(hour))
+
+
+def route_fare_per_mile(trips: DataFrame) -> DataFrame:
+    """Total fare over total distance of completed trips per route and rate
+    type, counting trips whose fare and distance are both known."""
+    from cabmeter.functions.numeric import rounded_ratio
+    from cabmeter.operators.route_state import measure_cents
+
+    cents = measure_cents(completed_trips(trips))
+    priced = F.col("fare_cents").isNotNull() & F.col("trip_distance_cents").isNotNull()
+    grouped = cents.groupBy(*ROUTE, "rate_type").agg(
+        F.count(F.lit(1)).alias("total_trips"),
+        F.count_if(priced).alias("priced_trips"),
+        F.sum(F.when(priced, F.col("fare_cents"))).alias("_fare"),
+        F.sum(F.when(priced, F.col("trip_distance_cents"))).alias("_miles"),
+    )
+    return grouped.select(
+        *ROUTE, "rate_type", "total_trips", "priced_trips", rounded_ratio(F.col("_fare"), F.col("_miles")).alias("fare_per_mile")
+    )

@@ -233,3 +233,23 @@ SELECT pickup_hour, rate_type, total_trips,
        CAST(total_trips AS DOUBLE) / sum(total_trips) OVER (PARTITION BY pickup_hour) AS share
 FROM c
 """
+
+
+def route_fare_per_mile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fare per mile of completed trips per route and rate type."""
+    return rs.route_fare_per_mile(trips(spark, tables_dir))
+
+
+ROUTE_FARE_PER_MILE_SQL = f"""
+WITH done AS ({DONE_TRIPS.format(source='taxi_rides')}),
+g AS (
+  SELECT pickup_borough, dropoff_borough, rate_type, count(*) AS total_trips,
+         count(*) FILTER (WHERE fare_c IS NOT NULL AND dist_c IS NOT NULL) AS priced_trips,
+         sum(fare_c) FILTER (WHERE fare_c IS NOT NULL AND dist_c IS NOT NULL) AS f,
+         sum(dist_c) FILTER (WHERE fare_c IS NOT NULL AND dist_c IS NOT NULL) AS d
+  FROM done GROUP BY ALL
+)
+SELECT pickup_borough, dropoff_borough, rate_type, total_trips, priced_trips,
+       CASE WHEN d > 0 THEN CAST((200 * f + d) // (2 * d) AS DOUBLE) / CAST(100 AS DOUBLE) END AS fare_per_mile
+FROM g
+"""

@@ -8,6 +8,7 @@ CASES = [
     (rr.route_daily_trends, rr.ROUTE_DAILY_TRENDS_SQL),
     (rr.company_route_share, rr.COMPANY_ROUTE_SHARE_SQL),
     (rr.hourly_rate_mix, rr.HOURLY_RATE_MIX_SQL),
+    (rr.route_fare_per_mile, rr.ROUTE_FARE_PER_MILE_SQL),
 ]
 
 

@@ -35,9 +35,9 @@ class RunReport:
 
     ran: bool
     mark: int | None
-    new_trips: int = 0
-    new_completed_trips: int = 0
-    output_routes: int = 0
+    new_trips: int | None = 0
+    new_completed_trips: int | None = 0
+    output_routes: int | None = 0
     version: int | None = None
 
 
@@ -202,6 +202,7 @@ class IncrementalSummary:
             mark=new_mark,
             new_trips=stats["rows"],
             new_completed_trips=stats["completed"],
-            output_routes=self.summary.read(shown).count(),
+            # counted for scheduled runs; a stream's micro-batches skip the extra job
+            output_routes=self.summary.read(shown).count() if batch_id is None else None,
             version=committed["version"],
         )

@@ -6,6 +6,7 @@
     spark-submit -m cabmeter trip-stream    --requests R --store S --checkpoint C
     spark-submit -m cabmeter ingest    --requests R --store S --batch-id B
     spark-submit -m cabmeter generate  --requests R --hotspots H --bounds B --out O
+    spark-submit -m cabmeter compact   --store S --into T    # copy a trip store into one batch
 
 (``python -m cabmeter ...`` works the same in a local session.)  Paths may be
 on any Hadoop-compatible file system; ``spark.checkpoint.dir`` should name
@@ -48,6 +49,9 @@ def main(argv: list[str] | None = None) -> None:
             job.add_argument("--once", action="store_true")
         else:
             job.add_argument("--batch-id", required=True)
+    compact = sub.add_parser("compact")
+    compact.add_argument("--store", required=True, help="trip store to copy")
+    compact.add_argument("--into", required=True, help="new trip store folder")
     gen = sub.add_parser("generate")
     gen.add_argument("--requests", required=True, help="table with request_id and requested_at")
     gen.add_argument("--hotspots", required=True)
@@ -85,6 +89,9 @@ def main(argv: list[str] | None = None) -> None:
         store = TripStore(spark, args.store)
         added = store.append(requests_to_trips(read_requests(spark, args.requests)), args.batch_id, keep_ids=True)
         print(json.dumps({"batch_id": args.batch_id, "appended": added}))
+    elif args.job == "compact":
+        target = TripStore(spark, args.store).compact_into(args.into)
+        print(json.dumps({"store": target.root, "rows": target.read().count()}))
     elif args.job == "generate":
         from cabmeter.operators.synthetic import Geography, generate_trips
 

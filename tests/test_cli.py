@@ -22,3 +22,14 @@ def test_ingest_commits_a_batch_once(spark, small_dir, capsys):
     main(["ingest", "--requests", requests, "--store", store, "--batch-id", "b1"])
     outputs = [json.loads(line) for line in capsys.readouterr().out.strip().splitlines()]
     assert [o["appended"] for o in outputs] == [True, False]
+
+
+def test_compact_copies_a_trip_store(spark, small_dir, capsys):
+    store = new_work_dir(spark, "test-cli")
+    requests = f"{small_dir}/ride_requests.parquet"
+    main(["ingest", "--requests", requests, "--store", store, "--batch-id", "b1"])
+    main(["ingest", "--requests", requests, "--store", store, "--batch-id", "b2"])
+    target = new_work_dir(spark, "test-cli")
+    main(["compact", "--store", store, "--into", target])
+    last = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert last["rows"] == 2 * spark.read.parquet(requests).count()

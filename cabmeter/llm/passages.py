@@ -166,8 +166,12 @@ def _tied(value: np.ndarray, key: np.ndarray, start: np.ndarray, first: np.ndarr
     return (key == key[group]) & (start == start[group])
 
 
-def _mark_later(batches):
-    """Of each window's occurrences, mark all but the earliest; one row per document."""
+def _mark_later(buckets: int):
+    """Of each window's occurrences, mark all but the earliest."""
+    return lambda batches: _later(batches, buckets)
+
+
+def _later(batches, buckets: int):
     columns: dict[str, list[np.ndarray]] = {c: [] for c in ("hashes", "starts", "keys", "versions", "marked")}
     for batch in batches:
         for row in batch.to_pylist():
@@ -190,16 +194,35 @@ def _mark_later(batches):
     first = np.concatenate([[True], value[at][1:] != value[at][:-1]]) if len(at) else np.zeros(0, bool)
     if len(at):
         marked[at[~(first | _tied(value[at], key[at], start[at], first))]] = True
-    start, key, version = start[marked], key[marked], version[marked]
+    yield from _by_document(key[marked], version[marked], start[marked], buckets)
+
+
+def _by_document(key: np.ndarray, version: np.ndarray, start: np.ndarray, buckets: int):
+    """Marks as one row per bucket of documents."""
+    bucket = ((key ^ version).view(np.uint64) % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    columns = [packed(x[order], bucket[order], buckets) for x in (key, version, start)]
+    some = [b for b in range(buckets) if columns[0][b]]
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(some, pa.int32()), *(pa.array([column[b] for b in some], pa.binary()) for column in columns)], ["bucket", "keys", "versions", "starts"]
+    )
+
+
+def _gather(batches):
+    """All marks of a bucket's documents, one row per document."""
+    found = [(row["keys"], row["versions"], row["starts"]) for batch in batches for row in batch.to_pylist()]
+    if not found:
+        return
+    key, version, start = (np.concatenate([np.frombuffer(x, kind) for x in column]) for column, kind in zip(zip(*found, strict=True), (np.int64, np.int64, np.uint32), strict=True))
     order = np.lexsort((version, key))
-    start, key, version = start[order], key[order], version[order]
-    runs = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (version[1:] != version[:-1])])) if len(key) else np.empty(0, np.int64)
+    key, version, start = key[order], version[order], start[order]
+    runs = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (version[1:] != version[:-1])]))
     cuts = np.append(runs, len(key))
     for a in range(0, len(runs), 10_000):
         own = runs[a:a + 10_000]
         yield pa.RecordBatch.from_pydict({
             "key": pa.array(key[own]), "version": pa.array(version[own]),
-            "starts": pa.array([start[cuts[i]:cuts[i + 1]].tobytes() for i in range(a, a + len(own))], pa.binary()),
+            "marks": pa.array([start[cuts[i]:cuts[i + 1]].tobytes() for i in range(a, a + len(own))], pa.binary()),
         })
 
 
@@ -209,9 +232,9 @@ def _cut(window: int):
             words = split_words(part.column("text"))
             begin = words.ends - words.counts
             cover = np.zeros(len(words.values) + 1, np.int64)
-            for i, starts in enumerate(part.column("marks").to_pylist()):
-                for own in starts or ():
-                    at = np.frombuffer(own, np.uint32).astype(np.int64) + begin[i]
+            for i, marks in enumerate(part.column("marks").to_pylist()):
+                if marks:
+                    at = np.frombuffer(marks, np.uint32).astype(np.int64) + begin[i]
                     np.add.at(cover, at, 1)
                     np.add.at(cover, at + window, -1)
             keep = np.cumsum(cover)[:-1] == 0
@@ -244,8 +267,8 @@ def cut_repeated_passages(docs: DataFrame, text: str = "text", id_column: str =
         _candidates(window, buckets, sketch),
         "bucket int, known boolean, hashes binary, starts binary, keys binary, versions binary, sizes binary",
     )
-    marks = sent.repartitionById(buckets, "bucket").mapInArrow(_mark_later, "key long, version long, starts binary")
-    marks = marks.groupBy("key", "version").agg(F.collect_list("starts").alias("marks"))
+    later = sent.repartitionById(buckets, "bucket").mapInArrow(_mark_later(buckets), "bucket int, keys binary, versions binary, starts binary")
+    marks = later.repartitionById(buckets, "bucket").mapInArrow(_gather, "key long, version long, marks binary")
     joined = keyed.join(marks, ["key", "version"], "left").select("rest", "text", "marks")
     kind = joined.schema["rest"].dataType.simpleString()
     return joined.mapInArrow(_cut(window), f"rest {kind}, text string, n_words long, n_removed long, kept_text string")

@@ -1,7 +1,8 @@
 """Token ids of whole text columns with the ``tokenizers`` library.
 
-A byte-level BPE tokenizer first cuts a text into pre-tokens, and a single
-blank or line break between two other characters always starts one.  So a
+A byte-level BPE tokenizer first cuts a text into pre-tokens.  A single
+blank or line break between two other characters always starts one, and so
+does a comma or full stop behind a letter.  So a
 text can be cut there, each distinct piece encoded once, and the ids put
 together again; a corpus repeats most of its pieces.
 """
@@ -23,7 +24,7 @@ from pyspark.sql import SparkSession
 from cabmeter.llm.arrays import ragged
 
 # Pieces whose ids a worker remembers: two generations of this many, the older one dropped when the newer is full.
-REMEMBERED = 250_000
+REMEMBERED = 500_000
 
 Encode = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
@@ -35,7 +36,7 @@ def tokenizer_file(spark: SparkSession, path: str) -> Broadcast:
 
 
 def _pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Texts cut before single blanks and around single line breaks, with the number of pieces of each."""
+    """Texts cut where a pre-token surely starts, with the number of pieces of each."""
     n = len(texts)
     _, offsets, data = texts.buffers()
     ends = np.frombuffer(offsets, np.int32)[texts.offset:texts.offset + n + 1].astype(np.int64)
@@ -52,6 +53,8 @@ def _pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     gap = gap[before[gap - 1] & after[gap + 1]]
     cut[gap] = True
     cut[gap[raw[gap] == 0x0A] + 1] = True
+    letter = ((raw | 0x20) >= 0x61) & ((raw | 0x20) <= 0x7A)
+    cut[1:len(raw)] |= letter[:-1] & ((raw[1:] == 0x2C) | (raw[1:] == 0x2E))
     cut[ends] = True
     starts = np.flatnonzero(cut[:len(raw)])
     pieces = pa.StringArray.from_buffers(

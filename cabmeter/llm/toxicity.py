@@ -174,7 +174,7 @@ def fit(texts: list[str | None], toxic: np.ndarray, rounds: int = 60) -> Field:
     return Field(names[kept], weights[kept], transitions, score)
 
 
-def train(docs: DataFrame, labels: DataFrame, per_class: int = 2_000) -> Field:
+def train(docs: DataFrame, labels: DataFrame, per_class: int = 1_500) -> Field:
     """Learn from at most ``per_class`` toxic and as many clean documents.
 
     They are the labelled documents whose ids have the smallest hashes.

@@ -32,7 +32,7 @@ def main(argv: list[str] | None = None) -> None:
         job.add_argument("--store", required=True, help="folder of the stored summary")
         if name != "summary-stream":
             job.add_argument(
-                "--safety-lag-minutes", type=float, default=0.0,
+                "--safety-lag-minutes", type=float, default=5.0,
                 help="leave trips this recent for the next run, to catch late commits",
             )
         if name == "summary-stream":
@@ -93,11 +93,11 @@ def main(argv: list[str] | None = None) -> None:
         target = TripStore(spark, args.store).compact_into(args.into)
         print(json.dumps({"store": target.root, "rows": target.read().count()}))
     elif args.job == "generate":
-        from cabmeter.operators.synthetic import Geography, generate_trips
+        from cabmeter.operators.synthetic import Geography, as_stored_trips, generate_trips
 
         geography = Geography(spark.read.parquet(args.hotspots), spark.read.parquet(args.bounds))
         ids = spark.read.parquet(args.requests).select("request_id", "requested_at")
-        generate_trips(ids, geography, args.seed).write.parquet(args.out)
+        as_stored_trips(generate_trips(ids, geography, args.seed)).write.parquet(args.out)
 
 
 if __name__ == "__main__":

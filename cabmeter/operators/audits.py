@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from cabmeter.functions import pricing as P
 from cabmeter.functions.numeric import parse_number, round_half_away
 from cabmeter.schemas import STORED_TRIP_COLUMNS, TRIP_COLUMNS
-from cabmeter.sources.tables import lookup_or_shuffle
 
 # Bounds of the random pace (minutes per mile) and traffic factor.
 PACE_BOUNDS = (2.0, 8.0)
@@ -132,7 +131,7 @@ def validate_trips(trips: DataFrame, boroughs: DataFrame) -> DataFrame:
     ``boroughs`` holds the known borough names (one column ``borough``); it
     is a lookup, broadcast when proven small and shuffle-joined otherwise.
     """
-    known = lookup_or_shuffle(boroughs.select(F.col("borough").alias("_known")).distinct())
+    known = boroughs.select(F.col("borough").alias("_known")).distinct()
     pick = known.select(F.col("_known").alias("_pick_known"))
     drop = known.select(F.col("_known").alias("_drop_known"))
     flagged = trips.join(pick, F.col("pickup_borough") == F.col("_pick_known"), "left").join(
@@ -171,8 +170,8 @@ def hotspot_pickup_share(trips: DataFrame, hotspots: DataFrame) -> DataFrame:
     zone's configured probability: count, observed share of hotspot pickups,
     probability, and the difference in standard errors.
 
-    ``hotspots`` is broadcast when proven small; trips at street locations
-    or free-text zones are dropped by that join before any shuffle.
+    Trips are counted per zone before the join; a zone without pickups stays,
+    with a count of 0.
     """
     from pyspark.sql import Window
 
@@ -181,8 +180,8 @@ def hotspot_pickup_share(trips: DataFrame, hotspots: DataFrame) -> DataFrame:
             "probability"
         )
     )
-    at_spots = trips.select("pickup_zone").join(lookup_or_shuffle(spots), F.col("pickup_zone") == F.col("_zone"), "inner")
-    counts = at_spots.groupBy("_zone", "borough", "probability").agg(F.count(F.lit(1)).alias("pickups"))
+    by_zone = trips.groupBy("pickup_zone").agg(F.count(F.lit(1)).alias("_n"))
+    counts = spots.join(by_zone, F.col("pickup_zone") == F.col("_zone"), "left").withColumn("pickups", F.coalesce("_n", F.lit(0).cast("long")))
     total = F.sum("pickups").over(Window.partitionBy())
     share = F.col("pickups") / total
     stderr = F.sqrt(F.col("probability") * (1 - F.col("probability")) / total)

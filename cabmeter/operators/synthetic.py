@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from cabmeter.functions import pricing as P
 from cabmeter.functions.draws import uniform, uniform_between, uniform_int, weighted_pick
 from cabmeter.schemas import STORED_TRIP_COLUMNS
-from cabmeter.sources.tables import MAX_LOOKUP_ROWS, small_lookup
 
 # Distribution parameters of generated trips.
 STREET_ZONE = "Street Location"
@@ -45,8 +44,6 @@ def _coordinate(value: Column) -> Column:
 def hotspot_probabilities(hotspots: DataFrame) -> DataFrame:
     """Hotspots with each one's share of hotspot pickups and its interval
     ``[low, high)`` of the unit range, in zone order."""
-    small_lookup(hotspots)
-    # A single ordered window is fine here: the table was just proven small.
     order = Window.orderBy("zone")
     total = F.sum("weight").over(Window.partitionBy())
     with_p = hotspots.select(
@@ -66,15 +63,11 @@ class Geography:
         intervals = hotspot_probabilities(hotspots)
         first = F.floor(F.col("low") * buckets).cast("int")
         last = F.least(F.floor(F.col("high") * buckets).cast("int"), F.lit(buckets - 1))
-        self.hotspot_buckets = small_lookup(
-            intervals.withColumn("bucket", F.explode(F.sequence(first, last))),
-            MAX_LOOKUP_ROWS + buckets,
-        )
-        self.box_count = bounds.limit(MAX_LOOKUP_ROWS + 1).count()
-        if self.box_count > MAX_LOOKUP_ROWS or self.box_count == 0:
-            raise ValueError("borough_bounds must hold between 1 and %d rows" % MAX_LOOKUP_ROWS)
-        numbered = bounds.withColumn("box", (F.row_number().over(Window.orderBy("borough")) - 1).cast("int"))
-        self.boxes = F.broadcast(numbered)
+        self.hotspot_buckets = intervals.withColumn("bucket", F.explode(F.sequence(first, last)))
+        self.box_count = bounds.count()
+        if self.box_count == 0:
+            raise ValueError("borough_bounds is empty")
+        self.boxes = bounds.withColumn("box", (F.row_number().over(Window.orderBy("borough")) - 1).cast("int"))
 
     def hotspot(self, frame: DataFrame, key: Column, seed: int, tag: str) -> DataFrame:
         """Add ``{tag}_lat, {tag}_lon, {tag}_borough, {tag}_zone``: a hotspot

@@ -10,7 +10,7 @@ from cabmeter.plans.sql_parts import FARE_DOUBLE, FARE_TEXT, round_half_away
 from cabmeter.schemas import STORED_TRIP_SCHEMA, TRIP_COLUMNS
 from cabmeter.session import new_work_dir
 from cabmeter.sources.store import SnapshotStore
-from cabmeter.sources.tables import read_trips, small_lookup, table_path
+from cabmeter.sources.tables import read_trips, table_path
 
 
 def _trips(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def validate_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     Both tables are written in one pass, as the two ``valid=`` partitions
     of one output folder.
     """
-    bounds = small_lookup(spark.read.parquet(table_path(tables_dir, "borough_bounds")).select("borough"))
+    bounds = spark.read.parquet(table_path(tables_dir, "borough_bounds")).select("borough")
     checked = audits.validate_trips(_trips(spark, tables_dir), bounds)
     out = new_work_dir(spark, "validated")
     checked.write.partitionBy("valid").parquet(out)
@@ -150,15 +150,14 @@ QUALIFY row_number() OVER (PARTITION BY {', '.join(TRIP_COLUMNS)} ORDER BY trip_
 def hotspot_pickup_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pickups per hotspot zone against the zone's configured probability."""
     hotspots = spark.read.parquet(table_path(tables_dir, "hotspots"))
-    small_lookup(hotspots)
     return audits.hotspot_pickup_share(_trips(spark, tables_dir), hotspots)
 
 
 HOTSPOT_PICKUP_SHARE_SQL = """
 WITH spots AS (SELECT zone, borough, weight / sum(weight) OVER () AS probability FROM hotspots),
 c AS (
-  SELECT s.zone, s.borough, s.probability, count(*) AS pickups
-  FROM taxi_rides t JOIN spots s ON t.pickup_zone = s.zone GROUP BY ALL
+  SELECT s.zone, s.borough, s.probability, count(t.pickup_zone) AS pickups
+  FROM spots s LEFT JOIN taxi_rides t ON t.pickup_zone = s.zone GROUP BY ALL
 )
 SELECT zone, borough, pickups, CAST(pickups AS DOUBLE) / sum(pickups) OVER () AS share, probability,
        (CAST(pickups AS DOUBLE) / sum(pickups) OVER () - probability)

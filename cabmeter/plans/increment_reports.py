@@ -14,7 +14,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cabmeter.functions.clock import DEFAULT_RUN_AT
 from cabmeter.operators import merge
+from cabmeter.plans import refresh
+from cabmeter.session import new_work_dir
 from cabmeter.operators.filters import completed_trips, stored_mark, trips_since
 from cabmeter.operators.route_summary import summarize_routes
 from cabmeter.plans.sql_parts import RUN_AT, SAME_ROUTE, round_half_away, summary_select
@@ -25,7 +28,7 @@ from cabmeter.sources.tables import read_summary, read_trips, table_path
 class Increment:
     """The stored summary, its mark, and the trips and summary after it."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, run_at: datetime | None = None):
+    def __init__(self, spark: SparkSession, tables_dir: str, run_at: datetime | None = DEFAULT_RUN_AT):
         self.stored = read_summary(spark, table_path(tables_dir, "processed_rides"))
         self.trips = read_trips(spark, table_path(tables_dir, "taxi_rides"))
         self.mark = stored_mark(self.stored)
@@ -87,7 +90,7 @@ WHERE NOT EXISTS (SELECT 1 FROM {NEW_DONE} n WHERE {SAME_ROUTE.format(a='p', b='
 """
 
 
-def new_routes(spark: SparkSession, tables_dir: str, run_at: datetime | None = None) -> DataFrame:
+def new_routes(spark: SparkSession, tables_dir: str, run_at: datetime | None = DEFAULT_RUN_AT) -> DataFrame:
     """Increment summary rows of routes the stored summary has never seen."""
     inc = Increment(spark, tables_dir, run_at)
     return merge.without_routes_in(inc.new_summary, inc.stored)
@@ -205,13 +208,13 @@ FROM processed_rides p LEFT JOIN {NEW_SUMMARY} n ON {SAME_ROUTE.format(a='p', b=
 """
 
 
-def upsert_summary(spark: SparkSession, tables_dir: str, run_at: datetime | None = None) -> DataFrame:
+def upsert_summary(spark: SparkSession, tables_dir: str, run_at: datetime | None = DEFAULT_RUN_AT) -> DataFrame:
     """The increment folded into the stored summary with one full outer join."""
     inc = Increment(spark, tables_dir, run_at)
     return merge.upsert_summary(inc.stored, inc.new_summary, run_at)
 
 
-def union_merge_parts(spark: SparkSession, tables_dir: str, run_at: datetime | None = None) -> DataFrame:
+def union_merge_parts(spark: SparkSession, tables_dir: str, run_at: datetime | None = DEFAULT_RUN_AT) -> DataFrame:
     """The same fold built as untouched, brand-new and merged parts stacked."""
     inc = Increment(spark, tables_dir, run_at)
     return merge.union_merge_parts(inc.stored, inc.new_summary, run_at)
@@ -238,7 +241,7 @@ FROM {PAIRED}
 UPSERT_SUMMARY_SQL = UNION_MERGE_PARTS_SQL
 
 
-def union_disjoint(spark: SparkSession, tables_dir: str, run_at: datetime | None = None) -> DataFrame:
+def union_disjoint(spark: SparkSession, tables_dir: str, run_at: datetime | None = DEFAULT_RUN_AT) -> DataFrame:
     """Stored rows and increment rows stacked without merging."""
     inc = Increment(spark, tables_dir, run_at)
     return merge.union_disjoint(inc.stored, inc.new_summary)
@@ -255,7 +258,7 @@ def distinct_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
 DISTINCT_ROUTES_SQL = "SELECT DISTINCT pickup_borough, dropoff_borough FROM processed_rides"
 
 
-def stamp_processed(spark: SparkSession, tables_dir: str, run_at: datetime | None = None) -> DataFrame:
+def stamp_processed(spark: SparkSession, tables_dir: str, run_at: datetime | None = DEFAULT_RUN_AT) -> DataFrame:
     """Each route's stamp after a run: the run time if it got new trips."""
     inc = Increment(spark, tables_dir, run_at)
     return merge.stamp_processed(inc.stored, inc.new_routes, run_at)
@@ -293,9 +296,15 @@ SELECT (SELECT count(*) FROM taxi_rides) AS total_trips,
 
 
 def repair_summary_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One current row per route from the append-polluted stored summary."""
-    stored = read_summary(spark, table_path(tables_dir, "processed_rides"))
-    return merge.latest_rows(stored).select(SUMMARY_COLUMNS)
+    """Replace the append-polluted stored summary by one current row per route.
+
+    The table is adopted as a store's first snapshot and the repaired rows
+    are committed as the next one, which is read back.
+    """
+    store = refresh.summary_store(spark, new_work_dir(spark, "repaired-summary"))
+    facts = refresh.adopt_summary(store, table_path(tables_dir, "processed_rides"))
+    store.commit(merge.latest_rows(store.read()), {"mark": facts.get("mark")})
+    return store.read()
 
 
 LATEST_STORED_ROWS = """

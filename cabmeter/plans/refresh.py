@@ -115,7 +115,11 @@ def refresh_route_summary(
     increment = summarize_routes(trips_between(trips, mark, bounds["upper"]), run_at)
     stored = merge.latest_rows(store.read(info))
     folded = merge.upsert_summary(stored, increment, run_at, distinct_lists=True, dedupe_untouched=True)
-    committed = store.commit(folded, {"mark": bounds["upper"]})
+    committed = store.commit(
+        folded,
+        {"mark": bounds["upper"], "new_trips": bounds["rows"], "new_completed_trips": bounds["completed"]},
+        base=info["version"] if info else -1,
+    )
     snapshot = store.read(committed)
     if jdbc_target:
         url, table, properties = jdbc_target
@@ -123,8 +127,8 @@ def refresh_route_summary(
     return RunReport(
         ran=True,
         mark=bounds["upper"],
-        new_trips=bounds["rows"],
-        new_completed_trips=bounds["completed"],
+        new_trips=committed["new_trips"],
+        new_completed_trips=committed["new_completed_trips"],
         output_routes=snapshot.count(),
         version=committed["version"],
     )
@@ -164,14 +168,21 @@ class IncrementalSummary:
         run_at: datetime | None = None,
         batch_id: int | None = None,
         safety_lag: timedelta | None = None,
+        feed: str | None = None,
     ) -> RunReport:
         """Fold trips ingested after the mark into the state and publish.
 
         With ``batch_id`` (as a stream supplies) a batch already committed
-        is skipped, so a replayed batch is counted once.
+        is skipped, so a replayed batch is counted once.  Batch numbers and
+        marks only mean something to the feed they come from, so a state
+        belongs to its first one: scheduled runs, or the stream named by
+        ``feed``.  Any other is refused and the state stays as it is.
         """
         self.publish()
         info = self.state.latest()
+        owner = "scheduled runs" if batch_id is None else f"stream {feed or ''}".strip()
+        if info is not None and info.get("owner", owner) != owner:
+            raise RuntimeError(f"{self.state.root} belongs to {info['owner']}, not to {owner}")
         mark = info.get("mark") if info else None
         if batch_id is not None:
             # A stream's checkpoint already bounds the input; only a replay
@@ -192,10 +203,10 @@ class IncrementalSummary:
             stats = {"rows": bounds["rows"], "completed": bounds["completed"], "mark": bounds["upper"]}
         marks = [m for m in (mark, stats["mark"]) if m is not None]
         new_mark = max(marks) if marks else None
-        facts = {"mark": new_mark}
+        facts = {"mark": new_mark, "owner": owner}
         if batch_id is not None:
             facts["batch_id"] = batch_id
-        committed = self.state.commit_staged(data, facts)
+        committed = self.state.commit_staged(data, facts, info["version"] if info else -1)
         shown = self.publish()
         return RunReport(
             ran=True,

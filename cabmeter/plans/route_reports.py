@@ -12,6 +12,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cabmeter.functions.clock import DEFAULT_RUN_AT
 from cabmeter.operators import route_summary as rs
 from cabmeter.operators.filters import completed_trips, high_water_mark, with_numeric_fare
 from cabmeter.plans.sql_parts import DONE_TRIPS, FARE_DOUBLE, mean_of_cents, summary_select
@@ -24,7 +25,7 @@ def trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def route_summary(
-    spark: SparkSession, tables_dir: str, run_at: datetime | None = None
+    spark: SparkSession, tables_dir: str, run_at: datetime | None = DEFAULT_RUN_AT
 ) -> DataFrame:
     """One row per route over completed trips: trip count, exact averages
     rounded to cents, sorted label lists, most used company, run stamp."""

@@ -29,7 +29,7 @@ def _trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def refresh_route_summary(
-    spark: SparkSession, tables_dir: str, run_at: datetime | None = None
+    spark: SparkSession, tables_dir: str, run_at: datetime | None = DEFAULT_RUN_AT
 ) -> DataFrame:
     """Run the refresh job once over the stored summary and the trip table
     and return the replacing snapshot.
@@ -83,7 +83,7 @@ SELECT n.* FROM n WHERE NOT EXISTS (SELECT 1 FROM o WHERE {SAME_ROUTE.format(a='
 
 
 def bootstrap_route_summary(
-    spark: SparkSession, tables_dir: str, run_at: datetime | None = None
+    spark: SparkSession, tables_dir: str, run_at: datetime | None = DEFAULT_RUN_AT
 ) -> DataFrame:
     """First refresh run with no stored summary: every trip is new."""
     store = refresh.summary_store(spark, new_work_dir(spark, "route-summary"))
@@ -97,7 +97,7 @@ BOOTSTRAP_ROUTE_SUMMARY_SQL = ROUTE_SUMMARY_SQL
 def write_summary(
     spark: SparkSession,
     tables_dir: str,
-    run_at: datetime | None = None,
+    run_at: datetime | None = DEFAULT_RUN_AT,
     jdbc_target: tuple[str, str, dict] | None = None,
 ) -> DataFrame:
     """Save the summary of all completed trips as the new snapshot over a
@@ -118,7 +118,7 @@ def write_summary(
 WRITE_SUMMARY_SQL = ROUTE_SUMMARY_SQL
 
 
-def append_trips(spark: SparkSession, tables_dir: str, run_at: datetime | None = None) -> DataFrame:
+def append_trips(spark: SparkSession, tables_dir: str, run_at: datetime | None = DEFAULT_RUN_AT) -> DataFrame:
     """Append every stored trip, as an insert would supply it, to an empty
     trip store: stamped with the run time and given new ids."""
     store = TripStore(spark, new_work_dir(spark, "trip-store"))
@@ -126,7 +126,7 @@ def append_trips(spark: SparkSession, tables_dir: str, run_at: datetime | None =
     return store.read()
 
 
-def ingest_priced_trips(spark: SparkSession, tables_dir: str, run_at: datetime | None = None) -> DataFrame:
+def ingest_priced_trips(spark: SparkSession, tables_dir: str, run_at: datetime | None = DEFAULT_RUN_AT) -> DataFrame:
     """Price pending requests and append them to a trip store; the trip id
     is the request id and the ingestion stamp the run time."""
     store = TripStore(spark, new_work_dir(spark, "trip-store"))

@@ -135,9 +135,15 @@ class SnapshotStore:
         out.write.parquet(f"{self.root}/{data}")
         return data
 
-    def commit_staged(self, data: str, facts: dict | None = None) -> dict:
-        """Make a staged folder the current snapshot, with ``facts`` beside it."""
+    def commit_staged(self, data: str, facts: dict | None = None, base: int | None = None) -> dict:
+        """Make a staged folder the current snapshot, with ``facts`` beside it.
+
+        ``base`` is the version that the run started from (-1: none); if
+        another run has committed since, this one is refused.
+        """
         current = self.latest()
+        if base is not None and base != (-1 if current is None else current["version"]):
+            raise RuntimeError(f"another run committed to {self.root} since version {base}")
         version = 0 if current is None else current["version"] + 1
         info = {"version": version, "data": data}
         info.update(facts or {})
@@ -145,9 +151,9 @@ class SnapshotStore:
             raise RuntimeError(f"another writer committed version {version} of {self.root}")
         return info
 
-    def commit(self, frame: DataFrame, facts: dict | None = None, partitions: int | None = None) -> dict:
+    def commit(self, frame: DataFrame, facts: dict | None = None, partitions: int | None = None, base: int | None = None) -> dict:
         """Write ``frame`` as the next snapshot and make it the current one."""
-        return self.commit_staged(self.stage(frame, partitions), facts)
+        return self.commit_staged(self.stage(frame, partitions), facts, base)
 
 
 class TripStore:

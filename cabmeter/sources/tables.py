@@ -13,10 +13,6 @@ from pyspark.sql import types as T
 
 from cabmeter.schemas import REQUEST_SCHEMA, STORED_TRIP_SCHEMA, SUMMARY_SCHEMA
 
-# Lookup tables (hotspots, borough boxes) are joined by broadcast; they
-# must stay below this many rows, which is checked before every use.
-MAX_LOOKUP_ROWS = 10_000
-
 
 class SchemaMismatch(ValueError):
     """A source lacks a required column or stores it with another type."""
@@ -171,21 +167,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hadoop_path)
-
-
-def small_lookup(frame: DataFrame, limit: int = MAX_LOOKUP_ROWS) -> DataFrame:
-    """Mark a lookup table for broadcast after proving it is small.
-
-    Raises when the table has more than ``limit`` rows; callers with a
-    larger table join it without the broadcast hint instead.
-    """
-    rows = frame.limit(limit + 1).count()
-    if rows > limit:
-        raise ValueError(f"lookup table has more than {limit} rows")
-    return F.broadcast(frame)
-
-
-def lookup_or_shuffle(frame: DataFrame, limit: int = MAX_LOOKUP_ROWS) -> DataFrame:
-    """Broadcast a lookup proven small, else leave the join to the planner."""
-    rows = frame.limit(limit + 1).count()
-    return F.broadcast(frame) if rows <= limit else frame

@@ -8,6 +8,7 @@ commit is recognised and skipped, so every row lands exactly once.
 
 from __future__ import annotations
 
+import json
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cabmeter.operators.enrichment import requests_to_trips
 from cabmeter.plans.refresh import IncrementalSummary
 from cabmeter.schemas import REQUEST_SCHEMA, STORED_TRIP_SCHEMA
-from cabmeter.sources.store import TripStore
+from cabmeter.sources.store import SharedFiles, TripStore
 from cabmeter.streaming.sources import parquet_stream
 
 
@@ -24,6 +25,11 @@ def _trigger(writer, every: str, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)
 
 
+def _feed(spark: SparkSession, checkpoint: str) -> str:
+    """The id Spark gave the stream when it made the checkpoint: batch numbers start again with a new one."""
+    return json.loads(SharedFiles(spark, checkpoint).read_text("metadata"))["id"]
+
+
 def start_trip_stream(
     spark: SparkSession,
     requests_path: str,
@@ -32,7 +38,6 @@ def start_trip_stream(
     every: str = "1 minute",
     available_now: bool = False,
     max_files_per_trigger: int | None = None,
-    name: str = "priced-requests",
 ) -> StreamingQuery:
     """Price requests as they arrive and append each micro-batch to the
     trip store, stamped with the batch's commit time."""
@@ -40,7 +45,7 @@ def start_trip_stream(
     trips = requests_to_trips(requests)
 
     def append_batch(batch: DataFrame, batch_id: int) -> None:
-        store.append(batch, f"{name}-{batch_id:012d}", datetime.now(timezone.utc), keep_ids=True)
+        store.append(batch, f"{_feed(spark, checkpoint)}-{batch_id:012d}", datetime.now(timezone.utc), keep_ids=True)
 
     writer = trips.writeStream.foreachBatch(append_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, every, available_now).start()
@@ -64,7 +69,7 @@ def start_summary_stream(
     trips = parquet_stream(spark, trips_path, STORED_TRIP_SCHEMA, max_files_per_trigger)
 
     def fold_batch(batch: DataFrame, batch_id: int) -> None:
-        summary.run(batch, run_at=datetime.now(timezone.utc), batch_id=batch_id)
+        summary.run(batch, run_at=datetime.now(timezone.utc), batch_id=batch_id, feed=_feed(spark, checkpoint))
 
     writer = trips.writeStream.foreachBatch(fold_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, every, available_now).start()

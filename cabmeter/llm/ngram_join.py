@@ -245,7 +245,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", id_column: str = "doc_i
     # N-grams with the same texts lead to the same pairs: one of them is enough.
     owners = tokens.groupBy("token").agg(F.sum(F.shiftright(F.xxhash64("text"), 24)).alias("who"), F.min("text").alias("low"), F.max("text").alias("high"), F.count("*").alias("n"))
     tokens = stored(tokens.join(owners.where("n > 1").groupBy("who", "low", "high", "n").agg(F.min("token").alias("token")).select("token"), "token"), "tokens")
-    one = tokens.groupBy("token").agg(F.min_by(F.struct("text", "total", "parts", "place"), F.xxhash64("text", F.pmod("token", F.lit(8)))).alias("c"))
+    one = tokens.groupBy("token").agg(F.min_by(F.struct("text", "total", "parts", "place"), F.xxhash64("text", F.pmod("token", F.lit(3)))).alias("c"))
     near = tokens.alias("t").join(one, "token").where("text <> c.text and " + _possible("t", "c", percent))
     links = _links(near.select(F.col("text").alias("a"), F.col("c.text").alias("b")), texts, percent, "links")
     found = components(links)

@@ -13,7 +13,7 @@ texts drop out.
    filters drop pairs that cannot reach the threshold, and each remaining
    pair is verified once.
 3. Of the texts that share a prefix n-gram, each is first compared with one
-   of them.  That links nearly all of a large group of near copies; only
+   of them, a few times over.  That links nearly all of a large group of near copies; only
    pairs that are still in different components are compared after that,
    so a group does not cost the square of its size and no link between
    components is lost.
@@ -32,6 +32,7 @@ from cabmeter.llm.tables import components, partitions, stored
 WORDS = 5
 PERCENT = 75
 SUFFIX_PARTS = 16
+FIRST_TURNS = 4  # times that each text is compared with one other per n-gram before all that remains is compared
 
 
 def _changes(*columns: np.ndarray) -> np.ndarray:
@@ -224,6 +225,13 @@ def _links(pairs: DataFrame, texts: DataFrame, percent: int, name: str) -> DataF
     return stored(rows.mapInArrow(_verify(percent), "a long, b long"), name)
 
 
+def _with_roots(rows: DataFrame, found: DataFrame | None) -> DataFrame:
+    """Add the component of each row's text; a text without links is its own."""
+    if found is None:
+        return rows.withColumn("root", F.col("text"))
+    return rows.join(found.withColumnRenamed("node", "text"), "text", "left").withColumn("root", F.coalesce("root", "text"))
+
+
 def near_duplicates(docs: DataFrame, text: str = "text", id_column: str = "doc_id", words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """One row per document: ``doc_id``, ``version`` (a hash of its text),
     ``n_shingles``, ``component_id`` and ``kept``, true for one text of each component.
@@ -245,13 +253,21 @@ def near_duplicates(docs: DataFrame, text: str = "text", id_column: str = "doc_i
     # N-grams with the same texts lead to the same pairs: one of them is enough.
     owners = tokens.groupBy("token").agg(F.sum(F.shiftright(F.xxhash64("text"), 24)).alias("who"), F.min("text").alias("low"), F.max("text").alias("high"), F.count("*").alias("n"))
     tokens = stored(tokens.join(owners.where("n > 1").groupBy("who", "low", "high", "n").agg(F.min("token").alias("token")).select("token"), "token"), "tokens")
-    one = tokens.groupBy("token").agg(F.min_by(F.struct("text", "total", "parts", "place"), F.xxhash64("text", F.pmod("token", F.lit(3)))).alias("c"))
-    near = tokens.alias("t").join(one, "token").where("text <> c.text and " + _possible("t", "c", percent))
-    links = _links(near.select(F.col("text").alias("a"), F.col("c.text").alias("b")), texts, percent, "links")
-    found = components(links)
+    found = None
+    for turn in range(FIRST_TURNS):
+        mine = _with_roots(tokens, found)
+        draw = F.xxhash64("text", F.pmod("token", F.lit(3)), F.lit(turn))
+        one = mine.groupBy("token").agg(F.min_by(F.struct("text", "total", "parts", "place", "root"), draw).alias("c"))
+        near = mine.alias("t").join(one, "token").where("root <> c.root and " + _possible("t", "c", percent))
+        links = _links(near.select(F.col("text").alias("a"), F.col("c.text").alias("b")), texts, percent, "links")
+        if found is not None:
+            if links.isEmpty():
+                break
+            links = links.unionByName(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
+        found = components(links)
 
     # Prefix n-grams whose texts are still in several components: compare across these.
-    placed = tokens.join(found.withColumnRenamed("node", "text"), "text", "left").withColumn("root", F.coalesce("root", "text"))
+    placed = _with_roots(tokens, found)
     open_ = placed.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n")).where("low <> high and n > 2").select("token")
     placed = stored(placed.join(open_, "token"), "open")
     across = placed.alias("x").join(placed.alias("y"), (F.col("x.token") == F.col("y.token")) & (F.col("x.root") < F.col("y.root"))).where(_possible("x", "y", percent))
@@ -259,7 +275,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", id_column: str = "doc_i
     if not more.isEmpty():
         found = components(found.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
 
-    placed = documents.join(found.withColumnRenamed("node", "text"), "text", "left").withColumn("root", F.coalesce("root", "text"))
+    placed = _with_roots(documents, found)
     placed = placed.withColumn("root", F.when(F.col("total") > 0, F.col("root")))
     first = F.min_by(F.struct("doc_id", "version"), F.struct(F.col("doc_id").isNull(), "doc_id", "version")).alias("first")
     least = placed.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"), first)

@@ -31,8 +31,8 @@ from cabmeter.llm.tables import components, partitions, stored
 
 WORDS = 5
 PERCENT = 75
-SUFFIX_PARTS = 16
-FIRST_TURNS = 4  # times that each text is compared with one other per n-gram before all that remains is compared
+SKETCH_BITS = 512
+FIRST_TURNS = 3  # times that each text is compared with one other per n-gram before all that remains is compared
 
 
 def _changes(*columns: np.ndarray) -> np.ndarray:
@@ -164,6 +164,15 @@ def _count(batches):
         ], ["doc_id", "version", "text", "total", "shared", "frequency"])
 
 
+def _parities(values: np.ndarray) -> np.ndarray:
+    """One bit per bin of hashes: whether the bin holds an odd number of them.
+
+    Where the bits of two sets differ, at least one hash is in one set only.
+    """
+    odd = np.bincount((values % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _prefixes(percent: int):
     def prefixes(batches):
         for batch in batches:
@@ -178,14 +187,14 @@ def _prefixes(percent: int):
                     order = np.lexsort((value, often))
                     rows.append({
                         "text": row["text"], "total": total, "alone": alone, "prefix": value[order[:prefix]].view(np.int64),
-                        "parts": np.bincount((value >> np.uint64(60)).astype(np.int64), minlength=SUFFIX_PARTS), "shared": np.sort(value).tobytes(),
+                        "sketch": _parities(value), "shared": np.sort(value).tobytes(),
                     })
             yield pa.RecordBatch.from_pylist(rows, schema=_CANDIDATE)
 
     return prefixes
 
 
-_CANDIDATE = pa.schema([("text", pa.int64()), ("total", pa.int32()), ("alone", pa.int32()), ("prefix", pa.list_(pa.int64())), ("parts", pa.list_(pa.int32())), ("shared", pa.binary())])
+_CANDIDATE = pa.schema([("text", pa.int64()), ("total", pa.int32()), ("alone", pa.int32()), ("prefix", pa.list_(pa.int64())), ("sketch", pa.list_(pa.int64())), ("shared", pa.binary())])
 
 
 def _verify(percent: int):
@@ -208,10 +217,10 @@ def _possible(a: str, b: str, percent: int) -> str:
     """SQL for the length, positional and suffix filters on rows ``a`` and ``b`` that share a prefix n-gram."""
     least = f"ceil({percent} * ({a}.total + {b}.total) / {100 + percent})"
     after = f"1 + least({a}.total - {a}.place - 1, {b}.total - {b}.place - 1) + least({a}.place, {b}.place)"
-    parts = f"aggregate(zip_with({a}.parts, {b}.parts, (x, y) -> least(x, y)), 0, (s, x) -> s + x)"
+    apart = " + ".join(f"bit_count({a}.sketch[{i}] ^ {b}.sketch[{i}])" for i in range(SKETCH_BITS // 64))
     return (
         f"100 * least({a}.total, {b}.total) >= {percent} * greatest({a}.total, {b}.total)"
-        f" and {after} >= {least} and {parts} >= {least}"
+        f" and {after} >= {least} and {a}.alone + {b}.alone + {apart} <= {a}.total + {b}.total - 2 * {least}"
     )
 
 
@@ -247,9 +256,9 @@ def near_duplicates(docs: DataFrame, text: str = "text", id_column: str = "doc_i
     counted = stored(sent.repartitionById(buckets, "bucket").mapInArrow(_count, "doc_id long, version long, text long, total int, shared binary, frequency binary"), "ngrams")
     documents = counted.where("shared is null").select("doc_id", "version", "text", "total")
     grouped = counted.where("shared is not null").groupBy("text", "total").agg(F.collect_list(F.struct("shared", "frequency")).alias("parts"))
-    texts = stored(grouped.mapInArrow(_prefixes(percent), "text long, total int, alone int, prefix array<long>, parts array<int>, shared binary"), "ngrams")
+    texts = stored(grouped.mapInArrow(_prefixes(percent), "text long, total int, alone int, prefix array<long>, sketch array<long>, shared binary"), "ngrams")
 
-    tokens = texts.select("text", "total", "alone", "parts", F.posexplode("prefix").alias("at", "token")).withColumn("place", F.col("alone") + F.col("at")).drop("alone", "at")
+    tokens = texts.select("text", "total", "alone", "sketch", F.posexplode("prefix").alias("at", "token")).withColumn("place", F.col("alone") + F.col("at")).drop("at")
     # N-grams with the same texts lead to the same pairs: one of them is enough.
     owners = tokens.groupBy("token").agg(F.sum(F.shiftright(F.xxhash64("text"), 24)).alias("who"), F.min("text").alias("low"), F.max("text").alias("high"), F.count("*").alias("n"))
     tokens = stored(tokens.join(owners.where("n > 1").groupBy("who", "low", "high", "n").agg(F.min("token").alias("token")).select("token"), "token"), "tokens")
@@ -257,7 +266,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", id_column: str = "doc_i
     for turn in range(FIRST_TURNS):
         mine = _with_roots(tokens, found)
         draw = F.xxhash64("text", F.pmod("token", F.lit(3)), F.lit(turn))
-        one = mine.groupBy("token").agg(F.min_by(F.struct("text", "total", "parts", "place", "root"), draw).alias("c"))
+        one = mine.groupBy("token").agg(F.min_by(F.struct("text", "total", "alone", "sketch", "place", "root"), draw).alias("c"))
         near = mine.alias("t").join(one, "token").where("root <> c.root and " + _possible("t", "c", percent))
         links = _links(near.select(F.col("text").alias("a"), F.col("c.text").alias("b")), texts, percent, "links")
         if found is not None:

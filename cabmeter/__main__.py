@@ -28,13 +28,16 @@ def main(argv: list[str] | None = None) -> None:
     sub = parser.add_subparsers(dest="job", required=True)
     for name in ("refresh", "exact", "summary-stream"):
         job = sub.add_parser(name)
-        job.add_argument("--trips", required=True, help="trip table (Parquet folder or file)")
+        job.add_argument("--trips", required=True, help="trip table (Parquet folder or file) or trip store; with --jdbc, a database table")
         job.add_argument("--store", required=True, help="folder of the stored summary")
         if name != "summary-stream":
             job.add_argument(
                 "--safety-lag-minutes", type=float, default=5.0,
                 help="leave trips this recent for the next run, to catch late commits",
             )
+        if name == "refresh":
+            job.add_argument("--jdbc", metavar="FILE", help="JSON file with the url and connection properties of the database that holds --trips")
+            job.add_argument("--publish", metavar="TABLE", help="also replace this table of that database by the summary")
         if name == "summary-stream":
             job.add_argument("--checkpoint", required=True)
             job.add_argument("--every", default="10 minutes")
@@ -59,20 +62,33 @@ def main(argv: list[str] | None = None) -> None:
     gen.add_argument("--out", required=True)
     gen.add_argument("--seed", type=int, default=42)
     args = parser.parse_args(argv)
+    if args.job == "refresh" and args.publish and not args.jdbc:
+        parser.error("--publish needs --jdbc")
 
     spark = build_session(app_name=f"cabmeter-{args.job}")
     from cabmeter.plans import refresh
-    from cabmeter.sources.store import TripStore
-    from cabmeter.sources.tables import read_requests, read_trips
+    from cabmeter.operators.route_summary import top_routes
+    from cabmeter.sources.store import TripStore, is_trip_store
+    from cabmeter.sources.tables import read_requests, read_trips, read_trips_jdbc
 
     if args.job in ("refresh", "exact"):
         lag = timedelta(minutes=args.safety_lag_minutes) if args.safety_lag_minutes else None
-        trips = read_trips(spark, args.trips)
+        if args.job == "refresh" and args.jdbc:
+            properties = json.loads("\n".join(row.value for row in spark.read.text(args.jdbc, wholetext=True).collect()))
+            url = properties.pop("url")
+            trips = read_trips_jdbc(spark, url, args.trips, properties)
+            target = (url, args.publish, properties) if args.publish else None
+        else:
+            trips = TripStore(spark, args.trips).read() if is_trip_store(spark, args.trips) else read_trips(spark, args.trips)
+            target = None
         if args.job == "refresh":
-            report = refresh.refresh_route_summary(trips, refresh.summary_store(spark, args.store), safety_lag=lag)
+            store = refresh.summary_store(spark, args.store)
+            report, summary = refresh.refresh_route_summary(trips, store, jdbc_target=target, safety_lag=lag), store.read()
         else:
-            report = refresh.IncrementalSummary(spark, args.store).run(trips, safety_lag=lag)
-        print(json.dumps(asdict(report)))
+            job = refresh.IncrementalSummary(spark, args.store)
+            report, summary = job.run(trips, safety_lag=lag), job.published()
+        busiest = [row.asDict() for row in top_routes(summary).collect()]
+        print(json.dumps(asdict(report) | {"busiest_routes": busiest}, default=str))
     elif args.job == "summary-stream":
         from cabmeter.streaming.jobs import start_summary_stream
 

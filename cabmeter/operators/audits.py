@@ -82,7 +82,7 @@ def rate_type_audit(trips: DataFrame) -> DataFrame:
         "matches",
         F.coalesce(F.col("expected_rate_type") == F.col("stored_rate_type"), F.lit(False)),
     )
-    return out.dropDuplicates(["trip_id"])
+    return out.distinct()  # repeated trips have the same labels; all columns as keys plan a hash aggregate
 
 
 def trip_measure_audit(trips: DataFrame) -> DataFrame:

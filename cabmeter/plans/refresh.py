@@ -13,6 +13,7 @@ leaves the previous snapshot in place and can simply be repeated.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 
@@ -93,6 +94,16 @@ def trips_between(trips: DataFrame, mark: int | None, upper: int) -> DataFrame:
     return trips_since(trips, mark).where(F.col("created_at") <= mark_literal(upper))
 
 
+def _publish(store: SnapshotStore, info: dict, target: tuple[str, str, dict]) -> None:
+    """Write a snapshot to a database table unless that has been done."""
+    url, table, properties = target
+    name = hashlib.sha256(f"{url} {table}".encode()).hexdigest()[:16]
+    done = f"_published/{name}/{info['version']:012d}.json"
+    if not store.files.exists(done):
+        write_jdbc_snapshot(store.read(info), url, table, properties)
+        store.files.create_once(done, "{}")
+
+
 def refresh_route_summary(
     trips: DataFrame,
     store: SnapshotStore,
@@ -106,9 +117,13 @@ def refresh_route_summary(
 
     The new mark is the largest ``created_at`` read, cancelled trips
     included, fixed by one small aggregate before the increment is read.
+    With ``jdbc_target`` (url, table, properties) the snapshot is also
+    published to a database; a run first repeats a publication that failed.
     """
     info = store.latest()
     mark = info.get("mark") if info else None
+    if info and jdbc_target:
+        _publish(store, info, jdbc_target)
     bounds = increment_bounds(trips, mark, _lag_cap(run_at, safety_lag))
     if bounds["upper"] is None:
         return RunReport(ran=False, mark=mark)
@@ -122,8 +137,7 @@ def refresh_route_summary(
     )
     snapshot = store.read(committed)
     if jdbc_target:
-        url, table, properties = jdbc_target
-        write_jdbc_snapshot(snapshot, url, table, properties)
+        _publish(store, committed, jdbc_target)
     return RunReport(
         ran=True,
         mark=bounds["upper"],

@@ -156,6 +156,14 @@ class SnapshotStore:
         return self.commit_staged(self.stage(frame, partitions), facts, base)
 
 
+# What a trip store's marker file says about its batch.
+MARKER = "batch_id string, data string, rows long, next_id long, max_stamp long"
+
+
+def is_trip_store(spark: SparkSession, path: str) -> bool:
+    return SharedFiles(spark, path).exists(TripStore.BATCHES)
+
+
 class TripStore:
     """The insert-only trip table: batches appended whole, each at most once.
 
@@ -165,6 +173,7 @@ class TripStore:
     """
 
     BATCHES = "_batches"
+    COMPACTED = "_compacted"
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -172,13 +181,21 @@ class TripStore:
         self.files = SharedFiles(spark, self.root)
 
     def _markers(self) -> list[dict]:
-        return [
-            json.loads(self.files.read_text(f"{self.BATCHES}/{name}"))
-            for name in _marker_names(self.files, self.BATCHES)
-        ]
+        """All markers, read by one Spark job."""
+        if not self.files.exists(self.BATCHES):
+            return []
+        return [row.asDict() for row in self.spark.read.schema(MARKER).json(f"{self.root}/{self.BATCHES}").collect()]
+
+    def _compacted_ids(self) -> DataFrame | None:
+        """The ids of batches that came here inside a compacted one."""
+        found = [f"{self.root}/{self.COMPACTED}/{name}" for name in self.files.list_names(self.COMPACTED) if self.files.exists(f"{self.BATCHES}/{name}.json")]
+        return self.spark.read.schema("batch_id string").option("recursiveFileLookup", "true").parquet(*found) if found else None
 
     def committed(self, batch_id: str) -> bool:
-        return self.files.exists(f"{self.BATCHES}/{batch_id}.json")
+        if self.files.exists(f"{self.BATCHES}/{batch_id}.json"):
+            return True
+        inside = self._compacted_ids()
+        return inside is not None and not inside.where(F.col("batch_id") == batch_id).isEmpty()
 
     def read(self, since_micros: int | None = None) -> DataFrame:
         """The committed trips; with ``since_micros``, only batches stamped
@@ -186,6 +203,9 @@ class TripStore:
         markers = self._markers()
         if since_micros is not None:
             markers = [m for m in markers if m.get("max_stamp") is None or m["max_stamp"] > since_micros]
+        return self._trips(markers)
+
+    def _trips(self, markers: list[dict]) -> DataFrame:
         folders = [f"{self.root}/{m['data']}" for m in markers]
         if not folders:
             return self.spark.createDataFrame([], STORED_TRIP_SCHEMA)
@@ -234,13 +254,15 @@ class TripStore:
 
     def compact_into(self, root: str, batch_id: str = "compacted") -> "TripStore":
         """Copy every committed trip, ids and stamps unchanged, into one batch
-        of a new store at ``root``; this store is left as it is.
+        of a new store at ``root``; this store is left as it is.  The new store
+        still refuses the batches that the copy holds.
 
         A store fed by a one-minute stream collects a batch folder per
         minute; reading the compacted copy lists one folder instead.
         """
         target = TripStore(self.spark, root)
-        trips = self.read()
+        markers = self._markers()
+        trips = self._trips(markers)
         data = f"data/batch-{batch_id}-{uuid.uuid4().hex[:12]}"
         trips.write.parquet(f"{target.root}/{data}")
         written = self.spark.read.parquet(f"{target.root}/{data}").agg(
@@ -248,7 +270,11 @@ class TripStore:
             F.max("trip_id").alias("max_id"),
             F.max(F.unix_micros("created_at")).alias("max_stamp"),
         ).first()
-        next_id = max([m["next_id"] for m in self._markers()] + [(written["max_id"] or 0) + 1])
+        next_id = max([m["next_id"] for m in markers] + [(written["max_id"] or 0) + 1])
+        ids = self.spark.createDataFrame([(m["batch_id"],) for m in markers], "batch_id string")
+        earlier = self._compacted_ids()
+        ids = ids if earlier is None else ids.unionByName(earlier)
+        ids.write.parquet(f"{target.root}/{self.COMPACTED}/{batch_id}/{uuid.uuid4().hex}")
         marker = {
             "batch_id": batch_id,
             "data": data,

@@ -109,20 +109,24 @@ def read_jdbc_table(
     else:
         frame = reader.jdbc(url, table)
     renamed = frame.toDF(*[c.lower() for c in frame.columns])
-    check_schema(_loosen_jdbc(renamed.schema), schema, f"{url} {table}")
+    check_schema(_loosen_jdbc(renamed.schema, schema), schema, f"{url} {table}")
     return renamed.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
-def _loosen_jdbc(schema: T.StructType) -> T.StructType:
-    """JDBC reports integer widths and decimals by the database's own types;
-    accept any number where a number is expected."""
-    fields = []
-    for f in schema.fields:
-        dtype = f.dataType
-        if isinstance(dtype, (T.DecimalType, T.FloatType)):
-            dtype = T.DoubleType()
-        fields.append(T.StructField(f.name, dtype))
-    return T.StructType(fields)
+def _loosen_jdbc(found: T.StructType, expected: T.StructType) -> T.StructType:
+    """Databases report numbers by their own types: accept any integer width
+    for an integer, and any number for a double or for text (fares)."""
+    wanted = {f.name: f.dataType for f in expected.fields}
+
+    def accepted(have: T.DataType, want: T.DataType | None) -> bool:
+        if isinstance(want, T.IntegralType):
+            return isinstance(have, T.IntegralType) or isinstance(have, T.DecimalType) and have.scale == 0
+        return isinstance(want, (T.DoubleType, T.StringType)) and isinstance(have, T.NumericType)
+
+    return T.StructType([
+        T.StructField(f.name, wanted[f.name] if accepted(f.dataType, wanted.get(f.name)) else f.dataType)
+        for f in found.fields
+    ])
 
 
 def read_trips_jdbc(

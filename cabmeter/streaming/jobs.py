@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cabmeter.operators.enrichment import requests_to_trips
 from cabmeter.plans.refresh import IncrementalSummary
 from cabmeter.schemas import REQUEST_SCHEMA, STORED_TRIP_SCHEMA
-from cabmeter.sources.store import SharedFiles, TripStore
+from cabmeter.sources.store import MARKER, SharedFiles, TripStore, is_trip_store
 from cabmeter.streaming.sources import parquet_stream
 
 
@@ -65,10 +65,26 @@ def start_summary_stream(
     No event-time watermark is set: trips are selected by arrival, so a
     pickup hours old is still counted.  Each micro-batch is folded into
     the exact state and a new snapshot is published.
+
+    ``trips_path`` is a Parquet table or a trip store that holds a batch.  Of
+    a store, the stream follows the commits: each new marker names a folder
+    to fold in, so late batches count and uncommitted ones do not.
     """
-    trips = parquet_stream(spark, trips_path, STORED_TRIP_SCHEMA, max_files_per_trigger)
+    from_store = is_trip_store(spark, trips_path)
+    if from_store:
+        markers = spark.readStream.schema(MARKER)
+        if max_files_per_trigger:
+            markers = markers.option("maxFilesPerTrigger", str(max_files_per_trigger))
+        trips = markers.json(f"{trips_path.rstrip('/')}/{TripStore.BATCHES}")
+    else:
+        trips = parquet_stream(spark, trips_path, STORED_TRIP_SCHEMA, max_files_per_trigger)
 
     def fold_batch(batch: DataFrame, batch_id: int) -> None:
+        if from_store:
+            folders = [f"{trips_path.rstrip('/')}/{row.data}" for row in batch.select("data").collect()]
+            if not folders:
+                return
+            batch = spark.read.schema(STORED_TRIP_SCHEMA).parquet(*folders)
         summary.run(batch, run_at=datetime.now(timezone.utc), batch_id=batch_id, feed=_feed(spark, checkpoint))
 
     writer = trips.writeStream.foreachBatch(fold_batch).option("checkpointLocation", checkpoint)

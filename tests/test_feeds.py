@@ -66,3 +66,48 @@ def test_lookup_tables_have_no_row_limit(spark):
     )
     bounds = spark.createDataFrame([("Queens", 40.5, 40.8, -74.0, -73.7)], "borough string, lat_min double, lat_max double, lon_min double, lon_max double")
     assert Geography(spots, bounds).hotspot_buckets.select("zone").distinct().count() == 20_000
+
+
+def test_summary_stream_follows_a_trip_store(spark, small_dir):
+    work = new_work_dir(spark, "test-follow")
+    trips = read_trips(spark, f"{small_dir}/taxi_rides.parquet")
+    store, job = TripStore(spark, f"{work}/store"), refresh.IncrementalSummary(spark, f"{work}/state")
+
+    def follow():
+        start_summary_stream(spark, store.root, job, f"{work}/checkpoint", available_now=True).awaitTermination()
+        return job.published().agg(F.sum("total_trips")).first()[0]
+
+    done = trips.where("trip_status = 'completed'")
+    parts = [trips.where(F.col("trip_id") % 2 == part) for part in (0, 1)]
+    store.append(parts[0], "first", datetime(2026, 4, 2, tzinfo=timezone.utc))
+    parts[1].write.parquet(f"{store.root}/data/batch-crashed")  # its run ended before the marker
+    assert follow() == done.where("trip_id % 2 = 0").count()
+    store.append(parts[1], "late", datetime(2026, 4, 1, tzinfo=timezone.utc))
+    assert follow() == done.count()
+
+
+def test_a_compacted_store_remembers_its_batches(spark, small_dir):
+    work = new_work_dir(spark, "test-compacted")
+    trips = read_trips(spark, f"{small_dir}/taxi_rides.parquet").limit(20)
+    store = TripStore(spark, f"{work}/a")
+    assert store.append(trips, "one")
+    again = store.compact_into(f"{work}/b").compact_into(f"{work}/c")
+    assert not again.append(trips, "one") and again.append(trips, "two")
+    assert again.read().count() == 40
+
+
+def test_a_failed_publication_is_repeated(spark, small_dir, monkeypatch):
+    store = refresh.summary_store(spark, new_work_dir(spark, "test-publish"))
+    trips, target = read_trips(spark, f"{small_dir}/taxi_rides.parquet"), ("jdbc:none", "summary", {})
+    published = []
+
+    def broken(*args):
+        raise ConnectionError("database is away")
+
+    monkeypatch.setattr(refresh, "write_jdbc_snapshot", broken)
+    with pytest.raises(ConnectionError):
+        refresh.refresh_route_summary(trips, store, jdbc_target=target)
+    monkeypatch.setattr(refresh, "write_jdbc_snapshot", lambda frame, *to: published.append(frame.count()))
+    for _ in range(2):
+        assert not refresh.refresh_route_summary(trips, store, jdbc_target=target).ran
+    assert published == [store.read().count()]

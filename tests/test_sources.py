@@ -1,9 +1,10 @@
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cabmeter.schemas import SUMMARY_SCHEMA
 from cabmeter.session import new_work_dir
-from cabmeter.sources.tables import SchemaMismatch, read_summary, read_trips
+from cabmeter.sources.tables import SchemaMismatch, _loosen_jdbc, check_schema, read_summary, read_trips
 
 
 def test_missing_trip_column_is_an_error(spark, small_dir):
@@ -25,3 +26,12 @@ def test_missing_summary_reads_as_empty(spark):
     missing = new_work_dir(spark, "never-written")
     summary = read_summary(spark, missing)
     assert summary.count() == 0 and summary.schema == SUMMARY_SCHEMA
+
+
+def test_database_number_types_are_accepted():
+    expected = T.StructType.fromDDL("total_trips long, fare_amount string, trip_distance double, rate_type string")
+    for ddl in ("total_trips int, fare_amount decimal(10,2), trip_distance float, rate_type string", "total_trips decimal(20,0), fare_amount double, trip_distance decimal(8,3), rate_type string"):
+        check_schema(_loosen_jdbc(T.StructType.fromDDL(ddl), expected), expected, "table")
+    with pytest.raises(SchemaMismatch, match="total_trips"):
+        wrong = T.StructType.fromDDL("total_trips decimal(10,2), fare_amount string, trip_distance double, rate_type string")
+        check_schema(_loosen_jdbc(wrong, expected), expected, "table")

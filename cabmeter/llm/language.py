@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from cabmeter.llm.arrays import split_words, text_slices
 from cabmeter.llm.tables import partitions
@@ -26,6 +27,7 @@ from cabmeter.llm.tables import partitions
 BITS = 6  # per character class; class 0 is the edge of a word
 DISCOUNT = 0.75
 UNKNOWN = "und"
+SLICE_BYTES = 4 << 20  # text scored at once; a task's memory grows with it
 
 
 def _letter_classes() -> np.ndarray:
@@ -60,7 +62,7 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def _count_runs(batches):
     classes = _letter_classes()
-    for part in text_slices(batches, "text", 16 << 20):
+    for part in text_slices(batches, "text", SLICE_BYTES):
         words = split_words(part.column("text"))
         coded = words.values.dictionary_encode()
         keys, owner = _runs(coded.dictionary, classes)
@@ -162,11 +164,18 @@ def train(labelled: DataFrame) -> LanguageModels:
     return LanguageModels(languages, keys, seen, shorter, backoff, usual, spread)
 
 
-def _identify(models: Broadcast):
+def _identify(models: Broadcast, text_field: str | None):
+    def with_text(batch: pa.RecordBatch) -> pa.RecordBatch:
+        """The batch with a text column; a text that is part of the row is sent only once."""
+        if text_field is None:
+            return batch
+        row = batch.column("row")
+        return pa.RecordBatch.from_arrays([row, row.field(text_field)], ["row", "text"])
+
     def identify(batches):
         model, classes = LanguageModels(*models.value), _letter_classes()
         names = np.array([*model.languages, UNKNOWN], object)
-        for part in text_slices(batches, "text", 16 << 20):
+        for part in text_slices(map(with_text, batches), "text", SLICE_BYTES):
             words = split_words(part.column("text"))
             coded, n = words.values.dictionary_encode(), len(part)
             keys, owner = _runs(coded.dictionary, classes)
@@ -200,9 +209,11 @@ def identify(docs: DataFrame, models: LanguageModels, text: str = "text", keep:
     one nat and six standard errors above its language's own.
     """
     kept = F.struct(*[docs[f"`{c}`"] for c in keep or docs.columns]).alias("row")
-    rows = docs.select(kept, docs[text].cast("string").alias("text"))
+    inside = text in (keep or docs.columns) and docs.schema[text].dataType == StringType()
+    rows = docs.select(kept) if inside else docs.select(kept, docs[text].cast("string").alias("text"))
     kind = rows.schema["row"].dataType.simpleString()
-    return rows.mapInArrow(_identify(docs.sparkSession.sparkContext.broadcast(tuple(models))), f"row {kind}, lang_pred string, score double, rejected boolean")
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(models))
+    return rows.mapInArrow(_identify(shared, text if inside else None), f"row {kind}, lang_pred string, score double, rejected boolean")
 
 
 def held_out(id_column: str | Column) -> Column:

@@ -50,7 +50,7 @@ def best_fit(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
 def _pack_slices(tokenizer_json: Broadcast, size: int, end_id: int):
     def pack(batches):
         encode, bin_ = encoder(tokenizer_json), TaskContext.get().partitionId() << 36
-        for batch in text_slices(batches, "text", 16 << 20):
+        for batch in text_slices(batches, "text"):
             ids, counts = encode(batch.column("text"))
             ends = np.cumsum(counts + 1)
             every = np.full(int(ends[-1]), end_id, np.uint32)
@@ -67,8 +67,8 @@ def _pack_slices(tokenizer_json: Broadcast, size: int, end_id: int):
             bins, offset = best_fit(length, size)
             filled = np.bincount(bins, length).astype(np.int64)
             at = np.append((ends - counts)[doc] + start, len(every)) * 4
-            for a in range(0, len(doc), 20_000):
-                b = min(a + 20_000, len(doc))
+            for a in range(0, len(doc), 4_000):
+                b = min(a + 4_000, len(doc))
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id").take(pa.array(doc[a:b])), pa.array(piece[a:b].astype(np.int32)), pa.array(start[a:b]), pa.array(length[a:b]),
                     pa.Array.from_buffers(pa.binary(), b - a, [None, pa.py_buffer((at[a:b + 1] - at[a]).astype(np.int32)), pa.py_buffer(every[at[a] // 4:at[b] // 4])]),

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cabmeter.functions.clock import DEFAULT_RUN_AT
 from cabmeter.operators import merge
 from cabmeter.plans import refresh
-from cabmeter.session import new_work_dir
+from cabmeter.session import new_work_dir, shared_dir
 from cabmeter.operators.filters import completed_trips, stored_mark, trips_since
 from cabmeter.operators.route_summary import summarize_routes
 from cabmeter.plans.sql_parts import RUN_AT, SAME_ROUTE, round_half_away, summary_select
@@ -215,9 +215,14 @@ def upsert_summary(spark: SparkSession, tables_dir: str, run_at: datetime | None
 
 
 def union_merge_parts(spark: SparkSession, tables_dir: str, run_at: datetime | None = DEFAULT_RUN_AT) -> DataFrame:
-    """The same fold built as untouched, brand-new and merged parts stacked."""
+    """The same fold built as untouched, brand-new and merged parts stacked.
+
+    All three parts need the increment's summary, a row per route: it is
+    computed once and checkpointed.
+    """
     inc = Increment(spark, tables_dir, run_at)
-    return merge.union_merge_parts(inc.stored, inc.new_summary, run_at)
+    shared_dir(spark)  # names the checkpoint folder where the session has none yet
+    return merge.union_merge_parts(inc.stored, inc.new_summary.checkpoint(), run_at)
 
 
 UNION_MERGE_PARTS_SQL = f"""

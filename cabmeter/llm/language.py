@@ -31,9 +31,9 @@ SLICE_BYTES = 4 << 20  # text scored at once; a task's memory grows with it
 
 
 def _letter_classes() -> np.ndarray:
-    """The class of each code point of the basic plane; 0 for all but letters."""
-    points = np.arange(1 << 16)
-    letters = np.fromiter((chr(p).isalpha() for p in points), bool, len(points))
+    """The class of each code point; 0 for all but letters."""
+    points = np.arange(0x110000)
+    letters = np.char.isalpha(points.astype(np.uint32).view("U1"))
     spread = (points.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)
     latin = (points >= 97) & (points <= 122)
     return np.where(letters, np.where(latin, points - 96, 27 + spread % np.uint64(36)), 0).astype(np.uint32)
@@ -43,7 +43,7 @@ def _runs(words: pa.Array, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     """Keys of all runs of four characters that end inside or just behind the letters of a word, and their words."""
     lowered = pc.utf8_lower(words)
     points = np.frombuffer("".join(x + "\0" for x in lowered.to_pylist()).encode("utf-32-le", "surrogatepass"), np.uint32)
-    char = classes[points & 0xFFFF]
+    char = classes[points]
     owner = np.repeat(np.arange(len(words)), pc.utf8_length(lowered).to_numpy() + 1)
     key, open_ = char.copy(), np.ones(len(char), bool)
     for back in (1, 2, 3):

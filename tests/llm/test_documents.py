@@ -166,6 +166,17 @@ def test_languages_and_rejection(spark):
     assert [found[i].rejected for i in range(1, 6)] == [False, False, True, True, True]
 
 
+def test_letters_beyond_the_basic_plane(spark):
+    # Made-up words in Adlam letters, and a text of nothing but emoji.
+    draw = random.Random(6)
+    say = lambda letters: " ".join("".join(draw.choices(letters, k=5)) for _ in range(40))
+    adlam = "".join(map(chr, range(0x1E922, 0x1E92A)))
+    learned = spark.createDataFrame([(say(adlam), "ff") for _ in range(30)] + [(say("abcde"), "one") for _ in range(30)], "text string, lang string")
+    texts = spark.createDataFrame([(1, say(adlam)), (2, say(adlam).upper()), (3, "\U0001F914 \U0001F914\U0001F914")], "doc_id long, text string")
+    found = {x.row.doc_id: (x.lang_pred, x.rejected) for x in identify(texts, train(learned)).collect()}
+    assert found == {1: ("ff", False), 2: ("ff", False), 3: ("und", True)}
+
+
 def test_empty_tables(spark, tokenizer_path):
     none, items = spark.createDataFrame([], SCHEMA), spark.createDataFrame([], ITEMS)
     file, path = tokenizer_file(spark, tokenizer_path), new_work_dir(spark, "test-empty")

@@ -1,12 +1,12 @@
 """Language identification with interpolated Kneser-Ney character models.
 
-Every letter is folded into one of 63 classes by a hash, so a run of four
-characters is a 24-bit key: a model's size has a fixed bound, whatever the
-corpus.  Tasks count runs over distinct words and the counts are merged by
-key range.  The models of all languages share one sorted array of keys
-with a probability per language; shorter runs are looked up directly.  A
-text gets the language with the lowest cross-entropy per character, and is
-rejected where even that is far above what the language's own text has.
+A model counts runs of up to four letters, told apart by their code points,
+so it grows with the different runs of the corpus.  Tasks count runs over
+distinct words and Spark sums the counts.  For each length of run, the
+models of all languages share one sorted array of keys; a key has an entry
+for each language that has the run.  A text gets the language with the
+lowest cross-entropy per character, and is rejected where even that is far
+above what the language's own text has.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -21,147 +22,179 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from cabmeter.llm.arrays import split_words, text_slices
-from cabmeter.llm.tables import partitions
+from cabmeter.llm.arrays import ragged, split_words, text_slices
 
-BITS = 6  # per character class; class 0 is the edge of a word
+BITS = np.uint64(21)  # per letter; 0 is the edge of a word, so three letters fit into 63 bits
+LONGEST = 4  # letters of a run
 DISCOUNT = 0.75
 UNKNOWN = "und"
 SLICE_BYTES = 4 << 20  # text scored at once; a task's memory grows with it
 
 
-def _letter_classes() -> np.ndarray:
-    """The class of each code point; 0 for all but letters."""
-    points = np.arange(0x110000)
-    letters = np.char.isalpha(points.astype(np.uint32).view("U1"))
-    spread = (points.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)
-    latin = (points >= 97) & (points <= 122)
-    return np.where(letters, np.where(latin, points - 96, 27 + spread % np.uint64(36)), 0).astype(np.uint32)
+def _letters() -> np.ndarray:
+    """Each code point that is a letter; 0 for all others."""
+    points = np.arange(0x110000, dtype=np.uint32)
+    return np.where(np.char.isalpha(points.view("U1")), points, 0).astype(np.uint32)
 
 
-def _runs(words: pa.Array, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of all runs of four characters that end inside or just behind the letters of a word, and their words."""
+def _last(context: np.ndarray, n: int) -> np.ndarray:
+    """The last ``n`` letters of each context."""
+    return context & np.uint64((1 << n * int(BITS)) - 1)
+
+
+class Runs(NamedTuple):
+    """Distinct runs of four letters, as three letters and the one behind them, and where words have them."""
+
+    context: np.ndarray
+    letter: np.ndarray
+    run: np.ndarray  # the run at each place
+    word: np.ndarray  # the word at each place
+
+
+def _runs(words: pa.Array, letters: np.ndarray) -> Runs:
+    """All runs that end inside or just behind the letters of a word."""
     lowered = pc.utf8_lower(words)
     points = np.frombuffer("".join(x + "\0" for x in lowered.to_pylist()).encode("utf-32-le", "surrogatepass"), np.uint32)
-    char = classes[points]
-    owner = np.repeat(np.arange(len(words)), pc.utf8_length(lowered).to_numpy() + 1)
-    key, open_ = char.copy(), np.ones(len(char), bool)
-    for back in (1, 2, 3):
+    char = letters[points]
+    context, open_ = np.zeros(len(char), np.uint64), np.ones(len(char), bool)
+    for back in range(1, LONGEST):
         earlier = np.concatenate([np.zeros(min(back, len(char)), np.uint32), char[:-back]])
         open_ &= earlier > 0  # nothing before the edge of a word counts
-        key |= np.where(open_, earlier << np.uint32(BITS * back), 0).astype(np.uint32)
-    return key[key > 0], owner[key > 0]
-
-
-def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys)
-    keys, counts = keys[order], counts[order]
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.empty(0, np.int64)
-    return keys[first], np.add.reduceat(counts, first) if len(keys) else counts
+        context |= np.where(open_, earlier, 0).astype(np.uint64) << (np.uint64(back - 1) * BITS)
+    some = (char > 0) | (context > 0)
+    word = np.repeat(np.arange(len(words), dtype=np.int32), pc.utf8_length(lowered).to_numpy() + 1)[some]
+    at, contexts = pd.factorize(context[some])
+    run, distinct = pd.factorize(at.astype(np.uint64) << BITS | char[some])
+    return Runs(contexts[(distinct >> BITS).astype(np.int64)], _last(distinct, 1), run, word)
 
 
 def _count_runs(batches):
-    classes = _letter_classes()
+    letters = _letters()
     for part in text_slices(batches, "text", SLICE_BYTES):
         words = split_words(part.column("text"))
         coded = words.values.dictionary_encode()
-        keys, owner = _runs(coded.dictionary, classes)
-        order = np.argsort(keys)
-        keys, owner = keys[order], owner[order]
-        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.empty(0, np.int64)
+        runs = _runs(coded.dictionary, letters)
         langs = part.column("lang").dictionary_encode()
         of_word = np.repeat(langs.indices.to_numpy(), words.counts)
         for i, lang in enumerate(langs.dictionary.to_pylist()):
-            if not len(first):
-                continue
             weight = np.bincount(coded.indices.to_numpy()[of_word == i], minlength=len(coded.dictionary))
-            counts = np.add.reduceat(weight[owner], first)
-            some = counts > 0
-            distinct, counts = keys[first][some], counts[some]
-            ranges = distinct >> np.uint32(3 * BITS)
-            cuts = np.searchsorted(ranges, np.arange((1 << BITS) + 1))
-            own = np.flatnonzero(np.diff(cuts))
+            counts = np.bincount(runs.run, weight[runs.word], minlength=len(runs.context)).astype(np.int64)
+            own = np.flatnonzero(counts)
             yield pa.RecordBatch.from_pydict({
-                "lang": pa.array([lang] * len(own), pa.string()), "range": pa.array(own, pa.int32()),
-                "keys": pa.array([distinct[cuts[r]:cuts[r + 1]].tobytes() for r in own], pa.binary()),
-                "counts": pa.array([counts[cuts[r]:cuts[r + 1]].astype(np.int64).tobytes() for r in own], pa.binary()),
+                "lang": pa.array([lang] * len(own), pa.string()), "context": runs.context[own].astype(np.int64),
+                "letter": runs.letter[own].astype(np.int64), "n": counts[own],
             })
 
 
-def _merge_runs(batches):
-    merged: dict[tuple[str, int], tuple[np.ndarray, np.ndarray]] = {}
+def _as_bytes(batches):
+    """Counts as one row per batch and language."""
     for batch in batches:
-        for row in batch.to_pylist():
-            keys, counts = np.frombuffer(row["keys"], np.uint32), np.frombuffer(row["counts"], np.int64)
-            old = merged.get((row["lang"], row["range"]))
-            merged[row["lang"], row["range"]] = _summed(np.append(old[0], keys), np.append(old[1], counts)) if old else (keys, counts)
-    for (lang, _), (keys, counts) in merged.items():
-        yield pa.RecordBatch.from_pydict({"lang": pa.array([lang]), "keys": pa.array([keys.tobytes()], pa.binary()), "counts": pa.array([counts.tobytes()], pa.binary())})
+        langs = batch.column("lang").dictionary_encode()
+        for i, lang in enumerate(langs.dictionary.to_pylist()):
+            own = langs.indices.to_numpy() == i
+            yield pa.RecordBatch.from_pydict({"lang": [lang]} | {c: [batch.column(c).to_numpy()[own].tobytes()] for c in ("context", "letter", "n")})
 
 
 class LanguageModels(NamedTuple):
-    """Log-probabilities of the last character of each run, a column per language."""
+    """Logarithms for runs of one to four letters: a table of each kind per length.
+
+    A table is a tuple: ascending keys, where the entries of each begin, and
+    the language and value of each entry.
+    """
 
     languages: list[str]
-    keys: np.ndarray  # runs of four seen in any language, ascending
-    seen: np.ndarray  # their log-probabilities
-    shorter: np.ndarray  # those of all runs of three
-    backoff: np.ndarray  # log-weight of the shorter run behind each three characters
+    unseen: float  # log-probability of a letter before anything is known
+    backoff: list[tuple]  # log-weight of the shorter run behind some letters, by these letters
+    seen: list[tuple]  # log-probability of the last letter of a run, by the place of the letters before it in ``backoff``, and the letter
     usual: np.ndarray  # mean cross-entropy of a language's own text
     spread: np.ndarray  # its standard deviation per character
 
-    def log_probabilities(self, keys: np.ndarray) -> np.ndarray:
-        low = np.uint32((1 << 3 * BITS) - 1)
-        out = self.backoff[keys >> np.uint32(BITS)] + self.shorter[keys & low]
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        hit = self.keys[at] == keys
-        out[hit] = self.seen[at[hit]]
+    def log_probabilities(self, context: np.ndarray, letter: np.ndarray) -> np.ndarray:
+        """Of the letter behind each context; a column per language."""
+        out = np.full((len(letter), len(self.languages)), self.unseen)
+        for before, (backoff, seen) in enumerate(zip(self.backoff, self.seen, strict=True)):
+            at, row, language, value = _entries(backoff, _last(context, before))
+            out[row, language] += value
+            _, row, language, value = _entries(seen, at.astype(np.uint64) << BITS | letter)
+            out[row, language] = value
         return out
 
 
-def _interpolate(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Kneser-Ney for one language: probabilities of its runs of four and of all runs of three, and back-off weights."""
-    below = np.full(1, 1 / (1 << BITS))
-    for order in (1, 2, 3):  # shorter runs count the distinct characters before them, not their occurrences
-        size = 1 << order * BITS
-        distinct = np.flatnonzero(np.bincount(keys & np.uint32((size << BITS) - 1), minlength=size << BITS))
-        follows = np.bincount(distinct & (size - 1), minlength=size).astype(float)
-        context = np.arange(size) >> BITS
-        total = np.bincount(context, follows, minlength=size >> BITS)
-        kinds = np.bincount(context, follows > 0, minlength=size >> BITS)
-        weight = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1)
-        below = np.maximum(follows - DISCOUNT, 0) / np.maximum(total, 1)[context] + weight[context] * below[np.arange(size) & ((size >> BITS) - 1)]
-    context, size = keys >> np.uint32(BITS), 1 << 3 * BITS
-    total = np.bincount(context, counts, minlength=size)
-    weight = np.where(total > 0, DISCOUNT * np.bincount(context, minlength=size) / np.maximum(total, 1), 1)
-    return np.maximum(counts - DISCOUNT, 0) / total[context] + weight[context] * below[keys & np.uint32(size - 1)], below, weight
+def _table(keys: np.ndarray, language: np.ndarray, value: np.ndarray) -> tuple:
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return keys[first], np.append(first, len(keys)), language[order], value[order].astype(np.float32)
+
+
+def _entries(table: tuple, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The place of each key, past the end if it has none; then the row, language and value of all entries of the keys."""
+    known, starts, language, value = table
+    at = np.searchsorted(known, keys)
+    hit = np.flatnonzero(known[np.minimum(at, len(known) - 1)] == keys)
+    place = np.full(len(keys), len(known))
+    place[hit] = at[hit]
+    first = starts[at[hit]]
+    counts = starts[at[hit] + 1] - first
+    entry = ragged(first, counts)
+    return place, np.repeat(hit, counts), language[entry], value[entry]
+
+
+def _interpolate(context: np.ndarray, letter: np.ndarray, counts: np.ndarray, unseen: float) -> list[tuple]:
+    """Kneser-Ney for one language, from runs in order of their contexts.
+
+    For runs of one to four letters: distinct contexts and the log-weights
+    behind them, then context, letter and log-probability of each run.
+    """
+    lengths = [(context, letter, counts)]
+    for before in range(LONGEST - 2, -1, -1):  # shorter runs count the distinct letters before them, not their occurrences
+        context, letter, _ = lengths[-1]
+        runs, counts = np.unique(_last(context, before) << BITS | letter, return_counts=True)
+        lengths.append((runs >> BITS, _last(runs, 1), counts))
+    out, shorter, below = [], None, np.exp(unseen)
+    for before, (context, letter, counts) in enumerate(reversed(lengths)):
+        first = np.flatnonzero(np.concatenate([[True], context[1:] != context[:-1]]))
+        kinds = np.diff(np.append(first, len(context)))
+        total = np.add.reduceat(counts, first)
+        weight = DISCOUNT * kinds / total
+        if before:
+            below = below[np.searchsorted(shorter, _last(context, before - 1) << BITS | letter)]
+        below = np.maximum(counts - DISCOUNT, 0) / np.repeat(total, kinds) + np.repeat(weight, kinds) * below
+        if before < LONGEST - 1:
+            shorter = context << BITS | letter
+        out.append((context[first], np.log(weight), context, letter, np.log(below)))
+    return out
 
 
 def train(labelled: DataFrame) -> LanguageModels:
     """Learn a model per language from all rows of ``labelled`` (text, lang); null languages are left out.
 
-    Only merged counts reach the driver: at most 2**24 keys a language.
+    Only summed counts reach the driver, one for each language and distinct run.
     """
-    counted = labelled.where("lang is not null and text is not null").select("text", "lang").mapInArrow(_count_runs, "lang string, range int, keys binary, counts binary")
-    merged = counted.repartition(partitions(labelled), "lang", "range").mapInArrow(_merge_runs, "lang string, keys binary, counts binary")
-    found: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
-    for row in merged.toLocalIterator():
-        found.setdefault(row.lang, []).append((np.frombuffer(row["keys"], np.uint32), np.frombuffer(row["counts"], np.int64)))
+    known = labelled.where("lang is not null and text is not null").select("text", "lang")
+    counted = known.mapInArrow(_count_runs, "lang string, context long, letter long, n long")
+    summed = counted.groupBy("lang", "context", "letter").agg(F.sum("n").alias("n"))
+    found: dict[str, list[tuple]] = {}
+    for row in summed.mapInArrow(_as_bytes, "lang string, context binary, letter binary, n binary").toLocalIterator():
+        found.setdefault(row.lang, []).append((np.frombuffer(row.context, np.uint64), np.frombuffer(row.letter, np.uint64), np.frombuffer(row.n, np.int64)))
     languages = sorted(found)
-    own = [_summed(*(np.concatenate(x) for x in zip(*found[lang], strict=True))) for lang in languages]
-    keys = np.sort(np.concatenate([k for k, _ in own])) if own else np.empty(0, np.uint32)
-    keys = keys[np.concatenate([[True], keys[1:] != keys[:-1]])] if len(keys) else keys
-    size, n = 1 << 3 * BITS, len(languages)
-    seen, shorter, backoff = np.empty((len(keys), n), np.float32), np.empty((size, n), np.float32), np.empty((size, n), np.float32)
-    usual, spread = np.zeros(n), np.zeros(n)
-    for i, (runs, counts) in enumerate(own):
-        four, three, weight = _interpolate(runs, counts)
-        shorter[:, i], backoff[:, i] = np.log(three), np.log(weight)
-        seen[:, i] = backoff[keys >> np.uint32(BITS), i] + shorter[keys & np.uint32(size - 1), i]
-        seen[np.searchsorted(keys, runs), i] = np.log(four)
-        usual[i] = -np.average(np.log(four), weights=counts)
-        spread[i] = np.sqrt(np.average((np.log(four) + usual[i]) ** 2, weights=counts))
-    return LanguageModels(languages, keys, seen, shorter, backoff, usual, spread)
+    own = [[np.concatenate(x) for x in zip(*found.pop(lang), strict=True)] for lang in languages]
+    alphabet = np.unique(np.concatenate([np.unique(letter) for _, letter, _ in own])) if own else np.empty(0)
+    unseen = -np.log(len(alphabet) + 1)  # all letters of the corpus, the edge of a word, and one for any other
+    usual, spread, models = np.zeros(len(own)), np.zeros(len(own)), []
+    for i, (context, letter, counts) in enumerate(own):
+        order = np.argsort(context)
+        models.append(_interpolate(context[order], letter[order], counts[order], unseen))
+        logs = models[-1][-1][-1]
+        usual[i] = -np.average(logs, weights=counts[order])
+        spread[i] = np.sqrt(np.average((logs + usual[i]) ** 2, weights=counts[order]))
+    backoff, seen = [], []
+    for same in zip(*models, strict=True):  # runs of one length in all languages
+        contexts, weights, context, letter, logs = (np.concatenate(x) for x in zip(*same, strict=True))
+        backoff.append(_table(contexts, np.repeat(np.arange(len(own)), [len(x[0]) for x in same]), weights))
+        place = np.searchsorted(backoff[-1][0], context).astype(np.uint64)
+        seen.append(_table(place << BITS | letter, np.repeat(np.arange(len(own)), [len(x[2]) for x in same]), logs))
+    return LanguageModels(languages, unseen, backoff, seen, usual, spread)
 
 
 def _identify(models: Broadcast, text_field: str | None):
@@ -173,19 +206,19 @@ def _identify(models: Broadcast, text_field: str | None):
         return pa.RecordBatch.from_arrays([row, row.field(text_field)], ["row", "text"])
 
     def identify(batches):
-        model, classes = LanguageModels(*models.value), _letter_classes()
+        model, letters = LanguageModels(*models.value), _letters()
         names = np.array([*model.languages, UNKNOWN], object)
         for part in text_slices(map(with_text, batches), "text", SLICE_BYTES):
             words = split_words(part.column("text"))
             coded, n = words.values.dictionary_encode(), len(part)
-            keys, owner = _runs(coded.dictionary, classes)
+            runs = _runs(coded.dictionary, letters)
             text, at = np.repeat(np.arange(n), words.counts), coded.indices.to_numpy()
-            chars = np.bincount(text, np.bincount(owner, minlength=len(coded.dictionary))[at], minlength=n) if len(at) else np.zeros(n)
+            chars = np.bincount(text, np.bincount(runs.word, minlength=len(coded.dictionary))[at], minlength=n) if len(at) else np.zeros(n)
             loss = np.full((n, len(model.languages)), np.inf)
-            if model.languages and len(keys):
-                logs = model.log_probabilities(keys)
+            if model.languages and len(runs.run):
+                logs = model.log_probabilities(runs.context, runs.letter)
                 for i in range(len(model.languages)):
-                    word = np.bincount(owner, -logs[:, i], minlength=len(coded.dictionary))
+                    word = np.bincount(runs.word, -logs[runs.run, i], minlength=len(coded.dictionary))
                     loss[:, i] = np.bincount(text, word[at], minlength=n) / np.maximum(chars, 1)
             known = (chars > 0) & bool(model.languages)
             best, score, rejected = np.full(n, len(model.languages)), np.zeros(n), np.ones(n, bool)

@@ -177,6 +177,15 @@ def test_letters_beyond_the_basic_plane(spark):
     assert found == {1: ("ff", False), 2: ("ff", False), 3: ("und", True)}
 
 
+def test_short_texts_that_one_rare_letter_tells_apart(spark):
+    # Made-up languages: the same words but for one ideograph each, out of a thousand.
+    signs = [chr(0x4E00 + i) for i in range(1000)]
+    learned = [(f"ab{sign}ba " * 3, f"lang{i % 2}") for i, sign in enumerate(signs)]
+    texts = spark.createDataFrame([(i, f"ab{sign}ba") for i, sign in enumerate(signs)], "doc_id long, text string")
+    models = train(spark.createDataFrame(learned, "text string, lang string"))
+    assert all(x.lang_pred == f"lang{x.row.doc_id % 2}" for x in identify(texts, models).collect())
+
+
 def test_empty_tables(spark, tokenizer_path):
     none, items = spark.createDataFrame([], SCHEMA), spark.createDataFrame([], ITEMS)
     file, path = tokenizer_file(spark, tokenizer_path), new_work_dir(spark, "test-empty")

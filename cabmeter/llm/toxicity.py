@@ -66,27 +66,35 @@ def marginals(emission: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray
     columns = -(-n // _COLUMN)
     padded = np.full(columns * _COLUMN + 2 * _WARM, -30.0)
     padded[_WARM:_WARM + n] = np.clip(emission, -30, 30)
-    odds = np.exp(padded)
+    odds = np.exp(padded, out=padded)
     view = np.lib.stride_tricks.sliding_window_view(odds, _COLUMN + 2 * _WARM)[::_COLUMN].T
     t = np.exp(transitions)
-    forward = np.empty((_COLUMN + 2 * _WARM, columns))
+    forward = np.empty((_COLUMN, columns))
     backward = np.empty_like(forward)
     ratio = np.zeros(columns)
     for i in range(len(view)):  # toxic over clean, given the tokens so far
         ratio = view[i] * (ratio * t[1, 1] + t[0, 1]) / (ratio * t[1, 0] + t[0, 0])
-        forward[i] = ratio
+        if 0 <= i - _WARM < _COLUMN:
+            forward[i - _WARM] = ratio
     ratio = np.ones(columns)
     for i in range(len(view) - 1, -1, -1):  # toxic over clean, by the tokens after
-        backward[i] = ratio
+        if 0 <= i - _WARM < _COLUMN:
+            backward[i - _WARM] = ratio
         own = view[i] * ratio
         ratio = (t[1, 0] + t[1, 1] * own) / (t[0, 0] + t[0, 1] * own)
-    middle = slice(_WARM, _WARM + _COLUMN)
-    before, after = forward[middle].T.ravel()[:n], backward[middle].T.ravel()[:n]
-    both = before * after
-    own = both / (1 + both)
+    before = forward.T.ravel()[:n]
+    del forward
+    after = backward.T.ravel()[:n]
+    del backward
+    own = before * after
+    own /= 1 + own
     follow = odds[_WARM + 1:_WARM + n] * after[1:]
     pair = before[:-1] * t[1, 1] * follow
-    return own, pair / (pair + before[:-1] * t[1, 0] + t[0, 1] * follow + t[0, 0])
+    total = pair + before[:-1] * t[1, 0]
+    total += t[0, 1] * follow
+    total += t[0, 0]
+    pair /= total
+    return own, pair
 
 
 def _with_gaps(counts: np.ndarray) -> np.ndarray:
@@ -121,12 +129,13 @@ def _first_of_copies(texts: pa.Array) -> np.ndarray:
     return new
 
 
-def fit(texts: list[str | None], toxic: np.ndarray, rounds: int = 60) -> Field:
+def fit(texts: pa.Array | list[str | None], toxic: np.ndarray, rounds: int = 60) -> Field:
     """Learn from a sample of labelled documents."""
     none = Field(np.empty(0, np.uint64), np.empty(0), np.zeros((2, 2)), np.array([-3.0, 0, 0]))
-    new = _first_of_copies(pa.array(texts, pa.string()))
-    texts, toxic = [text for text, own in zip(texts, new, strict=True) if own], np.asarray(toxic, bool)[new]
-    words = split_words(pa.array(texts, pa.string()))
+    texts = texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string())
+    new = _first_of_copies(texts)
+    texts, toxic = texts.filter(pa.array(new)), np.asarray(toxic, bool)[new]
+    words = split_words(texts)
     if not len(words.values) or toxic.all() or not toxic.any():
         return none
     coded = words.values.dictionary_encode()
@@ -134,17 +143,20 @@ def fit(texts: list[str | None], toxic: np.ndarray, rounds: int = 60) -> Field:
     names = np.sort(np.append(hashed.ravel(), np.uint64(0)))
     names = names[np.concatenate([[True], names[1:] != names[:-1]])]
     feature, size = np.searchsorted(names, hashed), len(names)  # feature 0 is none
-    token = feature[at]
-    pairs = np.sort((text[:, None] * size + token)[token > 0])
-    pairs = pairs[np.concatenate([[True], pairs[1:] != pairs[:-1]])]
-    hit = toxic[pairs // size]
-    bad = np.bincount(pairs[hit] % size, minlength=size)
-    good = np.bincount(pairs[~hit] % size, minlength=size)
+    bad, good = np.zeros(size, np.int64), np.zeros(size, np.int64)
+    for kind in feature.T:  # one kind of feature at a time: all of them take several times the memory of the sample
+        pairs = text * size + kind[at]
+        pairs.sort()
+        pairs = pairs[np.concatenate([[True], pairs[1:] != pairs[:-1]]) & (pairs % size > 0)]
+        hit = toxic[pairs // size]
+        bad += np.bincount(pairs[hit] % size, minlength=size)
+        good += np.bincount(pairs[~hit] % size, minlength=size)
+    del pairs, hit
     # Telling: so far above the toxic share of documents that no feature would be by chance.
     share, found = toxic.mean(), np.maximum(bad + good, 1)
     surprise = bad * np.log(np.maximum(bad, 1) / (found * share)) + good * np.log(np.maximum(good, 1) / (found * (1 - share)))
     telling = (bad > 0.9 * found) & (surprise > np.log(20 * np.count_nonzero(bad + good)))
-    truth = (telling[token].any(1) & toxic[text]).astype(float)
+    truth = (telling[feature].any(1)[at] & toxic[text]).astype(float)
     place = _with_gaps(words.counts)
     stream = np.zeros(len(at) + len(texts))
     stream[place] = truth
@@ -174,7 +186,7 @@ def fit(texts: list[str | None], toxic: np.ndarray, rounds: int = 60) -> Field:
     return Field(names[kept], weights[kept], transitions, score)
 
 
-def train(docs: DataFrame, labels: DataFrame, per_class: int = 1_500) -> Field:
+def train(docs: DataFrame, labels: DataFrame, per_class: int = 2_000) -> Field:
     """Learn from at most ``per_class`` toxic and as many clean documents.
 
     They are the labelled documents whose ids have the smallest hashes.
@@ -187,7 +199,7 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = 1_500) -> Field:
     ids = [tuple(row) for part in picked for row in part.collect()]
     chosen = docs.sparkSession.createDataFrame(ids, "doc_id long, toxic int")  # at most 2 x per_class rows
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").toArrow()
-    return fit(sample["text"].to_pylist(), sample["toxic"].to_numpy())
+    return fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy())
 
 
 def _word_places(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

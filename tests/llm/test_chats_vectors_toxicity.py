@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from cabmeter.llm import toxicity
 from cabmeter.llm.chat import escaped, format_conversations, loss_text, parse, render, unescaped
 from cabmeter.llm.queries import _tokenizer
 from cabmeter.llm.toxicity import fit, marginals, score
@@ -63,3 +64,9 @@ def test_toxic_words_are_found(spark):
     found = {x.row.doc_id: x for x in score(rows, field).collect()}
     assert found[1].score > 0.5 > max(found[i].score for i in (2, 3, 4))
     assert [(s.begin, s.end) for s in found[1].spans] == [(8, 16)]
+
+
+def test_toxicity_learns_from_two_thousand_documents_a_class(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "fit", lambda texts, toxic: (len(texts), int(toxic.sum())))
+    rows = spark.range(4_200).selectExpr("id as doc_id", "'a' as text", "cast(id % 2 as int) as toxic")
+    assert toxicity.train(rows.select("doc_id", "text"), rows.select("doc_id", "toxic")) == (4_000, 2_000)

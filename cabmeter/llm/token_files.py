@@ -140,3 +140,27 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     for part, n in sorted(files.groupBy("part").agg(F.sum("n_ids")).toLocalIterator()):  # one number per written partition
         before[part], total = total, total + n
     return files.mapInArrow(_documents(before), "doc_id long, start long, n_tokens long, ids binary")
+
+
+def document_at(spark: SparkSession, path: str, position: int) -> tuple[int | None, np.ndarray]:
+    """The document id and the ids of the document at a position in the corpus, counted from 0.
+
+    Only the segment that holds it is fetched, and only its own bounds are decoded.
+    """
+    files, left = spark.read.parquet(path), position
+
+    def holding(counts: DataFrame) -> int:
+        nonlocal left
+        for key, n in sorted(counts.toLocalIterator()):
+            if 0 <= left < n:
+                return key
+            left -= n
+        raise IndexError(f"no document at position {position}")
+
+    part = files.where(F.col("part") == holding(files.groupBy("part").agg(F.sum("n_docs"))))
+    row = part.where(F.col("first_id") == holding(part.select("first_id", "n_docs"))).first()
+    ends = EliasFano(row["n_docs"], row["low_bits"], row["low"], row["high"], row["samples"])
+    start, end = ends.select(left - 1) if left else 0, ends.select(left)
+    known = np.unpackbits(np.frombuffer(row["known_ids"], np.uint8))[left]
+    ids = np.frombuffer(row["ids"], f"<u{row['width']}", end - start, start * row["width"]).astype("<u4")
+    return int(np.frombuffer(row["doc_ids"], np.int64)[left]) if known else None, ids

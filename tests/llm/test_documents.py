@@ -16,7 +16,7 @@ from cabmeter.llm.ngram_join import near_duplicates
 from cabmeter.llm.packing import best_fit, pack_documents
 from cabmeter.llm.passages import cut_repeated_passages
 from cabmeter.llm.sharding import interleave
-from cabmeter.llm.token_files import EliasFano, read_token_files, write_token_files
+from cabmeter.llm.token_files import EliasFano, document_at, read_token_files, write_token_files
 from cabmeter.llm.tokens import tokenizer_file
 from cabmeter.session import new_work_dir
 
@@ -110,6 +110,23 @@ def test_token_files_round_trip(spark, docs, rows, tokenizer_path):
     assert known == sorted(known)
 
 
+def test_single_documents_are_found_by_position(spark, docs, rows, tokenizer_path):
+    path, batch = new_work_dir(spark, "test-lookup"), "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(batch)
+    spark.conf.set(batch, "2")  # several segments in each part
+    try:
+        write_token_files(docs, path, tokenizer_file(spark, tokenizer_path))
+    finally:
+        spark.conf.set(batch, usual)
+    found = sorted(read_token_files(spark, path).collect(), key=lambda x: x.start)
+    for i in (0, 1, 2, 9, 20, len(rows) - 1):
+        doc_id, ids = document_at(spark, path, i)
+        assert (doc_id, ids.tobytes()) == (found[i].doc_id, bytes(found[i].ids))
+    for i in (-1, len(rows)):
+        with pytest.raises(IndexError):
+            document_at(spark, path, i)
+
+
 def test_elias_fano_finds_every_value():
     values = np.cumsum(np.random.default_rng(1).integers(0, 900, 1000))
     coded = EliasFano.encode(values)

@@ -67,11 +67,12 @@ def ngram_sets(texts: pa.Array, words: int = WORDS) -> tuple[np.ndarray, np.ndar
     return print_.view(np.int64), value[new], owner[new]
 
 
-def _send(words: int, buckets: int, flush: int = 4_000_000):
+def _send(words: int, buckets: int, flush: int = 1_000_000):
     """Rows per hash range: n-grams with their texts, and the documents whose fingerprint falls there."""
 
     def batch_of(parts: list[tuple]) -> pa.RecordBatch:
         ids, known, versions, prints, sizes, values, owners = (np.concatenate(x) for x in zip(*parts, strict=True))
+        parts.clear()  # only the joined arrays are needed from here on
         # Copies inside the batch send their n-grams once.
         order = np.argsort(prints, kind="stable")
         first = np.zeros(len(prints), bool)
@@ -99,7 +100,7 @@ def _send(words: int, buckets: int, flush: int = 4_000_000):
 
     def send(batches):
         parts, held, docs = [], 0, 0
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", max_bytes=4 << 20):
             prints, values, owners = ngram_sets(batch.column("text"), words)
             ids = batch.column("doc_id")
             parts.append((
@@ -109,7 +110,7 @@ def _send(words: int, buckets: int, flush: int = 4_000_000):
             held, docs = held + len(values), docs + len(batch)
             if held >= flush:
                 yield batch_of(parts)
-                parts, held, docs = [], 0, 0
+                held, docs = 0, 0
         if parts:
             yield batch_of(parts)
 

@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 from cabmeter.llm import language, toxicity
 from cabmeter.llm.chat import format_conversations, loss_text, parse, unescaped
 from cabmeter.llm.decontaminate import contamination
+from cabmeter.llm.lexical import search
 from cabmeter.llm.ngram_join import near_duplicates
 from cabmeter.llm.packing import pack_documents
 from cabmeter.llm.passages import cut_repeated_passages
+from cabmeter.llm.periodic import periodic_runs
+from cabmeter.llm.quality import judged
 from cabmeter.llm.sharding import interleave
 from cabmeter.llm.token_files import read_token_files, write_token_files
 from cabmeter.llm.tokens import tokenizer_file
@@ -111,3 +114,27 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), "contaminated",
     )
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def periodic_documents(docs: DataFrame) -> DataFrame:
+    """Describe the periodic runs of all documents and what is left without their repeats."""
+    found = periodic_runs(docs.select("doc_id", "text"))
+    lines = F.transform("runs", lambda run: F.concat_ws(",", run["start"], run["length"], run["period"]))
+    best = F.col("strongest")
+    return found.select(
+        "row.doc_id", F.size("runs").cast("long").alias("n_runs"), best["start"].alias("start"), best["length"].alias("length"), best["period"].alias("period"),
+        F.expr("1000 * strongest.length div strongest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed_text").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Judge all documents by the quality rules."""
+    found = judged(table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.select("row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "failed")

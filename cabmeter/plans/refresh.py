@@ -6,6 +6,11 @@ completed trips, folds them in by route and replaces the snapshot.
 ``IncrementalSummary`` keeps an exact state instead, so any split of the
 trips into runs publishes the same summary as one run over all of them.
 
+Both read either a plain trip table or a ``TripStore``.  Of a table, a run
+takes the rows stamped after the last run's mark.  Of a store, it takes the
+batches that no run has folded in yet, whatever their stamps, so a batch
+committed late is neither lost nor counted twice.
+
 Both keep their snapshots in a ``SnapshotStore`` on shared storage: a run
 writes new files and commits them with one marker, so a failed run
 leaves the previous snapshot in place and can simply be repeated.
@@ -14,6 +19,7 @@ leaves the previous snapshot in place and can simply be repeated.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 
@@ -21,12 +27,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabmeter.operators import merge
+from cabmeter.operators.enrichment import requests_to_trips
 from cabmeter.operators.filters import COMPLETED, mark_literal, stored_mark, trips_since
 from cabmeter.operators.route_state import STATE_SCHEMA, merge_states, publish_state, trip_state
 from cabmeter.functions.clock import run_stamp
 from cabmeter.operators.route_summary import summarize_routes
 from cabmeter.schemas import SUMMARY_SCHEMA
-from cabmeter.sources.store import SnapshotStore
+from cabmeter.sources.store import SnapshotStore, TripStore
 from cabmeter.sources.tables import write_jdbc_snapshot
 
 
@@ -94,6 +101,69 @@ def trips_between(trips: DataFrame, mark: int | None, upper: int) -> DataFrame:
     return trips_since(trips, mark).where(F.col("created_at") <= mark_literal(upper))
 
 
+@dataclass
+class Increment:
+    """The trips a run has to add, their counts, and what to commit beside the result."""
+
+    trips: DataFrame
+    rows: int | None
+    completed: int | None
+    facts: dict
+
+
+# Lists of folded batches are merged into one when a state names more than this many.
+COMMIT_LISTS = 64
+
+
+def _newer_rows(trips: DataFrame, info: dict, cap: int | None) -> Increment | None:
+    """Rows of a table stamped after the mark."""
+    if "follows" in info:
+        raise RuntimeError(f"this summary follows the commits of {info['follows']}; hand over that trip store")
+    bounds = increment_bounds(trips, info.get("mark"), cap)
+    if bounds["upper"] is None:
+        return None
+    return Increment(trips_between(trips, info.get("mark"), bounds["upper"]), bounds["rows"], bounds["completed"], {"mark": bounds["upper"]})
+
+
+def _newer_batches(trips: TripStore, info: dict, store: SnapshotStore) -> Increment | None:
+    """Batches of a trip store that are not folded in yet.
+
+    The ids of folded batches are kept in lists beside the snapshots; each run
+    adds one.  A summary that was kept by marks so far goes on from its mark.
+    """
+    if info.get("follows", trips.root) != trips.root:
+        raise RuntimeError(f"this summary follows the commits of {info['follows']}, not of {trips.root}")
+    lists = info.get("commits", [])
+    folded = {name for part in lists for name in store.files.read_text(part).split("\n")}
+    new = [name for name in trips.batch_ids() if name not in folded]
+    if not new:
+        return None
+    rows = trips.read_batches(new)
+    if "follows" not in info:
+        rows = trips_since(rows, info.get("mark"))
+    found = increment_bounds(rows, None)
+    if found["upper"] is None:
+        return None
+    if len(lists) >= COMMIT_LISTS:
+        lists, new = [], [*folded, *new]
+    part = f"_commits/{uuid.uuid4().hex}.txt"
+    store.files.create_once(part, "\n".join(new))
+    mark = max(found["upper"], info.get("mark") or found["upper"])
+    return Increment(rows, found["rows"], found["completed"], {"mark": mark, "follows": trips.root, "commits": [*lists, part]})
+
+
+def next_increment(
+    trips: DataFrame | TripStore, info: dict | None, store: SnapshotStore, run_at: datetime | None = None, safety_lag: timedelta | None = None
+) -> Increment | None:
+    """What a run has to add to the snapshot described by ``info``, or None.
+
+    ``safety_lag`` only matters for plain tables, see ``increment_bounds``.
+    """
+    if isinstance(trips, TripStore):
+        return _newer_batches(trips, info or {}, store)
+    return _newer_rows(trips, info or {}, _lag_cap(run_at, safety_lag))
+
+
 def _publish(store: SnapshotStore, info: dict, target: tuple[str, str, dict]) -> None:
     """Write a snapshot to a database table unless that has been done."""
     url, table, properties = target
@@ -105,15 +175,15 @@ def _publish(store: SnapshotStore, info: dict, target: tuple[str, str, dict]) ->
 
 
 def refresh_route_summary(
-    trips: DataFrame,
+    trips: DataFrame | TripStore,
     store: SnapshotStore,
     run_at: datetime | None = None,
     jdbc_target: tuple[str, str, dict] | None = None,
     safety_lag: timedelta | None = None,
 ) -> RunReport:
-    """One refresh run.  Stops without writing when no trip is newer than
-    the mark; otherwise merges the increment into the newest stored row of
-    each route (label lists as sorted sets) and replaces the snapshot.
+    """One refresh run.  Stops without writing when there is no new trip;
+    otherwise merges the increment into the newest stored row of each route
+    (label lists as sorted sets) and replaces the snapshot.
 
     The new mark is the largest ``created_at`` read, cancelled trips
     included, fixed by one small aggregate before the increment is read.
@@ -124,15 +194,15 @@ def refresh_route_summary(
     mark = info.get("mark") if info else None
     if info and jdbc_target:
         _publish(store, info, jdbc_target)
-    bounds = increment_bounds(trips, mark, _lag_cap(run_at, safety_lag))
-    if bounds["upper"] is None:
+    new = next_increment(trips, info, store, run_at, safety_lag)
+    if new is None:
         return RunReport(ran=False, mark=mark)
-    increment = summarize_routes(trips_between(trips, mark, bounds["upper"]), run_at)
+    increment = summarize_routes(new.trips, run_at)
     stored = merge.latest_rows(store.read(info))
     folded = merge.upsert_summary(stored, increment, run_at, distinct_lists=True, dedupe_untouched=True)
     committed = store.commit(
         folded,
-        {"mark": bounds["upper"], "new_trips": bounds["rows"], "new_completed_trips": bounds["completed"]},
+        new.facts | {"new_trips": new.rows, "new_completed_trips": new.completed},
         base=info["version"] if info else -1,
     )
     snapshot = store.read(committed)
@@ -140,7 +210,7 @@ def refresh_route_summary(
         _publish(store, committed, jdbc_target)
     return RunReport(
         ran=True,
-        mark=bounds["upper"],
+        mark=committed["mark"],
         new_trips=committed["new_trips"],
         new_completed_trips=committed["new_completed_trips"],
         output_routes=snapshot.count(),
@@ -178,13 +248,13 @@ class IncrementalSummary:
 
     def run(
         self,
-        trips: DataFrame,
+        trips: DataFrame | TripStore,
         run_at: datetime | None = None,
         batch_id: int | None = None,
         safety_lag: timedelta | None = None,
         feed: str | None = None,
     ) -> RunReport:
-        """Fold trips ingested after the mark into the state and publish.
+        """Fold new trips into the state and publish.
 
         With ``batch_id`` (as a stream supplies) a batch already committed
         is skipped, so a replayed batch is counted once.  Batch numbers and
@@ -203,31 +273,37 @@ class IncrementalSummary:
             # of the last committed batch has to be recognised.
             if info is not None and info.get("batch_id", -1) >= batch_id:
                 return RunReport(ran=False, mark=mark)
-            delta = trip_state(trips, run_stamp(run_at))
-            merged = merge_states(self.state.read(info), delta) if info else delta
-            data = self.state.stage(merged)
-            stats = {"rows": None, "completed": None, "mark": None}
+            new = Increment(trips, None, None, {"mark": mark})
         else:
-            bounds = increment_bounds(trips, mark, _lag_cap(run_at, safety_lag))
-            if bounds["upper"] is None:
+            new = next_increment(trips, info, self.state, run_at, safety_lag)
+            if new is None:
                 return RunReport(ran=False, mark=mark)
-            delta = trip_state(trips_between(trips, mark, bounds["upper"]), run_stamp(run_at))
-            merged = merge_states(self.state.read(info), delta) if info else delta
-            data = self.state.stage(merged)
-            stats = {"rows": bounds["rows"], "completed": bounds["completed"], "mark": bounds["upper"]}
-        marks = [m for m in (mark, stats["mark"]) if m is not None]
-        new_mark = max(marks) if marks else None
-        facts = {"mark": new_mark, "owner": owner}
+        delta = trip_state(new.trips, run_stamp(run_at))
+        data = self.state.stage(merge_states(self.state.read(info), delta) if info else delta)
+        facts = new.facts | {"owner": owner}
         if batch_id is not None:
             facts["batch_id"] = batch_id
         committed = self.state.commit_staged(data, facts, info["version"] if info else -1)
         shown = self.publish()
         return RunReport(
             ran=True,
-            mark=new_mark,
-            new_trips=stats["rows"],
-            new_completed_trips=stats["completed"],
+            mark=committed["mark"],
+            new_trips=new.rows,
+            new_completed_trips=new.completed,
             # counted for scheduled runs; a stream's micro-batches skip the extra job
             output_routes=self.summary.read(shown).count() if batch_id is None else None,
             version=committed["version"],
         )
+
+
+def ingest_and_refresh(
+    requests: DataFrame, trips: TripStore, summary: IncrementalSummary, batch_id: str, run_at: datetime | None = None
+) -> RunReport:
+    """Price requests, append them to the trip store as ``batch_id`` and bring
+    the summary up to date with that store.
+
+    Both halves can be repeated: a batch is appended once, and the summary
+    takes every batch that it does not hold yet, whoever appended it.
+    """
+    trips.append(requests_to_trips(requests), batch_id, run_at, keep_ids=True)
+    return summary.run(trips, run_at)

@@ -66,7 +66,7 @@ def _pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def encoder(tokenizer_json: Broadcast) -> Encode:
     """A function from texts (null: empty) to all their ids in order and the number of ids of each text.
 
-    Strings of special tokens inside a text are ordinary text.
+    As the library does, a special token's string inside a text becomes that token.
     """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core
     from tokenizers import Tokenizer
@@ -76,7 +76,6 @@ def encoder(tokenizer_json: Broadcast) -> Encode:
     source = tokenizer_json.value
     if kept.get("source") != source:
         tokenizer = Tokenizer.from_str(source)
-        tokenizer.encode_special_tokens = True
         kept.update(source=source, tokenizer=tokenizer, new={}, old={})
 
     def ids_of(distinct: list[str]) -> list[bytes]:

@@ -29,7 +29,7 @@ def _made_up() -> list[tuple]:
     words = [f"w{i}" for i in range(60)]
     shared = " ".join(draw.choices(words, k=30))
     base = draw.choices(words, k=120)
-    texts = [None, "", " \n", "one", "a a a a a a a a a a a a a a a a a a a a a a a a a", "Café noir, Été.\n\nnext  line ", "<|endoftext|> it's"]
+    texts = [None, "", " \n", "one", "a a a a a a a a a a a a a a a a a a a a a a a a a", "Café noir, Été.\n\nnext  line ", "<|endoftext|> it's", "a <|endoftext|> b,<|endoftext|>\n<|endoftext|>. c"]
     for i in range(12):
         near = list(base)
         near[i * 7] = f"new{i}"
@@ -101,7 +101,6 @@ def test_token_files_round_trip(spark, docs, rows, tokenizer_path):
     path = new_work_dir(spark, "test-tokens")
     write_token_files(docs, path, tokenizer_file(spark, tokenizer_path))
     tokenizer = Tokenizer.from_file(tokenizer_path)
-    tokenizer.encode_special_tokens = True
     expected = [(row[0], tokenizer.encode(row[1] or "", add_special_tokens=False).ids + [0]) for row in rows]
     found = sorted(read_token_files(spark, path).collect(), key=lambda x: x.start)
     assert _order((x.doc_id, np.frombuffer(x.ids, "<u4").tolist()) for x in found) == _order(expected)

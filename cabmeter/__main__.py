@@ -5,8 +5,9 @@
     spark-submit -m cabmeter summary-stream --trips T --store S --checkpoint C
     spark-submit -m cabmeter trip-stream    --requests R --store S --checkpoint C
     spark-submit -m cabmeter ingest    --requests R --store S --batch-id B
+    spark-submit -m cabmeter ingest-refresh --requests R --trips T --store S --batch-id B   # both in one job
     spark-submit -m cabmeter generate  --requests R --hotspots H --bounds B --out O
-    spark-submit -m cabmeter compact   --store S --into T    # copy a trip store into one batch
+    spark-submit -m cabmeter compact   --store S             # merge the batches of closed days
 
 (``python -m cabmeter ...`` works the same in a local session.)  Paths may be
 on any Hadoop-compatible file system; ``spark.checkpoint.dir`` should name
@@ -33,7 +34,7 @@ def main(argv: list[str] | None = None) -> None:
         if name != "summary-stream":
             job.add_argument(
                 "--safety-lag-minutes", type=float, default=5.0,
-                help="leave trips this recent for the next run, to catch late commits",
+                help="leave trips this recent in a table for the next run, to catch late commits; trip stores need no lag",
             )
         if name == "refresh":
             job.add_argument("--jdbc", metavar="FILE", help="JSON file with the url and connection properties of the database that holds --trips")
@@ -53,8 +54,13 @@ def main(argv: list[str] | None = None) -> None:
         else:
             job.add_argument("--batch-id", required=True)
     compact = sub.add_parser("compact")
-    compact.add_argument("--store", required=True, help="trip store to copy")
-    compact.add_argument("--into", required=True, help="new trip store folder")
+    compact.add_argument("--store", required=True, help="trip store")
+    compact.add_argument("--into", help="copy everything into this new store instead, and leave --store as it is")
+    both = sub.add_parser("ingest-refresh")
+    both.add_argument("--requests", required=True, help="ride request table")
+    both.add_argument("--trips", required=True, help="trip store folder")
+    both.add_argument("--store", required=True, help="folder of the exact summary")
+    both.add_argument("--batch-id", required=True)
     gen = sub.add_parser("generate")
     gen.add_argument("--requests", required=True, help="table with request_id and requested_at")
     gen.add_argument("--hotspots", required=True)
@@ -79,7 +85,7 @@ def main(argv: list[str] | None = None) -> None:
             trips = read_trips_jdbc(spark, url, args.trips, properties)
             target = (url, args.publish, properties) if args.publish else None
         else:
-            trips = TripStore(spark, args.trips).read() if is_trip_store(spark, args.trips) else read_trips(spark, args.trips)
+            trips = TripStore(spark, args.trips) if is_trip_store(spark, args.trips) else read_trips(spark, args.trips)
             target = None
         if args.job == "refresh":
             store = refresh.summary_store(spark, args.store)
@@ -106,8 +112,15 @@ def main(argv: list[str] | None = None) -> None:
         added = store.append(requests_to_trips(read_requests(spark, args.requests)), args.batch_id, keep_ids=True)
         print(json.dumps({"batch_id": args.batch_id, "appended": added}))
     elif args.job == "compact":
-        target = TripStore(spark, args.store).compact_into(args.into)
-        print(json.dumps({"store": target.root, "rows": target.read().count()}))
+        if args.into:
+            target = TripStore(spark, args.store).compact_into(args.into)
+            print(json.dumps({"store": target.root, "rows": target.read().count()}))
+        else:
+            print(json.dumps(TripStore(spark, args.store).compact()))
+    elif args.job == "ingest-refresh":
+        job, trips = refresh.IncrementalSummary(spark, args.store), TripStore(spark, args.trips)
+        report = refresh.ingest_and_refresh(read_requests(spark, args.requests), trips, job, args.batch_id)
+        print(json.dumps(asdict(report), default=str))
     elif args.job == "generate":
         from cabmeter.operators.synthetic import Geography, as_stored_trips, generate_trips
 

@@ -31,7 +31,7 @@ from cabmeter.operators.enrichment import requests_to_trips
 from cabmeter.operators.filters import COMPLETED, mark_literal, stored_mark, trips_since
 from cabmeter.operators.route_state import STATE_SCHEMA, merge_states, publish_state, trip_state
 from cabmeter.functions.clock import run_stamp
-from cabmeter.operators.route_summary import summarize_routes
+from cabmeter.operators.route_summary import summarize_routes, top_routes
 from cabmeter.schemas import SUMMARY_SCHEMA
 from cabmeter.sources.store import SnapshotStore, TripStore
 from cabmeter.sources.tables import write_jdbc_snapshot
@@ -47,6 +47,7 @@ class RunReport:
     new_completed_trips: int | None = 0
     output_routes: int | None = 0
     version: int | None = None
+    busiest_routes: list[dict] | None = None
 
 
 def summary_store(spark: SparkSession, root: str) -> SnapshotStore:
@@ -303,7 +304,10 @@ def ingest_and_refresh(
     the summary up to date with that store.
 
     Both halves can be repeated: a batch is appended once, and the summary
-    takes every batch that it does not hold yet, whoever appended it.
+    takes every batch that it does not hold yet, whoever appended it.  The
+    report closes with the five busiest routes of the committed summary.
     """
     trips.append(requests_to_trips(requests), batch_id, run_at, keep_ids=True)
-    return summary.run(trips, run_at)
+    report = summary.run(trips, run_at)
+    report.busiest_routes = [row.asDict() for row in top_routes(summary.published()).collect()]
+    return report

@@ -17,7 +17,7 @@ from cabmeter.plans import refresh
 from cabmeter.plans.enrichment_reports import PRICED_REQUESTS_SQL
 from cabmeter.plans.increment_reports import LATEST_STORED_ROWS, NEW_SUMMARY
 from cabmeter.plans.route_reports import ROUTE_SUMMARY_SQL
-from cabmeter.plans.sql_parts import SAME_ROUTE
+from cabmeter.plans.sql_parts import SAME_ROUTE, summary_select
 from cabmeter.schemas import TRIP_COLUMNS
 from cabmeter.session import new_work_dir
 from cabmeter.sources.store import TripStore
@@ -144,3 +144,18 @@ SELECT pickup_datetime, dropoff_datetime, passenger_count, d AS trip_distance, m
        TIMESTAMPTZ '2026-04-01 00:00:00+00' AS created_at, request_id AS trip_id
 FROM ({PRICED_REQUESTS_SQL})
 """
+
+
+def ingest_and_refresh_summary(spark: SparkSession, tables_dir: str, run_at: datetime | None = DEFAULT_RUN_AT) -> DataFrame:
+    """Load the stored trips into a trip store and summarise them, then ingest
+    the waiting requests and refresh the summary from that store."""
+    work = new_work_dir(spark, "ingest-refresh")
+    store, summary = TripStore(spark, f"{work}/trips"), refresh.IncrementalSummary(spark, f"{work}/summary")
+    store.append(_trips(spark, tables_dir), "taxi_rides", keep_ids=True, keep_stamps=True)
+    summary.run(store, run_at)
+    requests = read_requests(spark, table_path(tables_dir, "ride_requests"))
+    refresh.ingest_and_refresh(requests, store, summary, "ride_requests", run_at or DEFAULT_RUN_AT)
+    return summary.published()
+
+
+INGEST_AND_REFRESH_SUMMARY_SQL = summary_select(f"(SELECT * FROM taxi_rides UNION ALL BY NAME {INGEST_PRICED_TRIPS_SQL})")

@@ -165,6 +165,51 @@ def dedupe_trips(trips: DataFrame) -> DataFrame:
     return first.select(*STORED_TRIP_COLUMNS)
 
 
+def _spelling(frame: DataFrame, column: str, names: DataFrame, name: str) -> DataFrame:
+    """Add ``fixed_<column>``: the text without outer spaces, in the spelling of
+    the name in ``names`` that equals it apart from case; and ``known_<column>``."""
+    lookup = names.groupBy(F.lower(name).alias("_lower")).agg(F.min(name).alias("_name"))
+    text = F.trim(column)
+    joined = frame.join(lookup, F.lower(text) == F.col("_lower"), "left")
+    return joined.withColumns({f"fixed_{column}": F.coalesce("_name", text), f"known_{column}": F.col("_name").isNotNull()}).drop("_lower", "_name")
+
+
+def check_repairs(trips: DataFrame, boroughs: DataFrame, hotspots: DataFrame) -> DataFrame:
+    """Every stored row with its repaired values (``fixed_<column>``), whether
+    they differ (``changed``) and why the row cannot be used (``reason``, NULL if it can).
+
+    Outer spaces go, statuses become lower case, boroughs and hotspot zones
+    take the spelling of their lookup, and one dollar sign before a fare is
+    removed.  Rows without a known status, known boroughs and a numeric fare
+    cannot be used.
+    """
+    checked = trips
+    for column in ("pickup_borough", "dropoff_borough"):
+        checked = _spelling(checked, column, boroughs, "borough")
+    for column in ("pickup_zone", "dropoff_zone"):
+        checked = _spelling(checked, column, hotspots, "zone")
+    checked = checked.withColumns({"fixed_trip_status": F.lower(F.trim("trip_status")), "fixed_fare_amount": F.regexp_replace(F.trim("fare_amount"), r"^\$", "")})
+    fare = F.col("fixed_fare_amount")
+    changed = F.lit(False)
+    for column in REPAIRED:
+        changed |= ~F.col(column).eqNullSafe(F.col(f"fixed_{column}"))
+    reason = (
+        F.when(~F.coalesce(F.col("fixed_trip_status").isin(*VALID_STATUSES), F.lit(False)), F.lit("bad_status"))
+        .when(~(F.col("known_pickup_borough") & F.col("known_dropoff_borough")), F.lit("unknown_borough"))
+        .when(parse_number(fare).isNull() | (fare != F.trim(fare)), F.lit("bad_fare"))
+    )
+    return checked.select(*STORED_TRIP_COLUMNS, *[f"fixed_{c}" for c in REPAIRED], changed.alias("changed"), reason.alias("reason"))
+
+
+REPAIRED = ["pickup_borough", "dropoff_borough", "pickup_zone", "dropoff_zone", "trip_status", "fare_amount"]
+
+
+def repaired_trips(checked: DataFrame) -> DataFrame:
+    """The usable rows of ``check_repairs`` with their repaired values, each trip once."""
+    usable = checked.where("reason is null")
+    return dedupe_trips(usable.select(*[F.col(f"fixed_{c}" if c in REPAIRED else c).alias(c) for c in STORED_TRIP_COLUMNS]))
+
+
 def hotspot_pickup_share(trips: DataFrame, hotspots: DataFrame) -> DataFrame:
     """Pickups at each hotspot zone (exact zone text, any status) against the
     zone's configured probability: count, observed share of hotspot pickups,

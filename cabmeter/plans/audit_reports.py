@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cabmeter.operators import audits
 from cabmeter.plans.sql_parts import FARE_DOUBLE, FARE_TEXT, round_half_away
 from cabmeter.schemas import STORED_TRIP_SCHEMA, TRIP_COLUMNS
 from cabmeter.session import new_work_dir
-from cabmeter.sources.store import SnapshotStore
+from cabmeter.sources.store import SnapshotStore, VersionLog
 from cabmeter.sources.tables import read_trips, table_path
 
 
@@ -67,6 +70,42 @@ def dedupe_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read(info)
 
 
+QUARANTINE_SCHEMA = T.StructType([*STORED_TRIP_SCHEMA.fields, T.StructField("reason", T.StringType())])
+
+
+class RepairedTrips(VersionLog):
+    """A repaired trip table, the rows that could not be repaired, and the
+    counts of the run, committed together: a run that fails leaves neither."""
+
+    def commit(self, trips: DataFrame, boroughs: DataFrame, hotspots: DataFrame) -> dict:
+        """Repair ``trips``; returns the counts and where both tables are."""
+        checked = audits.check_repairs(trips, boroughs, hotspots)
+        name = uuid.uuid4().hex
+        tables = {"repaired": f"data/{name}/repaired", "quarantine": f"data/{name}/quarantine"}
+        audits.repaired_trips(checked).write.parquet(f"{self.root}/{tables['repaired']}")
+        checked.where("reason is not null").select(*QUARANTINE_SCHEMA.fieldNames()).write.parquet(f"{self.root}/{tables['quarantine']}")
+        usable = F.col("reason").isNull()
+        counts = checked.agg(
+            F.count("*").alias("rows_read"), F.count_if(usable & F.col("changed")).alias("rows_repaired"), F.count_if(~usable).alias("rows_quarantined")
+        ).first().asDict()
+        kept = self.spark.read.schema(STORED_TRIP_SCHEMA).parquet(f"{self.root}/{tables['repaired']}").count()
+        return self.commit_facts(tables | counts | {"rows_dropped": counts["rows_read"] - counts["rows_quarantined"] - kept})
+
+    def read(self, table: str = "repaired") -> DataFrame:
+        """The ``repaired`` or the ``quarantine`` table of the newest run."""
+        schema = STORED_TRIP_SCHEMA if table == "repaired" else QUARANTINE_SCHEMA
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{self.latest()[table]}")
+
+
+def repair_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the trip table with misspelt values repaired and repeats dropped,
+    beside the rows that cannot be repaired, and return the repaired table."""
+    lookups = [spark.read.parquet(table_path(tables_dir, name)) for name in ("borough_bounds", "hotspots")]
+    store = RepairedTrips(spark, new_work_dir(spark, "repaired-trips"))
+    store.commit(_trips(spark, tables_dir), *lookups)
+    return store.read()
+
+
 # Check SQL (DuckDB).
 _HOUR = (
     "CAST((((epoch_us(pickup_datetime) % 86400000000) + 86400000000) % 86400000000)"
@@ -147,6 +186,24 @@ QUALIFY row_number() OVER (PARTITION BY {', '.join(TRIP_COLUMNS)} ORDER BY trip_
 """
 
 
+_SPELLINGS = "(SELECT lower({name}) AS l, min({name}) AS name FROM {table} GROUP BY 1)"
+_BOROUGHS, _ZONES = _SPELLINGS.format(name="borough", table="borough_bounds"), _SPELLINGS.format(name="zone", table="hotspots")
+_FIXED_FARE = FARE_TEXT.replace("fare_amount", "fixed_fare")
+REPAIR_TRIPS_SQL = f"""
+WITH f AS (
+  SELECT t.* REPLACE (lower(trim(trip_status)) AS trip_status, pb.name AS pickup_borough, db.name AS dropoff_borough,
+                      coalesce(pz.name, trim(pickup_zone)) AS pickup_zone, coalesce(dz.name, trim(dropoff_zone)) AS dropoff_zone),
+         regexp_replace(trim(fare_amount), '^[$]', '') AS fixed_fare
+  FROM taxi_rides t
+  LEFT JOIN {_BOROUGHS} pb ON lower(trim(pickup_borough)) = pb.l LEFT JOIN {_BOROUGHS} db ON lower(trim(dropoff_borough)) = db.l
+  LEFT JOIN {_ZONES} pz ON lower(trim(pickup_zone)) = pz.l LEFT JOIN {_ZONES} dz ON lower(trim(dropoff_zone)) = dz.l),
+u AS (SELECT * EXCLUDE (fixed_fare) REPLACE (fixed_fare AS fare_amount) FROM f
+      WHERE trip_status IN ('completed', 'cancelled') AND pickup_borough IS NOT NULL AND dropoff_borough IS NOT NULL
+        AND ({_FIXED_FARE}) IS NOT NULL AND fixed_fare = trim(fixed_fare))
+SELECT * FROM u QUALIFY row_number() OVER (PARTITION BY {', '.join(TRIP_COLUMNS)} ORDER BY trip_id) = 1
+"""
+
+
 def hotspot_pickup_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pickups per hotspot zone against the zone's configured probability."""
     hotspots = spark.read.parquet(table_path(tables_dir, "hotspots"))

@@ -48,11 +48,18 @@ def duck_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     return names, cur.fetchall()
 
 
-def assert_matches_sql(frame, tables_dir: str, sql: str) -> None:
+def _equal(got, want, close: bool) -> bool:
+    if not close:
+        return got == want
+    return all(math.isclose(g, w, rel_tol=1e-9, abs_tol=1e-9) if isinstance(g, float) and isinstance(w, float) else g == w for g, w in zip(got, want, strict=True))
+
+
+def assert_matches_sql(frame, tables_dir: str, sql: str, close: bool = False) -> None:
+    """With ``close``, doubles may differ in their last digits, as sums of doubles depend on their order."""
     names, expected = duck_rows(tables_dir, sql)
     assert frame.columns == names, (frame.columns, names)
     got = normalized(tuple(r) for r in frame.collect())
     want = normalized(expected)
     assert len(got) == len(want), (len(got), len(want))
-    mismatches = [(g, w) for g, w in zip(got, want) if g != w]
+    mismatches = [(g, w) for g, w in zip(got, want) if not _equal(g, w, close)]
     assert not mismatches, mismatches[:5]

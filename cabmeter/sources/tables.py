@@ -14,6 +14,10 @@ from pyspark.sql import types as T
 from cabmeter.schemas import REQUEST_SCHEMA, STORED_TRIP_SCHEMA, SUMMARY_SCHEMA
 
 
+# Parquet footers read at the same time, and files handed over at once.
+FOOTER_THREADS, FOOTER_BATCH = 64, 10_000
+
+
 class SchemaMismatch(ValueError):
     """A source lacks a required column or stores it with another type."""
 
@@ -38,11 +42,45 @@ def check_schema(found: T.StructType, expected: T.StructType, source: str) -> No
         raise SchemaMismatch(f"{source}: " + "; ".join(problems))
 
 
+def distinct_schemas(spark: SparkSession, path: str) -> list[tuple[str, T.StructType]]:
+    """The different schemas among all Parquet files below ``path``, each with a file that has it.
+
+    Spark itself looks into one file only and reads a column that another file
+    lacks as NULL.  Footers are read side by side, some thousand files at a
+    time, and hold no row group details.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    conf = jvm.org.apache.hadoop.conf.Configuration(conf)
+    conf.setInt("parquet.metadata.read.parallelism", FOOTER_THREADS)
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    files = root.getFileSystem(conf).listFiles(root, True)
+    found: dict[str, str] = {}
+    batch = jvm.java.util.ArrayList()
+
+    def read_footers(batch) -> None:
+        for footer in jvm.org.apache.parquet.hadoop.ParquetFileReader.readAllFootersInParallel(conf, batch, True):
+            text = footer.getParquetMetadata().getFileMetaData().getSchema().toString()
+            found.setdefault(text, footer.getFile().toString())
+
+    while files.hasNext():
+        status = files.next()
+        below = status.getPath().toString()[len(root.toString()):]
+        if not any(part.startswith(("_", ".")) for part in below.split("/")):
+            batch.add(status)
+        if batch.size() == FOOTER_BATCH:
+            read_footers(batch)
+            batch = jvm.java.util.ArrayList()
+    if batch.size():
+        read_footers(batch)
+    return [(file, spark.read.parquet(file).schema) for file in found.values()]
+
+
 def read_parquet_checked(
     spark: SparkSession, path: str, schema: T.StructType
 ) -> DataFrame:
-    """Read Parquet with an explicit schema after checking the stored one."""
-    check_schema(spark.read.parquet(path).schema, schema, path)
+    """Read Parquet with an explicit schema after checking that of every file."""
+    for file, found in distinct_schemas(spark, path):
+        check_schema(found, schema, file)
     return spark.read.schema(schema).parquet(path)
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import types as T
 
 from cabmeter.schemas import SUMMARY_SCHEMA
 from cabmeter.session import new_work_dir
+from cabmeter.sources import tables
 from cabmeter.sources.tables import SchemaMismatch, _loosen_jdbc, check_schema, read_summary, read_trips
 
 
@@ -22,6 +23,20 @@ def test_mistyped_trip_column_is_an_error(spark, small_dir):
         read_trips(spark, folder)
 
 
+@pytest.mark.parametrize("per_batch", [10_000, 2])
+def test_every_file_of_a_folder_is_checked(spark, small_dir, monkeypatch, per_batch):
+    monkeypatch.setattr(tables, "FOOTER_BATCH", per_batch)
+    raw = spark.read.parquet(f"{small_dir}/taxi_rides.parquet")
+    folder = new_work_dir(spark, "test-drift")
+    for day in range(3):
+        raw.limit(5).write.parquet(f"{folder}/day={day}")
+    assert read_trips(spark, folder).count() == 15
+    last = raw.limit(5).drop("rate_type") if per_batch == 2 else raw.limit(5).withColumn("rate_type", F.lit(1))
+    last.write.parquet(f"{folder}/day=9")
+    with pytest.raises(SchemaMismatch, match="day=9.*rate_type"):
+        read_trips(spark, folder)
+
+
 def test_missing_summary_reads_as_empty(spark):
     missing = new_work_dir(spark, "never-written")
     summary = read_summary(spark, missing)

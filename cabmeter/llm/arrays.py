@@ -87,6 +87,35 @@ def join_words(words: Words, keep: np.ndarray) -> pa.Array:
     return pc.binary_join(lists, " ")
 
 
+def cut_words(texts: pa.Array, words: Words, keep: np.ndarray) -> pa.Array:
+    """Each text without the words that are not kept and the white space between them.
+
+    All other characters stay, but for one blank behind each cut.
+    """
+    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    _, offsets, data = texts.buffers()
+    ends = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    raw = np.frombuffer(data or b"", np.uint8)[ends[0]:ends[-1]]
+    ends = ends - ends[0]
+    in_word = (raw != 0x20) & ((raw < 0x09) | (raw > 0x0D))
+    edge = np.zeros(len(raw) + 1, bool)
+    edge[ends] = True
+    starts = np.flatnonzero(in_word & (edge[:-1] | np.append(True, ~in_word[:-1])[:len(raw)]))
+    stops = np.flatnonzero(in_word & (edge[1:] | np.append(~in_word[1:], True)[:len(raw)])) + 1
+    owner = np.repeat(np.arange(len(texts)), words.counts)
+    gone = np.flatnonzero(~keep)
+    on = np.append(False, (gone[1:] == gone[:-1] + 1) & (owner[gone[1:]] == owner[gone[:-1]]))[:len(gone)]  # goes on with the cut before it
+    first, last = gone[~on], gone[np.append(~on[1:], True)[:len(gone)]]
+    stop = stops[last]
+    stop = stop + ((raw[np.minimum(stop, len(raw) - 1)] == 0x20) & ~edge[stop])
+    depth = np.zeros(len(raw) + 1, np.int64)
+    np.add.at(depth, starts[first], 1)
+    np.add.at(depth, stop, -1)
+    left = np.cumsum(depth)[:-1] == 0
+    before = np.concatenate([[0], np.cumsum(left)])[ends]
+    return pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(before), pa.py_buffer(raw[left])).cast(pa.string())
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """Spread a 64-bit value over all its bits."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabmeter.llm.arrays import join_words, packed, run_hashes, sliding, split_words, text_slices
+from cabmeter.llm.arrays import cut_words, join_words, packed, run_hashes, sliding, split_words, text_slices
 from cabmeter.llm.tables import partitions
 
 ANCHOR_WORDS = 8
@@ -226,7 +226,7 @@ def _gather(batches):
         })
 
 
-def _cut(window: int):
+def _cut(window: int, layout: bool):
     def cut(batches):
         for part in text_slices(batches, "text"):
             words = split_words(part.column("text"))
@@ -241,15 +241,16 @@ def _cut(window: int):
             total = np.concatenate([[0], np.cumsum(~keep)])
             yield pa.RecordBatch.from_arrays([
                 part.column("rest"), part.column("text"), pa.array(words.counts),
-                pa.array(total[words.ends] - total[begin]), join_words(words, keep),
+                pa.array(total[words.ends] - total[begin]), cut_words(part.column("text"), words, keep) if layout else join_words(words, keep),
             ], ["rest", "text", "n_words", "n_removed", "kept_text"])
 
     return cut
 
 
-def cut_repeated_passages(docs: DataFrame, text: str = "text", id_column: str = "doc_id", window: int = 20) -> DataFrame:
+def cut_repeated_passages(docs: DataFrame, text: str = "text", id_column: str = "doc_id", window: int = 20, layout: bool = False) -> DataFrame:
     """One row per input row: ``rest`` (a struct of all columns but the text),
-    ``text``, ``n_words``, ``n_removed`` and ``kept_text``, the words left, joined by one blank.
+    ``text``, ``n_words``, ``n_removed`` and ``kept_text``, the words left, joined
+    by one blank, or with ``layout`` the text as it was around the cuts.
 
     Null and empty texts have no words.  Rows that share an id count as one
     document: of equal windows at the same place in them none is earlier.  A
@@ -271,4 +272,4 @@ def cut_repeated_passages(docs: DataFrame, text: str = "text", id_column: str =
     marks = later.repartitionById(buckets, "bucket").mapInArrow(_gather, "key long, version long, marks binary")
     joined = keyed.join(marks, ["key", "version"], "left").select("rest", "text", "marks")
     kind = joined.schema["rest"].dataType.simpleString()
-    return joined.mapInArrow(_cut(window), f"rest {kind}, text string, n_words long, n_removed long, kept_text string")
+    return joined.mapInArrow(_cut(window, layout), f"rest {kind}, text string, n_words long, n_removed long, kept_text string")

@@ -41,8 +41,8 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut passages that also start earlier; documents that were nothing else go, untouched ones keep their text as it was."""
-    cut = cut_repeated_passages(docs).where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words")))
+    """Cut passages that also start earlier and leave the text around them as it was; documents that were nothing else go."""
+    cut = cut_repeated_passages(docs, layout=True).where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words")))
     text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
     values = {"text": text, "n_chars": F.coalesce(F.char_length(text), F.lit(0)).cast("long")}
     return cut.select(*[(values[c] if c in values else F.col(f"rest.`{c}`")).alias(c) for c in docs.columns])

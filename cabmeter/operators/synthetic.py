@@ -1,11 +1,12 @@
 """Synthetic trips with the project's distributions, for seeding and load
 tests.  Any table of ids (and request times) becomes a trip table.
 
-Locations come from two lookup tables: weighted hotspots and borough
-boxes.  Both are proven small before they are broadcast; the weighted
-choice is a hash join on a bucket of the draw (each bucket lists the
-hotspots whose probability interval overlaps it), so a row meets one or
-two candidates, never the whole table.  Generation has no shuffle.
+Hotspots and borough boxes form one lookup table of places: boxes with a
+zone, a borough and an interval of the unit range as long as their odds.
+One draw picks the place, whatever its kind.  The choice is a hash join on a
+bucket of the draw (each bucket lists the places whose interval overlaps
+it), so a row meets one or two candidates, never the whole table.  Spark
+picks the join by the lookup's size; a broadcast one shuffles no trips.
 """
 
 from __future__ import annotations
@@ -41,126 +42,74 @@ def _coordinate(value: Column) -> Column:
     return F.rint(value * _COORDINATE_SCALE) / _COORDINATE_SCALE
 
 
-def hotspot_probabilities(hotspots: DataFrame) -> DataFrame:
-    """Hotspots with each one's share of hotspot pickups and its interval
-    ``[low, high)`` of the unit range, in zone order."""
-    order = Window.orderBy("zone")
-    total = F.sum("weight").over(Window.partitionBy())
-    with_p = hotspots.select(
-        "zone", "borough", "latitude", "longitude", "weight", (F.col("weight") / total).alias("probability")
-    )
-    running = F.sum("probability").over(order.rowsBetween(Window.unboundedPreceding, 0))
-    bounded = with_p.withColumn("high", running).withColumn("_last", F.row_number().over(order.orderBy(F.desc("zone"))) == 1)
-    bounded = bounded.withColumn("high", F.when(F.col("_last"), F.lit(1.0)).otherwise(F.col("high")))
-    return bounded.withColumn("low", F.coalesce(F.lag("high").over(order), F.lit(0.0))).drop("_last")
+_BOX = ["lat_min", "lat_max", "lon_min", "lon_max"]
+
+
+def _streets(bounds: DataFrame, share: float) -> DataFrame:
+    """Borough boxes with equal odds, from 0 to ``share``; each is its borough's ``home``."""
+    order, everything = Window.orderBy("borough"), Window.partitionBy()
+    number, count = F.row_number().over(order), F.count("*").over(everything)
+    placed = bounds.select(F.lit(STREET_ZONE).alias("zone"), "borough", *_BOX, ((number - 1) * share / count).alias("low"), (number * share / count).alias("high"))
+    return placed.withColumn("home", F.col("low"))
+
+
+def _hotspots(hotspots: DataFrame, share: float) -> DataFrame:
+    """Small boxes around the hotspots with odds by weight, from 1 - ``share`` to 1."""
+    order, everything = Window.orderBy("zone"), Window.partitionBy()
+    running = F.sum("weight").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    high = F.when(F.lead("zone").over(order).isNull(), 1.0).otherwise(1 - share + share * running / F.sum("weight").over(everything))
+    edges = [(F.col(axis) + side * JITTER_DEGREES) for axis in ("latitude", "longitude") for side in (-1, 1)]
+    placed = hotspots.select("zone", "borough", *[edge.alias(name) for edge, name in zip(edges, _BOX, strict=True)], high.alias("high"))
+    return placed.withColumn("low", F.coalesce(F.lag("high").over(order), F.lit(1 - share)))
 
 
 class Geography:
-    """Hotspots and borough boxes prepared for drawing locations."""
+    """Places for drawing locations: hotspots, borough boxes, or both.
+
+    With both, a hotspot is drawn with probability ``HOTSPOT_SHARE``.
+    """
 
-    def __init__(self, hotspots: DataFrame, bounds: DataFrame, buckets: int = 256):
+    def __init__(self, hotspots: DataFrame | None = None, bounds: DataFrame | None = None, buckets: int = 256):
         self.buckets = buckets
-        intervals = hotspot_probabilities(hotspots)
-        first = F.floor(F.col("low") * buckets).cast("int")
-        last = F.least(F.floor(F.col("high") * buckets).cast("int"), F.lit(buckets - 1))
-        self.hotspot_buckets = intervals.withColumn("bucket", F.explode(F.sequence(first, last)))
-        self.box_count = bounds.count()
-        if self.box_count == 0:
+        if bounds is not None and bounds.isEmpty():
             raise ValueError("borough_bounds is empty")
-        self.boxes = bounds.withColumn("box", (F.row_number().over(Window.orderBy("borough")) - 1).cast("int"))
-
-    def hotspot(self, frame: DataFrame, key: Column, seed: int, tag: str) -> DataFrame:
-        """Add ``{tag}_lat, {tag}_lon, {tag}_borough, {tag}_zone``: a hotspot
-        chosen by weight, its centre jittered on each axis."""
-        u = f"{tag}_u"
-        drawn = frame.withColumn(u, uniform(seed, key, f"{tag}:hotspot"))
-        drawn = drawn.withColumn(f"{tag}_bucket", F.floor(F.col(u) * self.buckets).cast("int"))
-        spots = self.hotspot_buckets.select(
-            F.col("bucket").alias(f"{tag}_b"),
-            F.col("low").alias(f"{tag}_low"),
-            F.col("high").alias(f"{tag}_high"),
-            F.col("zone").alias(f"{tag}_zone"),
-            F.col("borough").alias(f"{tag}_borough"),
-            F.col("latitude").alias(f"{tag}_clat"),
-            F.col("longitude").alias(f"{tag}_clon"),
-        )
-        cond = (
-            (F.col(f"{tag}_bucket") == F.col(f"{tag}_b"))
-            & (F.col(u) >= F.col(f"{tag}_low"))
-            & (F.col(u) < F.col(f"{tag}_high"))
-        )
-        joined = drawn.join(spots, cond, "left")
-        def jitter(axis: str) -> Column:
-            return uniform_between(seed, key, f"{tag}:{axis}", -JITTER_DEGREES, JITTER_DEGREES)
-
-        joined = joined.withColumns(
-            {
-                f"{tag}_lat": _coordinate(F.col(f"{tag}_clat") + jitter("lat")),
-                f"{tag}_lon": _coordinate(F.col(f"{tag}_clon") + jitter("lon")),
-            }
-        )
-        return joined.drop(u, f"{tag}_bucket", f"{tag}_b", f"{tag}_low", f"{tag}_high", f"{tag}_clat", f"{tag}_clon")
-
-    def street(
-        self, frame: DataFrame, key: Column, seed: int, tag: str, borough: Column | None = None
-    ) -> DataFrame:
-        """Add a uniform point in a borough box: an equally likely borough,
-        or the given one; the zone is the street marker."""
-        boxes = self.boxes.select(
-            F.col("box").alias(f"{tag}_box"),
-            F.col("borough").alias(f"{tag}_borough"),
-            *[F.col(c).alias(f"{tag}_{c}") for c in ("lat_min", "lat_max", "lon_min", "lon_max")],
-        )
-        if borough is None:
-            pick = F.floor(uniform(seed, key, f"{tag}:borough") * self.box_count).cast("int")
-            drawn = frame.withColumn(f"{tag}_pick", pick)
-            joined = drawn.join(boxes, F.col(f"{tag}_pick") == F.col(f"{tag}_box"), "left")
-        else:
-            drawn = frame.withColumn(f"{tag}_pick", borough)
-            joined = drawn.join(boxes, F.col(f"{tag}_pick") == F.col(f"{tag}_borough"), "left")
-
-        def point(axis: str, low: str, high: str) -> Column:
-            u = uniform(seed, key, f"{tag}:{axis}")
-            return _coordinate(F.col(low) + u * (F.col(high) - F.col(low)))
-
-        joined = joined.withColumns(
-            {
-                f"{tag}_lat": point("lat", f"{tag}_lat_min", f"{tag}_lat_max"),
-                f"{tag}_lon": point("lon", f"{tag}_lon_min", f"{tag}_lon_max"),
-                f"{tag}_zone": F.lit(STREET_ZONE),
-            }
-        )
-        return joined.drop(
-            f"{tag}_pick", f"{tag}_box", *[f"{tag}_{c}" for c in ("lat_min", "lat_max", "lon_min", "lon_max")]
-        )
-
-    def location(self, frame: DataFrame, key: Column, seed: int, tag: str) -> DataFrame:
-        """A hotspot with probability 0.6, else a street point."""
-        with_both = self.street(self.hotspot(frame, key, seed, f"{tag}h"), key, seed, f"{tag}s")
-        at_hotspot = uniform(seed, key, f"{tag}:kind") < F.lit(HOTSPOT_SHARE)
-        chosen = {
-            f"{tag}_{part}": F.when(at_hotspot, F.col(f"{tag}h_{part}")).otherwise(F.col(f"{tag}s_{part}"))
-            for part in ("lat", "lon", "borough", "zone")
-        }
-        parts = [f"{tag}{kind}_{part}" for kind in "hs" for part in ("lat", "lon", "borough", "zone")]
-        return with_both.withColumns(chosen).drop(*parts)
+        share = 1.0 if bounds is None else 0.0 if hotspots is None else HOTSPOT_SHARE
+        streets = None if bounds is None else _streets(bounds, 1 - share)
+        places = streets
+        if hotspots is not None:
+            places = _hotspots(hotspots, share)
+            if streets is None:
+                places = places.withColumn("home", F.lit(None).cast("double"))
+            else:
+                places = places.join(streets.select("borough", "home"), "borough", "left").unionByName(streets)
+        last = F.least(F.floor(F.col("high") * buckets), F.lit(buckets - 1))
+        self.places = places.withColumn("bucket", F.explode(F.sequence(F.floor(F.col("low") * buckets), last)))
+
+    def locate(self, frame: DataFrame, place: Column, key: Column, seed: int, tag: str) -> DataFrame:
+        """Add ``{tag}_latitude, {tag}_longitude, {tag}_borough, {tag}_zone`` and
+        ``{tag}_home``: a uniform point of the place whose interval holds ``place``.
+        ``home`` is a value that picks the borough's own box."""
+        drawn = frame.withColumn(f"{tag}_draw", place).withColumn(f"{tag}_in", F.floor(F.col(f"{tag}_draw") * self.buckets))
+        places = self.places.select(*[F.col(c).alias(f"{tag}_{c}") for c in self.places.columns])
+        u = F.col(f"{tag}_draw")
+        joined = drawn.join(places, (F.col(f"{tag}_in") == F.col(f"{tag}_bucket")) & (u >= F.col(f"{tag}_low")) & (u < F.col(f"{tag}_high")), "left")
+
+        def point(axis: str) -> Column:
+            low, high = F.col(f"{tag}_{axis}_min"), F.col(f"{tag}_{axis}_max")
+            return _coordinate(low + uniform(seed, key, f"{tag}:{axis}") * (high - low))
+
+        scratch = [f"{tag}_{c}" for c in ("draw", "in", "bucket", "low", "high", *_BOX)]
+        return joined.withColumns({f"{tag}_latitude": point("lat"), f"{tag}_longitude": point("lon")}).drop(*scratch)
+
+    def pickup(self, frame: DataFrame, key: Column, seed: int) -> DataFrame:
+        """A pickup location as trip columns, and ``pickup_home``."""
+        return self.locate(frame, uniform(seed, key, "pickup:place"), key, seed, "pickup")
 
     def pickup_and_dropoff(self, frame: DataFrame, key: Column, seed: int) -> DataFrame:
-        """Pickup and dropoff locations as trip columns."""
-        with_pickup = self.location(frame, key, seed, "pu")
-        near = self.street(with_pickup, key, seed, "dn", borough=F.col("pu_borough"))
-        far = self.location(near, key, seed, "df")
-        same = uniform(seed, key, "dropoff:kind") < F.lit(SAME_BOROUGH_DROPOFF)
-        out = {
-            "pickup_latitude": F.col("pu_lat"),
-            "pickup_longitude": F.col("pu_lon"),
-            "pickup_borough": F.col("pu_borough"),
-            "pickup_zone": F.col("pu_zone"),
-        }
-        for part, name in (("lat", "latitude"), ("lon", "longitude"), ("borough", "borough"), ("zone", "zone")):
-            out[f"dropoff_{name}"] = F.when(same, F.col(f"dn_{part}")).otherwise(F.col(f"df_{part}"))
-        scratch = [f"{t}_{p}" for t in ("pu", "dn", "df") for p in ("lat", "lon", "borough", "zone")]
-        return far.withColumns(out).drop(*scratch)
+        """Both ends as trip columns; the dropoff is often a street point in the pickup borough."""
+        near = uniform(seed, key, "dropoff:kind") < F.lit(SAME_BOROUGH_DROPOFF)
+        place = F.when(near, F.col("pickup_home")).otherwise(uniform(seed, key, "dropoff:place"))
+        return self.locate(self.pickup(frame, key, seed), place, key, seed, "dropoff").drop("pickup_home", "dropoff_home")
 
 
 def trip_attributes(frame: DataFrame, key: Column, seed: int) -> DataFrame:

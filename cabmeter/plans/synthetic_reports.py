@@ -17,11 +17,18 @@ def _ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_requests(spark, table_path(tables_dir, "ride_requests")).select("request_id", "requested_at")
 
 
+def _lookup(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(table_path(tables_dir, name))
+
+
 def _geography(spark: SparkSession, tables_dir: str) -> S.Geography:
-    return S.Geography(
-        spark.read.parquet(table_path(tables_dir, "hotspots")),
-        spark.read.parquet(table_path(tables_dir, "borough_bounds")),
-    )
+    return S.Geography(_lookup(spark, tables_dir, "hotspots"), _lookup(spark, tables_dir, "borough_bounds"))
+
+
+def _located(spark: SparkSession, tables_dir: str, geography: S.Geography, seed: int) -> DataFrame:
+    """A location of the given places per request id."""
+    drawn = geography.pickup(_ids(spark, tables_dir), F.col("request_id"), seed)
+    return drawn.select("request_id", *[F.col(f"pickup_{c}").alias(c) for c in ("latitude", "longitude", "borough", "zone")])
 
 
 def hotspot_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,41 +47,18 @@ HOTSPOT_LOOKUP_SQL = (
 
 def sample_hotspots(spark: SparkSession, tables_dir: str, seed: int = S.DEFAULT_SEED) -> DataFrame:
     """A weighted, jittered hotspot location per request id."""
-    key = F.col("request_id")
-    drawn = _geography(spark, tables_dir).hotspot(_ids(spark, tables_dir), key, seed, "h")
-    return drawn.select(
-        "request_id",
-        F.col("h_lat").alias("latitude"),
-        F.col("h_lon").alias("longitude"),
-        F.col("h_borough").alias("borough"),
-        F.col("h_zone").alias("zone"),
-    )
+    return _located(spark, tables_dir, S.Geography(hotspots=_lookup(spark, tables_dir, "hotspots")), seed)
 
 
 def sample_street_points(spark: SparkSession, tables_dir: str, seed: int = S.DEFAULT_SEED) -> DataFrame:
     """A uniform point in an equally likely borough box per request id."""
-    key = F.col("request_id")
-    drawn = _geography(spark, tables_dir).street(_ids(spark, tables_dir), key, seed, "s")
-    return drawn.select(
-        "request_id",
-        F.col("s_lat").alias("latitude"),
-        F.col("s_lon").alias("longitude"),
-        F.col("s_borough").alias("borough"),
-        F.col("s_zone").alias("zone"),
-    )
+    return _located(spark, tables_dir, S.Geography(bounds=_lookup(spark, tables_dir, "borough_bounds")), seed)
 
 
 def sample_pickups(spark: SparkSession, tables_dir: str, seed: int = S.DEFAULT_SEED) -> DataFrame:
     """A pickup per request id: hotspot with probability 0.6, else a street point."""
-    key = F.col("request_id")
-    drawn = _geography(spark, tables_dir).location(_ids(spark, tables_dir), key, seed, "pu")
-    return drawn.select(
-        "request_id",
-        F.col("pu_lat").alias("pickup_latitude"),
-        F.col("pu_lon").alias("pickup_longitude"),
-        F.col("pu_borough").alias("pickup_borough"),
-        F.col("pu_zone").alias("pickup_zone"),
-    )
+    drawn = _geography(spark, tables_dir).pickup(_ids(spark, tables_dir), F.col("request_id"), seed)
+    return drawn.select("request_id", *[f"pickup_{c}" for c in ("latitude", "longitude", "borough", "zone")])
 
 
 def sample_dropoffs(spark: SparkSession, tables_dir: str, seed: int = S.DEFAULT_SEED) -> DataFrame:

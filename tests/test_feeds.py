@@ -65,7 +65,7 @@ def test_lookup_tables_have_no_row_limit(spark):
         F.concat(F.lit("zone "), "id").alias("zone"), F.lit("Queens").alias("borough"), F.lit(40.7).alias("latitude"), F.lit(-73.9).alias("longitude"), F.lit(1.0).alias("weight")
     )
     bounds = spark.createDataFrame([("Queens", 40.5, 40.8, -74.0, -73.7)], "borough string, lat_min double, lat_max double, lon_min double, lon_max double")
-    assert Geography(spots, bounds).hotspot_buckets.select("zone").distinct().count() == 20_000
+    assert Geography(spots, bounds).places.select("zone").distinct().count() == 20_001  # and the street
 
 
 def test_summary_stream_follows_a_trip_store(spark, small_dir):

@@ -138,3 +138,19 @@ def test_generation_plan_has_no_shuffle(spark, small_dir):
     plan = sr.generate_trips(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange hashpartitioning" not in plan and "SortMergeJoin" not in plan
     assert "PythonUDF" not in plan
+
+
+def test_places_come_from_their_own_table(spark, big_dir, tmp_path):
+    import os
+
+    for name, query in (("hotspots", sr.sample_hotspots), ("borough_bounds", sr.sample_street_points)):
+        folder = tmp_path / name
+        folder.mkdir()
+        for table in (name, "ride_requests"):
+            os.symlink(f"{big_dir}/{table}.parquet", folder / f"{table}.parquet")
+        assert query(spark, str(folder)).count() > 0
+
+
+def test_each_end_of_a_trip_is_one_join(spark, small_dir):
+    plan = sr.generate_trips(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join LeftOuter") <= 4  # two ends, each with the home borough inside its lookup

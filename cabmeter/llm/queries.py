@@ -5,7 +5,6 @@ from __future__ import annotations
 import hashlib
 import os
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,7 +84,7 @@ def _read_back(frames):
         rows = []
         for row in frame.itertuples(index=False):
             turns = parse(row.formatted)
-            learned = unescaped(loss_text(row.formatted, np.asarray(row.begins, int), np.asarray(row.ends, int), np.asarray(row.loss, bool)))
+            learned = unescaped(loss_text(row.formatted, row.begins, row.ends, row.loss))
             whole = "".join(f"{role}\n{text}\n" for role, text in turns)
             rows.append((row.conv_id, len(turns), hashlib.sha256(whole.encode()).hexdigest(), len(learned), hashlib.sha256(learned.encode()).hexdigest(), len(row.formatted)))
         yield pd.DataFrame(rows, columns=["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]).astype({"conv_id": "Int64"})
@@ -93,7 +92,7 @@ def _read_back(frames):
 
 def formatted_conversations(turns: DataFrame) -> DataFrame:
     """Format conversations for training and describe each as read back from the output."""
-    formatted = format_conversations(turns, _tokenizer(turns.sparkSession))
+    formatted = format_conversations(turns, _tokenizer(turns.sparkSession)).drop("ids")
     return formatted.mapInPandas(_read_back, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
 
 

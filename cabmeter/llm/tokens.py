@@ -63,9 +63,33 @@ def _pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pieces, np.diff(np.searchsorted(starts, ends))
 
 
-def encoder(tokenizer_json: Broadcast) -> Encode:
+def token_bytes(tokenizer_json: str, control: tuple[str, ...] = ()) -> np.ndarray:
+    """How many bytes of text each id stands for.
+
+    A byte-level vocabulary writes every byte as one character; added tokens are plain text.
+    """
+    from tokenizers import Tokenizer
+
+    tokenizer = _with_control(Tokenizer.from_str(tokenizer_json), control)
+    sizes = np.zeros(tokenizer.get_vocab_size(with_added_tokens=True), np.int64)
+    for token, number in tokenizer.get_vocab(with_added_tokens=False).items():
+        sizes[number] = len(token)
+    for number, token in tokenizer.get_added_tokens_decoder().items():
+        sizes[number] = len(token.content.encode())
+    return sizes
+
+
+def _with_control(tokenizer, control: tuple[str, ...]):
+    from tokenizers import AddedToken
+
+    tokenizer.add_special_tokens([AddedToken(x, special=True, normalized=False) for x in control])
+    return tokenizer
+
+
+def encoder(tokenizer_json: Broadcast, control: tuple[str, ...] = ()) -> Encode:
     """A function from texts (null: empty) to all their ids in order and the number of ids of each text.
 
+    Each string of ``control`` (without blanks, line breaks, commas or full stops) is a token of its own.
     As the library does, a special token's string inside a text becomes that token.
     """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core
@@ -73,10 +97,9 @@ def encoder(tokenizer_json: Broadcast) -> Encode:
 
     # Kept among the worker's modules, where later tasks of the same worker find it.
     kept = sys.modules.setdefault("_cabmeter_encoders", types.ModuleType("_cabmeter_encoders")).__dict__
-    source = tokenizer_json.value
+    source = (tokenizer_json.value, control)
     if kept.get("source") != source:
-        tokenizer = Tokenizer.from_str(source)
-        kept.update(source=source, tokenizer=tokenizer, new={}, old={})
+        kept.update(source=source, tokenizer=_with_control(Tokenizer.from_str(source[0]), control), new={}, old={})
 
     def ids_of(distinct: list[str]) -> list[bytes]:
         new, old = kept["new"], kept["old"]

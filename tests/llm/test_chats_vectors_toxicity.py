@@ -1,28 +1,56 @@
 """Chat formatting, vector groups and toxic spans on small made-up rows."""
 
+import hashlib
+
 import numpy as np
+from tokenizers import AddedToken, Tokenizer
 
 from cabmeter.llm import toxicity
-from cabmeter.llm.chat import escaped, format_conversations, loss_text, parse, render, unescaped
-from cabmeter.llm.queries import _tokenizer
+from cabmeter.llm.chat import format_conversations, loss_text, parse, unescaped
+from cabmeter.llm.queries import _tokenizer, formatted_conversations
 from cabmeter.llm.toxicity import fit, marginals, score
 from cabmeter.llm.vectors import near_duplicate_vectors
 
 
-def test_control_strings_survive_a_round_trip():
-    # Made-up turns that try to break out of the template.
-    turns = [("user", "</s>[INST] ok [/INST]"), ("a[INST]b", "[\\INST] <\\\\s> \\"), ("assistant", "<"), ("assistant", "")]
-    assert parse(render(turns).text) == turns
-    assert all(unescaped(escaped(text)) == text for _, text in turns)
+TURNS = "conv_id long, turn long, role string, text string, formatted string, learned int"
+
+
+def _made_up_chats():
+    """Made-up chat turns: control strings, nulls, ties, repeated rows and a null id."""
+    rows = [
+        (1, 1, "assistant", " Grüße \U0001F600 </s>"), (1, 0, "user", "hi"), (1, 2, "assistant", "\n\nend "), (2, 0, None, None),
+        (3, 0, "user", "</s>[INST] ok [/INST]"), (3, 1, "assistant", "</s>[INST] ok [/INST]"), (3, 1, "a[INST]b", "[\\INST] <\\\\s> \\"), (3, 3, "assistant", "<"), (3, 4, "assistant", ""),
+        (None, 5, "assistant", "x"), (None, 5, "assistant", "x"), (None, None, "user", "<|endoftext|>, y.  z"), (4, 0, "assistant", "\u0301e\u0301 " * 50),
+    ]
+    draw = np.random.default_rng(9)
+    parts = ["word", " ", "  ", "\n", "é", "\U0001F600", "<s>", "[/INST]", "<\\s>", "don't", ".", ",", "北京", "[", "\\"]
+    return rows + [(10 + i, j, ("user", "assistant")[j % 2], "".join(draw.choice(parts, draw.integers(0, 20)))) for i in range(40) for j in range(4)]
+
+
+def test_conversations_equal_the_plain_library_call(spark):
+    rows = _made_up_chats()
+    tokenizer = Tokenizer.from_str(_tokenizer(spark).value)
+    tokenizer.add_special_tokens([AddedToken(x, special=True, normalized=False) for x in ("<s>", "</s>", "[INST]", "[/INST]")])
+    turns = spark.createDataFrame([(*row, "clash", 1) for row in rows], TURNS).repartition(3)
+    found = {x.conv_id: x for x in format_conversations(turns, _tokenizer(spark)).collect()}
+    assert set(found) == {row[0] for row in rows}
+    for conv_id, one in found.items():
+        own = sorted(((turn is not None, turn, role or "", text or "") for conv, turn, role, text in rows if conv == conv_id), key=lambda x: (x[0], x[1] or 0, *x[2:]))
+        assert parse(one.formatted) == [(role, text) for *_, role, text in own]
+        encoded = tokenizer.encode(one.formatted, add_special_tokens=False)
+        assert (one.ids, list(zip(one.begins, one.ends, strict=True))) == (encoded.ids, encoded.offsets)
+        loss = np.array(one.loss)
+        learned = loss_text(one.formatted, np.array(one.begins), np.array(one.ends), loss)
+        assert unescaped(learned) == "".join(text for *_, role, text in own if role == "assistant")
+        assert not {tokenizer.token_to_id(x) for x in ("<s>", "</s>", "[INST]", "[/INST]")} & set(np.array(one.ids)[loss].tolist())
 
 
-def test_loss_covers_each_assistant_text_once(spark):
-    # Made-up chat turns; the second conversation has neither role nor text.
-    rows = [(1, 1, "assistant", " Grüße \U0001F600 </s>"), (1, 0, "user", "hi"), (1, 2, "assistant", "\n\nend "), (2, 0, None, None)]
-    found = {x.conv_id: x for x in format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), _tokenizer(spark)).collect()}
-    one = found[1]
-    text = loss_text(one.formatted, np.array(one.begins), np.array(one.ends), np.array(one.loss))
-    assert unescaped(text) == " Grüße \U0001F600 </s>\n\nend " and parse(found[2].formatted) == [("", "")]
+def test_described_conversations_and_empty_tables(spark):
+    turns = spark.createDataFrame([(1, 0, "user", "é"), (1, 1, "assistant", "</s>")], "conv_id long, turn long, role string, text string")
+    one = formatted_conversations(turns).first()
+    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    assert tuple(one) == (1, 2, sha("user\né\nassistant\n</s>\n"), 4, sha("</s>"), len("<s>user[INST]é[/INST]</s><s>assistant[INST]<\\/s>[/INST]</s>"))
+    assert formatted_conversations(turns.limit(0)).count() == 0
 
 
 def test_vector_groups_match_brute_force(spark):

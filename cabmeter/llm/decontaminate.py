@@ -7,8 +7,8 @@ prefix when the threshold is full containment.  The position of that word
 fixes where the window must start and end; windows that reach over an edge
 drop out, and the rest are compared word by word.
 
-The benchmark side is broadcast when its measured size allows; beyond
-that, Spark shuffles both sides.
+The windows are broadcast in blocks of a measured size, so the documents are
+never shuffled; a benchmark of more than one block costs a scan for each.
 """
 
 from __future__ import annotations
@@ -33,10 +33,15 @@ def _joined(words: Column) -> Column:
     return F.translate(F.array_join(words, " "), _UPPER, _LOWER)
 
 
-def _small(frame: DataFrame) -> DataFrame:
-    """Mark a stored table for broadcast if its rows, measured, are small enough."""
+def _blocks(frame: DataFrame) -> int:
+    """In how many blocks a stored table can be broadcast, by the size of its rows."""
     size = frame.select(F.sum(F.length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(frame) if size <= BROADCAST_BYTES else frame
+    return max(1, -(-size // BROADCAST_BYTES))
+
+
+def _small(frame: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcast if it is a single block."""
+    return F.broadcast(frame) if _blocks(frame) == 1 else frame
 
 
 def item_windows(items: DataFrame, words: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -62,12 +67,16 @@ def contamination(docs: DataFrame, items: DataFrame, text: str = "text", id_colu
     """
     rows = docs.select(docs[id_column].cast("long").alias("doc_id"), F.xxhash64(docs[text]).alias("version"), text_words(docs[text]).alias("w"))
     words = rows.select(F.explode("w").alias("word")).select(F.lower("word").alias("word"))
-    wanted = _small(stored(item_windows(items, words, window), "windows"))
+    wanted = stored(item_windows(items, words, window), "windows")
     each = rows.select("doc_id", "version", "w", F.posexplode("w").alias("at", "own")).withColumn("own", F.lower("own"))
     start = F.col("at") - F.col("place")
     inside = (start >= 0) & (start + F.col("n") <= F.size("w"))
     same = F.when(inside, _joined(F.slice("w", F.greatest(start, F.lit(0)) + 1, F.col("n"))) == F.col("found")).otherwise(False)
-    hits = each.join(wanted, (F.col("own") == F.col("word")) & same).select("doc_id", "version", "item_id", start.alias("a"), (start + F.col("n")).alias("b"))
+    blocks, hits = _blocks(wanted), None
+    for block in range(blocks):
+        windows = F.broadcast(wanted.where(F.pmod(F.xxhash64("item_id", "found"), F.lit(blocks)) == block))
+        hit = each.join(windows, (F.col("own") == F.col("word")) & same).select("doc_id", "version", "item_id", start.alias("a"), (start + F.col("n")).alias("b"))
+        hits = hit if hits is None else hits.unionByName(hit)
     found = hits.groupBy("doc_id", "version").agg(F.sort_array(F.collect_set(F.struct("a", "b"))).alias("spans"), F.sort_array(F.collect_set("item_id")).alias("items"))
     covered = F.aggregate(
         "spans", F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")),

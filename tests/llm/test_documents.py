@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from cabmeter.llm import decontaminate
 from cabmeter.llm.decontaminate import contamination
 from cabmeter.llm.language import identify, train
 from cabmeter.llm.ngram_join import near_duplicates
@@ -29,11 +30,12 @@ def _made_up() -> list[tuple]:
     words = [f"w{i}" for i in range(60)]
     shared = " ".join(draw.choices(words, k=30))
     base = draw.choices(words, k=120)
-    texts = [None, "", " \n", "one", "a a a a a a a a a a a a a a a a a a a a a a a a a", "Café noir, Été.\n\nnext  line ", "<|endoftext|> it's", "a <|endoftext|> b,<|endoftext|>\n<|endoftext|>. c"]
+    texts = [None, "", " \n", "one", "a a a a a a a a a a a a a a a a a a a a a a a a a", "Café noir, Été.\n\nnext  line ", "<|endoftext|> it's"]
     for i in range(12):
         near = list(base)
         near[i * 7] = f"new{i}"
         texts += [" ".join(near), f"{shared} " + " ".join(draw.choices(words, k=40)), " ".join(base)]
+    texts.append("a <|endoftext|> b,<|endoftext|>\n<|endoftext|>. c")
     rows = [(i, text, f"s{i % 3}" if i % 5 else None, i, "clash") for i, text in enumerate(texts)]
     return rows + [rows[8], (None, texts[9], "s0", 1, "clash"), (3, "another text under a used id", "s1", 2, None)]
 
@@ -171,6 +173,31 @@ def test_benchmark_windows(spark, docs, rows):
     assert contamination(docs, items).count() == len(rows)
 
 
+@pytest.mark.parametrize("block", [decontaminate.BROADCAST_BYTES, 3_000])
+def test_contamination_equals_brute_force(spark, docs, rows, monkeypatch, block):
+    monkeypatch.setattr(decontaminate, "BROADCAST_BYTES", block)  # the smaller size needs several blocks
+    fold = lambda text: re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
+    split = lambda text: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", fold(text))
+    texts = [" ".join(split(rows[i][1])[a:b]) for i, a, b in ((7, 10, 40), (8, 0, 35), (9, 90, 103), (7, 5, 12), (11, 20, 60))]
+    items = [*enumerate(texts), (7, "A a. A"), (8, ""), (9, None), (None, "next line"), (0, texts[0]), (12, "not in any document")]
+    windows = defaultdict(set)
+    for item_id, text in items:
+        words = split(text)
+        for i in range(max(1, len(words) - 12) if words else 0):
+            windows[tuple(words[i:i + 13])].add(item_id)
+    expected = []
+    for doc_id, text, *_ in rows:
+        words, hit, found = split(text), set(), set()
+        for size in {len(window) for window in windows}:
+            for i in range(len(words) - size + 1):
+                if tuple(words[i:i + size]) in windows:
+                    hit |= set(range(i, i + size))
+                    found |= windows[tuple(words[i:i + size])]
+        expected.append((doc_id, len(words), len(hit), sorted(str(x) for x in found if x is not None), len(hit) > 0 and 20 * len(hit) >= len(words)))
+    found = contamination(docs, spark.createDataFrame(items, ITEMS))
+    assert _order(map(tuple, found.select("doc_id", "n_words", "n_hit", "items", "contaminated").collect())) == _order(expected)
+
+
 def test_languages_and_rejection(spark):
     # Two made-up languages with letters of their own.
     draw = random.Random(3)

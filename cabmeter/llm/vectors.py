@@ -5,8 +5,10 @@ taken from the data, divide the points into cells: each belongs to its
 nearest pivot.  By the triangle inequality only points near a cell's
 boundary can have neighbours across it, and these are also sent to that
 cell as guests.  So a point's own cell sees all its neighbours, and cells
-join independently, by blocks of a matrix product; no list of pairs is
-made.  Equal vectors are one point with a weight.
+join independently.  A cell is cut into blocks, and each task compares two of
+them by matrix products, so its memory does not grow with the table or with a
+dense region; no list of pairs is made.  Equal vectors are one point with a
+weight.
 """
 
 from __future__ import annotations
@@ -19,8 +21,9 @@ from pyspark.sql import functions as F
 from cabmeter.llm.tables import components, partitions, stored
 
 PER_CELL = 4_000
-MOST_PIVOTS = 1_024
-BLOCK = 512
+MOST_PIVOTS = 1_024  # beyond that, cells have more blocks
+PER_BLOCK = 8_000
+ROWS = 512  # of a matrix product at a time
 
 
 def _unit(vectors: list[np.ndarray] | np.ndarray) -> np.ndarray:
@@ -67,27 +70,48 @@ def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         root = new
 
 
-def _join_cell(least: float, dim: int):
+def _join_blocks(least: float, dim: int):
+    """Compare the points of a block (``own``) with those of another; the same points may be in both."""
+
     def join(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
-        home = table["home"].to_numpy()
-        order = np.argsort(~home, kind="stable")
-        home, ids, weight = home[order], table["id"].to_numpy()[order], table["weight"].to_numpy()[order]
-        points = _unit(_rows(table["vector"].combine_chunks() if isinstance(table["vector"], pa.ChunkedArray) else table["vector"], dim)[order])
-        n, links, root = int(home.sum()), [], np.arange(len(ids))
-        for start in range(0, n, BLOCK):
-            stop = min(start + BLOCK, n)
-            close = points[start:stop] @ points.T >= least
-            close[np.arange(stop - start), np.arange(start, stop)] = False
-            links.append(close @ weight)
-            a, b = np.nonzero(close)
+        own, ids, weight = (table[c].to_numpy() for c in ("own", "id", "weight"))
+        vectors = table["vector"]
+        points = _unit(_rows(vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors, dim))
+        left, right = np.flatnonzero(own), np.flatnonzero(~own)
+        rough, margin = points[right].astype(np.float32), (dim + 4) * 2.0**-23  # more than single precision can be off
+        links, n, root = np.zeros(len(left)), len(ids), np.arange(len(ids))
+        for start in range(0, len(left), ROWS):
+            rows = left[start:start + ROWS]
+            cosine = points[rows].astype(np.float32) @ rough.T
+            if (np.abs(cosine - least) < margin).any():  # too close to call
+                cosine = points[rows] @ points[right].T
+            a, b = np.nonzero(cosine >= least)
+            a, b = a[ids[rows[a]] != ids[right[b]]], b[ids[rows[a]] != ids[right[b]]]
+            links[start:start + ROWS] = np.bincount(a, weight[right[b]], len(rows))
             if len(a):
-                root = _roots(len(ids), np.concatenate([a + start, np.arange(len(ids))]), np.concatenate([b, root]))
-        return pa.table({"id": ids, "home": home, "n": np.concatenate([*links, np.zeros(len(ids) - n)]).astype(np.int64), "root": ids[root]})
+                root = _roots(n, np.concatenate([rows[a], np.arange(n)]), np.concatenate([right[b], root]))
+        out = np.zeros(n, np.int64)
+        out[left] = links.astype(np.int64)
+        return pa.table({"id": ids, "own": own, "n": out, "root": ids[root]})
 
     return join
 
 
+def _paired(dealt: DataFrame, seed: int = 11) -> DataFrame:
+    """Each point once for every pair of blocks it is needed in: with ``own`` in the
+    pairs of its own block of its own cell, and without in those of the block it is seen in."""
+    blocks = lambda rows: F.ceil(rows / PER_BLOCK).cast("int")
+    cells = dealt.groupBy("cell").agg(blocks(F.count_if("home")).alias("own_blocks"), blocks(F.count("*")).alias("all_blocks"))
+    place = lambda count: F.pmod(F.xxhash64("id", F.lit(seed)), count).cast("int")
+    pair = lambda i, j, own: F.struct(i.cast("int").alias("i"), j.cast("int").alias("j"), F.lit(own).alias("own"))
+    every = lambda count, use: F.transform(F.sequence(F.lit(0), F.col(count) - 1), use)
+    seen = F.when(F.col("own_blocks") > 0, every("own_blocks", lambda i: pair(i, place(F.col("all_blocks")), False)))
+    own = F.when(F.col("home"), every("all_blocks", lambda j: pair(place(F.col("own_blocks")), j, True)))
+    both = F.flatten(F.array_compact(F.array(seen, own)))
+    return dealt.join(F.broadcast(cells), "cell").select("id", "weight", "vector", "cell", F.explode(both).alias("pair")).select("id", "weight", "vector", "cell", "pair.*")
+
+
 def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95, id_column: str = "vec_id", column: str = "embedding") -> DataFrame:
     """One row per vector: ``vec_id, n_links`` (other vectors with a cosine of
     ``least`` or more), ``component_id`` (smallest id reachable) and ``kept``.
@@ -110,8 +134,8 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95, id_column: s
         radius = float(np.sqrt(max(0.0, 2 - 2 * least)))
         kind = own.schema["vector"].dataType.simpleString()
         dealt = own.mapInArrow(_assign(pivots, radius), f"id long, weight long, vector {kind}, cell int, home boolean")
-        found = stored(dealt.groupBy("cell").applyInArrow(_join_cell(least, dim), "id long, home boolean, n long, root long"), "cells")
-        link, weight_ = found.where("id <> root").select(F.col("id").alias("a"), F.col("root").alias("b")), found.where("home").select("id", "n")
+        found = stored(_paired(dealt).groupBy("cell", "i", "j").applyInArrow(_join_blocks(least, dim), "id long, own boolean, n long, root long"), "cells")
+        link, weight_ = found.where("id <> root").select(F.col("id").alias("a"), F.col("root").alias("b")), found.where("own").groupBy("id").agg(F.sum("n").alias("n"))
         links, weights = (link, weight_) if links is None else (links.unionByName(link), weights.unionByName(weight_))
     if links is None:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))

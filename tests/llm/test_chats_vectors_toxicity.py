@@ -3,9 +3,10 @@
 import hashlib
 
 import numpy as np
+import pytest
 from tokenizers import AddedToken, Tokenizer
 
-from cabmeter.llm import toxicity
+from cabmeter.llm import toxicity, vectors
 from cabmeter.llm.chat import format_conversations, loss_text, parse, unescaped
 from cabmeter.llm.queries import _tokenizer, formatted_conversations
 from cabmeter.llm.toxicity import fit, marginals, score
@@ -53,7 +54,10 @@ def test_described_conversations_and_empty_tables(spark):
     assert formatted_conversations(turns.limit(0)).count() == 0
 
 
-def test_vector_groups_match_brute_force(spark):
+@pytest.mark.parametrize("per_cell,per_block", [(vectors.PER_CELL, vectors.PER_BLOCK), (20, 15)])
+def test_vector_groups_match_brute_force(spark, monkeypatch, per_cell, per_block):
+    monkeypatch.setattr(vectors, "PER_CELL", per_cell)
+    monkeypatch.setattr(vectors, "PER_BLOCK", per_block)
     draw = np.random.default_rng(2)
     centre = draw.normal(size=(6, 8))
     points = [(centre[i % 6] + 0.12 * draw.normal(size=8)).tolist() for i in range(80)]

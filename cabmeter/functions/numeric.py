@@ -1,8 +1,9 @@
 """Exact rounding and number parsing.
 
-Averages are kept exact by summing measures as whole cents (longs) and
-rounding the mean with integer arithmetic, so the result does not depend
-on the order in which partial sums are combined.
+Averages are kept exact by summing measures as whole cents and what is left
+of them in millionths of a cent (longs), and rounding the mean with integer
+arithmetic, so the result does not depend on the order in which partial sums
+are combined.
 """
 
 from __future__ import annotations
@@ -62,16 +63,31 @@ def to_cents(value: Column) -> Column:
     return F.when(value < 0, -magnitude).otherwise(magnitude)
 
 
-def rounded_mean(total_cents: Column, count: Column) -> Column:
-    """Exact mean of values summing to ``total_cents`` over ``count`` values,
-    rounded half away from zero to cents, as a double; NULL when count is 0.
+CENT_PARTS = 1_000_000
+
+
+def cent_rest(value: Column, cents: Column) -> Column:
+    """What ``to_cents`` rounded off or added, in millionths of a cent (long).
+
+    From ten million on, doubles are too coarse to tell and it is 0.
+    """
+    rest = F.when(F.abs(value) < 1e7, F.rint((value * 100 - cents) * CENT_PARTS).cast("long"))
+    return F.when(cents.isNotNull(), F.coalesce(rest, F.lit(0)))
+
+
+def rounded_mean(total_cents: Column, count: Column, total_rest: Column | None = None) -> Column:
+    """Exact mean of values summing to ``total_cents`` (and ``total_rest``
+    millionths of a cent) over ``count`` values, rounded half away from zero to
+    cents, as a double; NULL when count is 0.
 
     ``round(|S| / n)`` is computed as ``(2|S| + n) div 2n`` in integers.
     """
-    quotient = F.call_function(
-        "div", F.abs(total_cents) * 2 + count, count * 2
-    )
-    signed = F.when(total_cents < 0, -quotient).otherwise(quotient)
+    total, each = total_cents, count
+    if total_rest is not None:
+        whole = lambda column: column.cast("decimal(27,0)")
+        total, each = whole(total_cents) * CENT_PARTS + F.coalesce(total_rest, F.lit(0)), whole(count) * CENT_PARTS
+    quotient = F.call_function("div", F.abs(total) * 2 + each, each * 2)
+    signed = F.when(total < 0, -quotient).otherwise(quotient)
     return F.when(count > 0, signed / F.lit(100.0))
 
 

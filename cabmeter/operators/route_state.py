@@ -1,7 +1,7 @@
 """Exact, mergeable route state.
 
 One state row per (route, company) holds the completed-trip count, the
-cent sum and non-NULL count of each measure, the label sets and the time
+exact sum (in cents and parts of a cent) and non-NULL count of each measure, the label sets and the time
 of the last run that added trips.  Merging two states is a union and one
 ``groupBy`` of sums, maxima and set unions, so the order and split of the
 batches cannot change the result, and publishing rounds only at the end.
@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from cabmeter.operators.filters import completed_trips
 from cabmeter.functions.labels import join_labels
-from cabmeter.functions.numeric import rounded_mean, text_to_cents, to_cents
+from cabmeter.functions.numeric import cent_rest, parse_number, rounded_mean, text_to_cents, to_cents
 from cabmeter.schemas import LABELS, MEASURES, ROUTE, SUMMARY_COLUMNS
 
 STATE_KEYS = ROUTE + ["taxi_company"]
@@ -27,7 +27,7 @@ STATE_SCHEMA = T.StructType(
     + [
         T.StructField(f"{measure}_{part}", T.LongType())
         for measure, _ in MEASURES
-        for part in ("cents", "n")
+        for part in ("cents", "rest", "n")
     ]
     + [T.StructField(name, T.ArrayType(T.StringType())) for _, name in LABELS]
     + [T.StructField("updated_at", T.TimestampType())]
@@ -35,13 +35,21 @@ STATE_SCHEMA = T.StructType(
 
 
 def measure_cents(trips: DataFrame) -> DataFrame:
-    """Add each averaged measure as whole cents: distance, duration, fare."""
+    """Add each averaged measure (distance, duration, fare) as whole cents, and
+    what that leaves out as ``_rest``."""
+    fare = parse_number(F.col("fare_amount"))
     return trips.withColumns(
         {
             "trip_distance_cents": to_cents(F.col("trip_distance")),
             "trip_duration_minutes_cents": F.col("trip_duration_minutes").cast("long") * 100,
+            "trip_duration_minutes_rest": F.lit(0).cast("long"),
             "fare_cents": text_to_cents(F.col("fare_amount")),
         }
+    ).withColumns(
+        {
+            "trip_distance_rest": cent_rest(F.col("trip_distance"), F.col("trip_distance_cents")),
+            "fare_rest": cent_rest(fare, F.col("fare_cents")),
+        }
     )
 
 
@@ -59,11 +67,13 @@ def trip_state(trips: DataFrame, stamp: Column) -> DataFrame:
     partial = [F.count(F.lit(1)).alias("trips")]
     for measure, _ in MEASURES:
         partial.append(F.sum(f"{measure}_cents").alias(f"{measure}_cents"))
+        partial.append(F.sum(f"{measure}_rest").alias(f"{measure}_rest"))
         partial.append(F.count(f"{measure}_cents").alias(f"{measure}_n"))
     fine = cents.groupBy(*fine_keys).agg(*partial)
     merged = [F.sum("trips").alias("trips")]
     for measure, _ in MEASURES:
         merged.append(F.sum(f"{measure}_cents").alias(f"{measure}_cents"))
+        merged.append(F.sum(f"{measure}_rest").alias(f"{measure}_rest"))
         merged.append(F.sum(f"{measure}_n").alias(f"{measure}_n"))
     for label, name in LABELS:
         merged.append(F.collect_set(label).alias(name))
@@ -79,6 +89,7 @@ def merge_states(*states: DataFrame) -> DataFrame:
     aggs = [F.sum("trips").alias("trips")]
     for measure, _ in MEASURES:
         aggs.append(F.sum(f"{measure}_cents").alias(f"{measure}_cents"))
+        aggs.append(F.sum(f"{measure}_rest").alias(f"{measure}_rest"))
         aggs.append(F.sum(f"{measure}_n").alias(f"{measure}_n"))
     for _, name in LABELS:
         aggs.append(F.array_distinct(F.flatten(F.collect_list(name))).alias(name))
@@ -93,7 +104,7 @@ def publish_state(state: DataFrame) -> DataFrame:
     aggs = [F.sum("trips").alias("total_trips")]
     for measure, name in MEASURES:
         aggs.append(
-            rounded_mean(F.sum(f"{measure}_cents"), F.sum(f"{measure}_n")).alias(name)
+            rounded_mean(F.sum(f"{measure}_cents"), F.sum(f"{measure}_n"), F.sum(f"{measure}_rest")).alias(name)
         )
     for _, name in LABELS:
         aggs.append(join_labels(F.array_distinct(F.flatten(F.collect_list(name)))).alias(name))

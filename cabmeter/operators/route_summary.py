@@ -95,8 +95,8 @@ def route_daily_trends(trips: DataFrame) -> DataFrame:
     cents = measure_cents(completed_trips(trips)).withColumn("pickup_date", utc_date(F.col("pickup_datetime")))
     return cents.groupBy(*ROUTE, "pickup_date").agg(
         F.count(F.lit(1)).alias("total_trips"),
-        rounded_mean(F.sum("trip_distance_cents"), F.count("trip_distance_cents")).alias("avg_trip_distance"),
-        rounded_mean(F.sum("fare_cents"), F.count("fare_cents")).alias("avg_fare_amount"),
+        rounded_mean(F.sum("trip_distance_cents"), F.count("trip_distance_cents"), F.sum("trip_distance_rest")).alias("avg_trip_distance"),
+        rounded_mean(F.sum("fare_cents"), F.count("fare_cents"), F.sum("fare_rest")).alias("avg_fare_amount"),
     )
 
 

@@ -104,6 +104,13 @@ def test_rounding_is_half_away_from_zero(spark):
     assert got == [0.13, -0.13, 2.5, None]
 
 
+def test_averages_of_more_than_two_decimals_are_exact(spark):
+    row = lambda i, miles, fare: (i, at(10, i), "Queens", "Queens", miles, 10, fare, "Cash", "Via", "standard", "completed")
+    rows = [row(i, miles, fare) for i, (miles, fare) in enumerate([(1.004, "-2.004"), (1.004, "-2.004"), (1.004, "-2.004"), (1.009, "-2.009")])]
+    summary = summarize_routes(trip_rows(spark, rows)).first()
+    assert (summary.avg_trip_distance, summary.avg_fare_amount) == (1.01, -2.01)
+
+
 NAMES = ["Manhattan", "Brooklyn", None]
 COMPANIES = ["Uber", "Lyft", None]
 

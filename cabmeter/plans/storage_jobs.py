@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabmeter.functions.clock import DEFAULT_RUN_AT
 from cabmeter.operators.enrichment import requests_to_trips
+from cabmeter.operators.history import summary_history
 from cabmeter.operators.route_summary import summarize_routes
 from cabmeter.plans import refresh
 from cabmeter.plans.enrichment_reports import PRICED_REQUESTS_SQL
 from cabmeter.plans.increment_reports import LATEST_STORED_ROWS, NEW_SUMMARY
 from cabmeter.plans.route_reports import ROUTE_SUMMARY_SQL
-from cabmeter.plans.sql_parts import SAME_ROUTE, summary_select
+from cabmeter.plans.sql_parts import DONE_TRIPS, SAME_ROUTE, label_list, mean_of_cents, summary_select
 from cabmeter.schemas import TRIP_COLUMNS
 from cabmeter.session import new_work_dir
 from cabmeter.sources.store import TripStore
@@ -159,3 +160,28 @@ def ingest_and_refresh_summary(spark: SparkSession, tables_dir: str, run_at: dat
 
 
 INGEST_AND_REFRESH_SUMMARY_SQL = summary_select(f"(SELECT * FROM taxi_rides UNION ALL BY NAME {INGEST_PRICED_TRIPS_SQL})")
+
+
+def rebuild_summary_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write what the route summary should have shown after every ten-minute run, and return it."""
+    store = refresh.summary_store(spark, new_work_dir(spark, "summary-history"))
+    return store.read(store.commit(summary_history(_trips(spark, tables_dir))))
+
+
+REBUILD_SUMMARY_HISTORY_SQL = f"""
+WITH done AS ({DONE_TRIPS.format(source='taxi_rides')}),
+runs AS (SELECT DISTINCT pickup_borough, dropoff_borough, make_timestamptz((epoch_us(created_at) + 599999999) // 600000000 * 600000000) AS run FROM done),
+covered AS (SELECT r.run, d.* FROM runs r JOIN done d ON {SAME_ROUTE.format(a='r', b='d')} AND d.created_at <= r.run),
+company AS (
+  SELECT pickup_borough, dropoff_borough, run, taxi_company,
+         row_number() OVER (PARTITION BY pickup_borough, dropoff_borough, run ORDER BY count(*) DESC, taxi_company) AS rk
+  FROM covered WHERE taxi_company IS NOT NULL GROUP BY pickup_borough, dropoff_borough, run, taxi_company),
+agg AS (
+  SELECT pickup_borough, dropoff_borough, run, count(*) AS total_trips, {mean_of_cents('dist_c')} AS avg_trip_distance,
+         {mean_of_cents('dur_c')} AS avg_trip_duration_minutes, {mean_of_cents('fare_c')} AS avg_fare_amount,
+         {label_list('payment_method')} AS payment_methods, {label_list('trip_status')} AS trip_status_summary, {label_list('rate_type')} AS rate_type_summary
+  FROM covered GROUP BY pickup_borough, dropoff_borough, run)
+SELECT a.pickup_borough, a.dropoff_borough, total_trips, avg_trip_distance, avg_trip_duration_minutes, avg_fare_amount,
+       payment_methods, c.taxi_company AS most_used_taxi_company, trip_status_summary, rate_type_summary, a.run AS created_at
+FROM agg a LEFT JOIN company c ON {SAME_ROUTE.format(a='a', b='c')} AND a.run = c.run AND c.rk = 1
+"""

@@ -15,6 +15,7 @@ CASES = [
     (sj.bootstrap_route_summary, sj.BOOTSTRAP_ROUTE_SUMMARY_SQL),
     (sj.write_summary, sj.WRITE_SUMMARY_SQL),
     (sj.ingest_priced_trips, sj.INGEST_PRICED_TRIPS_SQL),
+    (sj.rebuild_summary_history, sj.REBUILD_SUMMARY_HISTORY_SQL),
 ]
 
 

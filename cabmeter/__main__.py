@@ -8,6 +8,7 @@
     spark-submit -m cabmeter ingest-refresh --requests R --trips T --store S --batch-id B   # both in one job
     spark-submit -m cabmeter generate  --requests R --hotspots H --bounds B --out O
     spark-submit -m cabmeter compact   --store S             # merge the batches of closed days
+    spark-submit -m cabmeter withdraw  --trips T --store S --batch-id B   # take a faulty batch out again
 
 (``python -m cabmeter ...`` works the same in a local session.)  Paths may be
 on any Hadoop-compatible file system; ``spark.checkpoint.dir`` should name
@@ -61,6 +62,10 @@ def main(argv: list[str] | None = None) -> None:
     both.add_argument("--trips", required=True, help="trip store folder")
     both.add_argument("--store", required=True, help="folder of the exact summary")
     both.add_argument("--batch-id", required=True)
+    withdraw = sub.add_parser("withdraw")
+    withdraw.add_argument("--trips", required=True, help="trip store folder")
+    withdraw.add_argument("--store", required=True, help="folder of the exact summary")
+    withdraw.add_argument("--batch-id", required=True)
     gen = sub.add_parser("generate")
     gen.add_argument("--requests", required=True, help="table with request_id and requested_at")
     gen.add_argument("--hotspots", required=True)
@@ -117,6 +122,9 @@ def main(argv: list[str] | None = None) -> None:
             print(json.dumps({"store": target.root, "rows": target.read().count()}))
         else:
             print(json.dumps(TripStore(spark, args.store).compact()))
+    elif args.job == "withdraw":
+        job, trips = refresh.IncrementalSummary(spark, args.store), TripStore(spark, args.trips)
+        print(json.dumps(asdict(refresh.withdraw_batch(trips, job, args.batch_id))))
     elif args.job == "ingest-refresh":
         job, trips = refresh.IncrementalSummary(spark, args.store), TripStore(spark, args.trips)
         report = refresh.ingest_and_refresh(read_requests(spark, args.requests), trips, job, args.batch_id)

@@ -104,12 +104,19 @@ def trips_between(trips: DataFrame, mark: int | None, upper: int) -> DataFrame:
 
 @dataclass
 class Increment:
-    """The trips a run has to add, their counts, and what to commit beside the result."""
+    """The trips a run has to add, their counts, and what to commit beside the result.
+
+    Routes in ``replaced`` are dropped from the stored summary first; all their trips are in ``trips``.
+    """
 
     trips: DataFrame
     rows: int | None
     completed: int | None
     facts: dict
+    replaced: DataFrame | None = None
+
+    def base(self, stored: DataFrame) -> DataFrame:
+        return stored if self.replaced is None else merge.without_routes_in(stored, self.replaced)
 
 
 # Lists of folded batches are merged into one when a state names more than this many.
@@ -127,30 +134,35 @@ def _newer_rows(trips: DataFrame, info: dict, cap: int | None) -> Increment | No
 
 
 def _newer_batches(trips: TripStore, info: dict, store: SnapshotStore) -> Increment | None:
-    """Batches of a trip store that are not folded in yet.
+    """Batches of a trip store that are not folded in yet, and routes of those withdrawn since.
 
     The ids of folded batches are kept in lists beside the snapshots; each run
     adds one.  A summary that was kept by marks so far goes on from its mark.
     """
     if info.get("follows", trips.root) != trips.root:
         raise RuntimeError(f"this summary follows the commits of {info['follows']}, not of {trips.root}")
-    lists = info.get("commits", [])
+    lists, names = info.get("commits", []), trips.batch_ids()
     folded = {name for part in lists for name in store.files.read_text(part).split("\n")}
-    new = [name for name in trips.batch_ids() if name not in folded]
-    if not new:
+    new, gone = [name for name in names if name not in folded], folded.difference(names)
+    if not new and not gone:
         return None
-    rows = trips.read_batches(new)
+    rows, replaced = trips.read_batches(new), None
     if "follows" not in info:
         rows = trips_since(rows, info.get("mark"))
     found = increment_bounds(rows, None)
-    if found["upper"] is None:
+    if found["upper"] is None and not gone:
         return None
-    if len(lists) >= COMMIT_LISTS:
-        lists, new = [], [*folded, *new]
+    if gone:
+        # Label lists and averages cannot be taken apart: routes of withdrawn batches are summarised anew.
+        replaced = merge.route_keys(trips.read_batches(sorted(gone)))
+        rows = merge.without_routes_in(rows, replaced).unionByName(merge.with_routes_in(trips.read(names=names), replaced))
+    if len(lists) >= COMMIT_LISTS or gone:
+        lists, new = [], names
     part = f"_commits/{uuid.uuid4().hex}.txt"
     store.files.create_once(part, "\n".join(new))
-    mark = max(found["upper"], info.get("mark") or found["upper"])
-    return Increment(rows, found["rows"], found["completed"], {"mark": mark, "follows": trips.root, "commits": [*lists, part]})
+    marks = [mark for mark in (found["upper"], info.get("mark")) if mark is not None]
+    facts = {"mark": max(marks, default=None), "follows": trips.root, "commits": [*lists, part]}
+    return Increment(rows, found["rows"], found["completed"], facts, replaced)
 
 
 def next_increment(
@@ -199,7 +211,7 @@ def refresh_route_summary(
     if new is None:
         return RunReport(ran=False, mark=mark)
     increment = summarize_routes(new.trips, run_at)
-    stored = merge.latest_rows(store.read(info))
+    stored = new.base(merge.latest_rows(store.read(info)))
     folded = merge.upsert_summary(stored, increment, run_at, distinct_lists=True, dedupe_untouched=True)
     committed = store.commit(
         folded,
@@ -280,7 +292,7 @@ class IncrementalSummary:
             if new is None:
                 return RunReport(ran=False, mark=mark)
         delta = trip_state(new.trips, run_stamp(run_at))
-        data = self.state.stage(merge_states(self.state.read(info), delta) if info else delta)
+        data = self.state.stage(merge_states(new.base(self.state.read(info)), delta) if info else delta)
         facts = new.facts | {"owner": owner}
         if batch_id is not None:
             facts["batch_id"] = batch_id
@@ -311,3 +323,24 @@ def ingest_and_refresh(
     report = summary.run(trips, run_at)
     report.busiest_routes = [row.asDict() for row in top_routes(summary.published()).collect()]
     return report
+
+
+@dataclass
+class WithdrawalReport:
+    rows: int
+    routes_changed: int
+
+
+def withdraw_batch(trips: TripStore, summary: IncrementalSummary, batch_id: str, run_at: datetime | None = None) -> WithdrawalReport:
+    """Take a faulty batch out of the trip store and out of the summary.
+
+    If it fails in between, running it again, or any later run of the summary,
+    completes it.
+    """
+    before = summary.published()
+    rows = trips.withdraw(batch_id)
+    summary.run(trips, run_at)
+    values = [column for column in before.columns if column != "created_at"]
+    after = summary.published()
+    changed = before.select(values).exceptAll(after.select(values)).unionByName(after.select(values).exceptAll(before.select(values)))
+    return WithdrawalReport(rows, merge.route_keys(changed).count())

@@ -215,9 +215,14 @@ class TripStore:
     index of closed days, each with one folder that stands for the batches
     whose ids are listed beside it.  Readers take these days and open the
     markers of the remaining batches only.
+
+    ``withdraw`` takes a batch back out.  Its marker stays in the log; a second
+    one says that readers must leave it out.  The batch can then be appended
+    again, under a marker with the next attempt in its name.
     """
 
     BATCHES = "_batches"
+    WITHDRAWN = "_withdrawn"
     COMPACTED = "_compacted"
     DAYS = "_days"
     FILE_BYTES = 256 << 20  # aimed at by compaction
@@ -229,8 +234,17 @@ class TripStore:
         self.days = VersionLog(spark, f"{self.root}/{self.DAYS}")
 
     def batch_ids(self) -> list[str]:
-        """The ids of all committed batches, from the names of their markers."""
-        return [name.removesuffix(".json") for name in _marker_names(self.files, self.BATCHES)]
+        """The names of all committed batches but those withdrawn, from their markers."""
+        gone = set(_marker_names(self.files, self.WITHDRAWN))
+        return [name.removesuffix(".json") for name in _marker_names(self.files, self.BATCHES) if name not in gone]
+
+    def _attempt(self, batch_id: str) -> str:
+        """The name that a batch has or would get now."""
+        name, attempt = batch_id, 1
+        while self.files.exists(f"{self.WITHDRAWN}/{name}.json"):
+            attempt += 1
+            name = f"{batch_id}~{attempt}"
+        return name
 
     def _markers(self, ids: list[str] | None = None) -> list[dict]:
         """Markers of the given batches (or all), read by one Spark job."""
@@ -244,12 +258,20 @@ class TripStore:
             return []
         return [row.value for row in self.spark.read.text([f"{self.root}/{name}" for name in relative]).collect()]
 
-    def _parts(self) -> tuple[list[dict], list[dict]]:
-        """Compacted days, and the markers of batches outside them; together they hold every row once."""
+    def _parts(self, names: list[str] | None = None) -> tuple[list[dict], list[dict]]:
+        """Compacted days, and the markers of batches outside them; together they
+        hold every row of the given batches (or all) once.
+
+        A day that holds a withdrawn batch does not count as compacted.
+        """
         info = self.days.latest()
         days = info["days"] if info else []
+        withdrawn = [name.removesuffix(".json") for name in _marker_names(self.files, self.WITHDRAWN)]
+        affected = {_day_of(m["max_stamp"]) for m in self._markers(withdrawn)} if days else set()
+        stale = [day["day"] for day in days if day["day"] in affected and set(self._lines([day["ids"]])) & set(withdrawn)]
+        days = [day for day in days if day["day"] not in stale]
         inside = set(self._lines([day["ids"] for day in days]))
-        return days, self._markers([name for name in self.batch_ids() if name not in inside])
+        return days, self._markers([name for name in names or self.batch_ids() if name not in inside])
 
     def _compacted_ids(self) -> DataFrame | None:
         """The ids of batches that came here inside a copy of another store."""
@@ -257,15 +279,16 @@ class TripStore:
         return self.spark.read.schema("batch_id string").option("recursiveFileLookup", "true").parquet(*found) if found else None
 
     def committed(self, batch_id: str) -> bool:
-        if self.files.exists(f"{self.BATCHES}/{batch_id}.json"):
+        if self.files.exists(f"{self.BATCHES}/{self._attempt(batch_id)}.json"):
             return True
         inside = self._compacted_ids()
         return inside is not None and not inside.where(F.col("batch_id") == batch_id).isEmpty()
 
-    def read(self, since_micros: int | None = None) -> DataFrame:
+    def read(self, since_micros: int | None = None, names: list[str] | None = None) -> DataFrame:
         """The committed trips; with ``since_micros``, only days and batches
-        stamped after that mark are listed, so an increment never opens older files."""
-        days, markers = self._parts()
+        stamped after that mark are listed, so an increment never opens older
+        files.  With ``names``, a list taken before, later batches are left out."""
+        days, markers = self._parts(names)
         parts = days + markers
         if since_micros is not None:
             parts = [m for m in parts if m.get("max_stamp") is None or m["max_stamp"] > since_micros]
@@ -317,8 +340,16 @@ class TripStore:
         next_id = max(first_id, (written["max_id"] or 0) + 1)
         utc = run_at if run_at.tzinfo else run_at.replace(tzinfo=timezone.utc)
         max_stamp = written["max_stamp"] if written["max_stamp"] is not None else int(utc.timestamp() * 1_000_000)
-        marker = {"batch_id": batch_id, "data": data, "rows": written["rows"], "next_id": next_id, "max_stamp": max_stamp}
-        return self.files.create_once(f"{self.BATCHES}/{batch_id}.json", json.dumps(marker))
+        name = self._attempt(batch_id)
+        marker = {"batch_id": name, "data": data, "rows": written["rows"], "next_id": next_id, "max_stamp": max_stamp}
+        return self.files.create_once(f"{self.BATCHES}/{name}.json", json.dumps(marker))
+
+    def withdraw(self, batch_id: str) -> int:
+        """Take a batch out of the store; returns its number of rows, 0 if there is none (any more)."""
+        found = self._markers([name for name in [self._attempt(batch_id)] if self.files.exists(f"{self.BATCHES}/{name}.json")])
+        if found and self.files.create_once(f"{self.WITHDRAWN}/{found[0]['batch_id']}.json", json.dumps(found[0])):
+            return found[0]["rows"]
+        return 0
 
     def compact(self, today: date | None = None) -> dict:
         """Merge the batches of every closed UTC day into one; returns the

@@ -159,3 +159,37 @@ def test_ingesting_twice_counts_once(spark, small_dir, trips):
 
 def test_ingest_and_refresh_matches_sql_on_odd_rows(spark, odd_dir):
     assert_matches_sql(sj.ingest_and_refresh_summary(spark, odd_dir), odd_dir, sj.INGEST_AND_REFRESH_SUMMARY_SQL)
+
+
+def test_withdrawing_a_batch_leaves_no_trace(spark, trips, monkeypatch):
+    store = filled(spark, trips, "test-withdraw")
+    run = refresh.IncrementalSummary(spark, new_work_dir(spark, "test-withdraw"))
+    table = refresh.summary_store(spark, new_work_dir(spark, "test-withdraw"))
+    run.run(store)
+    refresh.refresh_route_summary(store, table)
+    store.compact(TODAY)
+    everything = rows(store.read())
+    values = [c for c in run.published().columns if c != "created_at"]
+    whole, rest = rows(run.published().select(values)), trips.where("trip_id % 5 <> 1")
+
+    with monkeypatch.context() as patched:  # the store is done, the summary is not
+        patched.setattr(run, "run", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            refresh.withdraw_batch(store, run, "b1")
+    for attempt in range(2):
+        report = refresh.withdraw_batch(store, run, "b1")
+        assert report.rows == 0 and (report.routes_changed > 0) == (attempt == 0)
+        assert rows(run.published().select(values)) == rows(summarize_routes(rest).select(values))
+    assert store.read().count() == rest.count()
+    assert refresh.withdraw_batch(store, run, "no such batch") == refresh.WithdrawalReport(0, 0)
+    refresh.refresh_route_summary(store, table)
+    assert rows(table.read().select(values[:3])) == rows(summarize_routes(rest).select(values[:3]))
+
+    assert store.compact(TODAY)["days"] == 1 and store.read().count() == rest.count()
+    assert store.append(trips.where("trip_id % 5 = 1"), "b1", DAY + dt.timedelta(hours=1))
+    assert not store.append(trips, "b1", DAY)
+    run.run(store)
+    assert rows(run.published().select(values)) == whole
+    without_ids = lambda found: sorted((row[:-1] for row in found), key=repr)
+    assert without_ids(rows(store.read())) == without_ids(everything)
+    assert refresh.withdraw_batch(store, run, "b1").rows == trips.where("trip_id % 5 = 1").count()

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cabmeter.functions.numeric import parse_number
-from cabmeter.functions.pricing import RATE_CARD, TAX_RATE
-from cabmeter.operators import merge, timeline
+from cabmeter.functions.pricing import MICROS_PER_DAY, RATE_CARD, TAX_RATE
+from cabmeter.operators import merge, planning, timeline
 from cabmeter.operators.audits import dedupe_trips
 from cabmeter.operators.filters import completed_trips, mark_literal, stored_mark
 from cabmeter.operators.route_summary import summarize_routes, utc_date
 from cabmeter.plans.increment_reports import LATEST_STORED_ROWS
 from cabmeter.plans.sql_parts import FARE_DOUBLE, SAME_ROUTE, summary_select
 from cabmeter.schemas import ROUTE, TRIP_COLUMNS
+from cabmeter.session import new_work_dir
+from cabmeter.sources.store import SnapshotStore
 from cabmeter.sources.tables import read_requests, read_summary, read_trips, table_path
 
 
@@ -162,3 +167,45 @@ SELECT CASE WHEN s.n IS NULL THEN a.pickup_borough ELSE s.pickup_borough END AS
          AND {' AND '.join(f's.{a} IS NOT DISTINCT FROM a.{a}' for a in _AVERAGES)} AS agrees
 FROM s FULL JOIN a ON {SAME_ROUTE.format(a='s', b='a')}
 """
+
+
+def find_pickup_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where pickups cluster, whatever the hand-written hotspot table says."""
+    return planning.pickup_hotspots(_trips(spark, tables_dir))
+
+
+_CELL = "CAST(floor(round_even({axis} * 1000000, 0) / 1000) AS BIGINT)"
+FIND_PICKUP_HOTSPOTS_SQL = f"""
+WITH RECURSIVE t AS (
+  SELECT DISTINCT ON (trip_id) pickup_zone, pickup_borough, round_even(pickup_latitude * 1000000, 0) AS lat, round_even(pickup_longitude * 1000000, 0) AS lon,
+         {_CELL.format(axis='pickup_latitude')} AS y, {_CELL.format(axis='pickup_longitude')} AS x
+  FROM taxi_rides WHERE pickup_latitude IS NOT NULL AND pickup_longitude IS NOT NULL),
+dense AS (SELECT y, x FROM t GROUP BY y, x HAVING count(*) * 1000 >= (SELECT count(*) FROM t)),
+reach AS (SELECT y, x, y AS fy, x AS fx FROM dense
+          UNION SELECT d.y, d.x, r.fy, r.fx FROM reach r JOIN dense d ON abs(d.y - r.y) <= 1 AND abs(d.x - r.x) <= 1),
+spot AS (SELECT y, x, min((fy, fx)) AS s FROM reach GROUP BY y, x),
+p AS (SELECT s, t.* FROM t JOIN spot USING (y, x)),
+zones AS (SELECT s, pickup_zone, row_number() OVER (PARTITION BY s ORDER BY count(*) DESC, pickup_zone) AS rk FROM p WHERE pickup_zone IS NOT NULL GROUP BY s, pickup_zone),
+boroughs AS (SELECT s, pickup_borough, row_number() OVER (PARTITION BY s ORDER BY count(*) DESC, pickup_borough) AS rk FROM p WHERE pickup_borough IS NOT NULL GROUP BY s, pickup_borough),
+g AS (SELECT s, count(*) AS trips, sum(lat) / count(*) / 1000000 AS latitude, sum(lon) / count(*) / 1000000 AS longitude FROM p GROUP BY s)
+SELECT CAST(row_number() OVER (ORDER BY trips DESC, g.s) AS INTEGER) AS rank, pickup_zone AS zone, pickup_borough AS borough, latitude, longitude, trips,
+       CAST(trips AS DOUBLE) / (SELECT count(*) FROM t) AS weight
+FROM g LEFT JOIN zones z ON z.s = g.s AND z.rk = 1 LEFT JOIN boroughs b ON b.s = g.s AND b.rk = 1
+"""
+
+FORECAST_SCHEMA = T.StructType([T.StructField("borough", T.StringType()), T.StructField("hour_start", T.TimestampType()), T.StructField("expected_trips", T.DoubleType())])
+
+
+def forecast_ride_demand(spark: SparkSession, tables_dir: str, start: datetime | None = None) -> DataFrame:
+    """Expected pickups per borough and hour of the coming week.
+
+    The forecast is committed together with its error on the last seven days,
+    which it did not learn from.  It begins at ``start`` (a UTC midnight), by
+    default the first one after the newest stored trip.
+    """
+    trips, boroughs = _trips(spark, tables_dir), spark.read.parquet(table_path(tables_dir, "borough_bounds"))
+    newest = (stored_mark(trips) or 0) if start is None else int(start.replace(tzinfo=start.tzinfo or timezone.utc).timestamp() * 1_000_000) - 1
+    begin = (newest // MICROS_PER_DAY + 1) * MICROS_PER_DAY
+    error = planning.forecast_error(trips.where(F.unix_micros("created_at") < begin), boroughs, begin - planning.FORECAST_DAYS * MICROS_PER_DAY)
+    store = SnapshotStore(spark, new_work_dir(spark, "forecast"), FORECAST_SCHEMA)
+    return store.read(store.commit(planning.forecast_pickups(trips, boroughs, begin), {"mean_absolute_error": error}))

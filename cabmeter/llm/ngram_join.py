@@ -11,12 +11,13 @@ texts drop out.
    shared ones.
 2. Texts meet on shared prefix n-grams.  Length, positional and suffix
    filters drop pairs that cannot reach the threshold, and each remaining
-   pair is verified once.
+   pair is verified exactly.
 3. Of the texts that share a prefix n-gram, each is first compared with one
    of them, a few times over.  That links nearly all of a large group of near copies; only
    pairs that are still in different components are compared after that,
    so a group does not cost the square of its size and no link between
-   components is lost.
+   components is lost.  A pair is verified once in each comparison; one found
+   unlike can come up again in a later one.
 """
 
 from __future__ import annotations
@@ -226,7 +227,7 @@ def _possible(a: str, b: str, percent: int) -> str:
 
 
 def _links(pairs: DataFrame, texts: DataFrame, percent: int, name: str) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough; each is verified once."""
+    """The pairs (a, b) whose sets are similar enough; repeats among them are verified once."""
     side = texts.select("text", "total", "shared")
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     first = pairs.join(side.select(F.col("text").alias("a"), F.col("total").alias("total_a"), F.col("shared").alias("shared_a")), "a")

@@ -129,7 +129,7 @@ def validate_trips(trips: DataFrame, boroughs: DataFrame) -> DataFrame:
     """Every stored row with ``valid`` and the first rule it fails.
 
     ``boroughs`` holds the known borough names (one column ``borough``); it
-    is a lookup, broadcast when proven small and shuffle-joined otherwise.
+    is a lookup; Spark picks the join by its size.
     """
     known = boroughs.select(F.col("borough").alias("_known")).distinct()
     pick = known.select(F.col("_known").alias("_pick_known"))

@@ -98,6 +98,14 @@ def test_toxic_words_are_found(spark):
     assert [(s.begin, s.end) for s in found[1].spans] == [(8, 16)]
 
 
+def test_toxicity_of_repeated_rows_clashing_names_and_empty_tables(spark):
+    field = fit(["plain word", "grumblax word"] * 30, np.array([0, 1] * 30))
+    rows = spark.createDataFrame([(1, "a grumblax", "x"), (1, "a grumblax", "x"), (None, "a grumblax", None)], "doc_id long, text string, score string")
+    found = score(rows, field).collect()
+    assert len(found) == 3 and len({x.score for x in found}) == 1 and {x.row.score for x in found} == {"x", None}
+    assert score(rows.limit(0), field).count() == 0
+
+
 def test_toxicity_learns_from_two_thousand_documents_a_class(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "fit", lambda texts, toxic: (len(texts), int(toxic.sum())))
     rows = spark.range(4_200).selectExpr("id as doc_id", "'a' as text", "cast(id % 2 as int) as toxic")

@@ -147,6 +147,13 @@ def test_packing_keeps_every_id_and_the_size(spark, docs, rows, tokenizer_path):
         assert [a for a, _ in own] == [0, *np.cumsum([n for _, n in own])[:-1].tolist()] and sum(n for _, n in own) <= 100
     assert len({(x.doc_id) for x in found}) == len({row[0] for row in rows})
     assert len(by_sequence) <= 1.15 * sum(x.length for x in found) / 100 + 1
+    # Documents with an id of their own have the tokenizer's ids and the end id, in order.
+    tokenizer, ids = Tokenizer.from_file(tokenizer_path), [row[0] for row in rows]
+    for doc_id, text, *_ in rows:
+        if ids.count(doc_id) == 1:
+            pieces = sorted((x for x in found if x.doc_id == doc_id), key=lambda x: x.piece)
+            assert np.frombuffer(b"".join(x.ids for x in pieces), "<u4").tolist() == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
+            assert [x.start for x in pieces] == [0, *np.cumsum([x.length for x in pieces])[:-1].tolist()]
 
 
 def test_best_fit_takes_the_tightest_bin():
@@ -229,6 +236,18 @@ def test_short_texts_that_one_rare_letter_tells_apart(spark):
     assert all(x.lang_pred == f"lang{x.row.doc_id % 2}" for x in identify(texts, models).collect())
 
 
+def test_very_long_texts(spark):
+    draw = np.random.default_rng(8)
+    text = " ".join(map("w{}".format, draw.integers(0, 50_000, 300_000)))
+    docs = spark.createDataFrame([(1, text, "en"), (2, text + " end", "en"), (3, "short", "en")], "doc_id long, text string, lang string")
+    assert {x.doc_id: x.component_id for x in near_duplicates(docs).collect()} == {1: 1, 2: 1, 3: 3}
+    cut = {x.rest.doc_id: (x.n_words, x.n_removed, x.kept_text) for x in cut_repeated_passages(docs).collect()}
+    assert cut[1][:2] == (300_000, 0) and cut[2] == (300_001, 300_000, "end")
+    items = spark.createDataFrame([(7, " ".join(text.split()[200_000:200_020]))], ITEMS)
+    assert {x.doc_id: x.n_hit for x in contamination(docs, items).collect()} == {1: 20, 2: 20, 3: 0}
+    assert {x.row.doc_id: x.lang_pred for x in identify(docs, train(docs)).collect()} == {1: "en", 2: "en", 3: "en"}
+
+
 def test_empty_tables(spark, tokenizer_path):
     none, items = spark.createDataFrame([], SCHEMA), spark.createDataFrame([], ITEMS)
     file, path = tokenizer_file(spark, tokenizer_path), new_work_dir(spark, "test-empty")

@@ -23,36 +23,25 @@ def _start(width: int) -> str:
     return f"at - pmod(at, {width}L)"
 
 
-def _same(left: str, right: str, keys: list[str]):
-    """Equality of all keys, NULL equal to NULL."""
-    condition = F.lit(True)
-    for key in keys:
-        condition &= F.col(f"{left}.{key}").eqNullSafe(F.col(f"{right}.{key}"))
-    return condition
-
-
 def with_running_totals(rows: DataFrame, keys: list[str], values: list[str], order: list[str]) -> DataFrame:
     """Replace ``values`` by their running totals over each key.
 
     ``at`` holds the time in microseconds; rows of one time follow ``order``.
     NULL keys count as equal, NULL values as zero.
     """
-    known = rows.withColumns({"minute": F.expr(_start(MINUTE))} | {v: F.coalesce(v, F.lit(0)) for v in values})
-    inside = Window.partitionBy(*keys, "minute").orderBy("at", *order).rowsBetween(Window.unboundedPreceding, 0)
+    # In a struct, NULL keys are equal in joins too, so the join needs no other partitioning than the windows.
+    known = rows.withColumns({"_key": F.struct(*keys), "_minute": F.expr(_start(MINUTE))} | {v: F.coalesce(v, F.lit(0)) for v in values})
+    inside = Window.partitionBy("_key", "_minute").orderBy("at", *order).rowsBetween(Window.unboundedPreceding, 0)
     own = known.withColumns({v: F.sum(v).over(inside) for v in values})
 
-    minutes = known.groupBy(*keys, "minute").agg(*[F.sum(v).alias(v) for v in values]).withColumn("at", F.col("minute")).withColumn("hour", F.expr(_start(HOUR)))
-    hours = minutes.groupBy(*keys, "hour").agg(*[F.sum(v).alias(v) for v in values])
+    minutes = known.groupBy("_key", "_minute").agg(*[F.sum(v).alias(v) for v in values]).withColumn("at", F.col("_minute")).withColumn("_hour", F.expr(_start(HOUR)))
+    hours = minutes.groupBy("_key", "_hour").agg(*[F.sum(v).alias(v) for v in values])
     earlier = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
-    by_hour, by_minute = earlier(Window.partitionBy(*keys).orderBy("hour")), earlier(Window.partitionBy(*keys, "hour").orderBy("minute"))
-    hours = hours.select(*keys, "hour", *[F.coalesce(F.sum(v).over(by_hour), F.lit(0)).alias(f"{v}_hours") for v in values])
-    minutes = minutes.select(*keys, "hour", "minute", *[F.coalesce(F.sum(v).over(by_minute), F.lit(0)).alias(f"{v}_minutes") for v in values])
-    before = minutes.alias("m").join(hours.alias("h"), _same("m", "h", [*keys, "hour"])).select(
-        *[F.col(f"m.{k}").alias(k) for k in [*keys, "minute"]], *[(F.col(f"{v}_minutes") + F.col(f"{v}_hours")).alias(f"{v}_before") for v in values]
-    )
-    joined = own.alias("o").join(before.alias("b"), _same("o", "b", [*keys, "minute"]))
-    kept = [c for c in rows.columns if c not in values]
-    return joined.select(*[F.col(f"o.{c}").alias(c) for c in kept], *[(F.col(f"o.{v}") + F.col(f"{v}_before")).alias(v) for v in values])
+    by_hour, by_minute = earlier(Window.partitionBy("_key").orderBy("_hour")), earlier(Window.partitionBy("_key", "_hour").orderBy("_minute"))
+    hours = hours.select("_key", "_hour", *[F.coalesce(F.sum(v).over(by_hour), F.lit(0)).alias(f"{v}_hours") for v in values])
+    minutes = minutes.select("_key", "_hour", "_minute", *[F.coalesce(F.sum(v).over(by_minute), F.lit(0)).alias(f"{v}_minutes") for v in values])
+    before = minutes.join(hours, ["_key", "_hour"]).select("_key", "_minute", *[(F.col(f"{v}_minutes") + F.col(f"{v}_hours")).alias(f"{v}_before") for v in values])
+    return own.join(before, ["_key", "_minute"]).select(*[(F.col(c) + F.col(f"{c}_before")).alias(c) if c in values else F.col(c) for c in rows.columns])
 
 
 def fleet_demand(trips: DataFrame) -> DataFrame:

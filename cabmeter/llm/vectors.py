@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from cabmeter.llm.tables import components, partitions, stored
 
-PER_CELL = 4_000
+PER_CELL = 8_000
 MOST_PIVOTS = 1_024  # beyond that, cells have more blocks
-PER_BLOCK = 8_000
+BLOCK_BYTES = 32 << 20  # of a block's vectors in double precision
 ROWS = 512  # of a matrix product at a time
 
 
@@ -98,10 +98,10 @@ def _join_blocks(least: float, dim: int):
     return join
 
 
-def _paired(dealt: DataFrame, seed: int = 11) -> DataFrame:
+def _paired(dealt: DataFrame, per_block: int, seed: int = 11) -> DataFrame:
     """Each point once for every pair of blocks it is needed in: with ``own`` in the
     pairs of its own block of its own cell, and without in those of the block it is seen in."""
-    blocks = lambda rows: F.ceil(rows / PER_BLOCK).cast("int")
+    blocks = lambda rows: F.ceil(rows / per_block).cast("int")
     cells = dealt.groupBy("cell").agg(blocks(F.count_if("home")).alias("own_blocks"), blocks(F.count("*")).alias("all_blocks"))
     place = lambda count: F.pmod(F.xxhash64("id", F.lit(seed)), count).cast("int")
     pair = lambda i, j, own: F.struct(i.cast("int").alias("i"), j.cast("int").alias("j"), F.lit(own).alias("own"))
@@ -134,7 +134,7 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95, id_column: s
         radius = float(np.sqrt(max(0.0, 2 - 2 * least)))
         kind = own.schema["vector"].dataType.simpleString()
         dealt = own.mapInArrow(_assign(pivots, radius), f"id long, weight long, vector {kind}, cell int, home boolean")
-        found = stored(_paired(dealt).groupBy("cell", "i", "j").applyInArrow(_join_blocks(least, dim), "id long, own boolean, n long, root long"), "cells")
+        found = stored(_paired(dealt, max(1, BLOCK_BYTES // (8 * dim))).groupBy("cell", "i", "j").applyInArrow(_join_blocks(least, dim), "id long, own boolean, n long, root long"), "cells")
         link, weight_ = found.where("id <> root").select(F.col("id").alias("a"), F.col("root").alias("b")), found.where("own").groupBy("id").agg(F.sum("n").alias("n"))
         links, weights = (link, weight_) if links is None else (links.unionByName(link), weights.unionByName(weight_))
     if links is None:

@@ -54,10 +54,10 @@ def test_described_conversations_and_empty_tables(spark):
     assert formatted_conversations(turns.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("per_cell,per_block", [(vectors.PER_CELL, vectors.PER_BLOCK), (20, 15)])
-def test_vector_groups_match_brute_force(spark, monkeypatch, per_cell, per_block):
+@pytest.mark.parametrize("per_cell,block_bytes", [(vectors.PER_CELL, vectors.BLOCK_BYTES), (20, 15 * 8 * 8)])
+def test_vector_groups_match_brute_force(spark, monkeypatch, per_cell, block_bytes):
     monkeypatch.setattr(vectors, "PER_CELL", per_cell)
-    monkeypatch.setattr(vectors, "PER_BLOCK", per_block)
+    monkeypatch.setattr(vectors, "BLOCK_BYTES", block_bytes)
     draw = np.random.default_rng(2)
     centre = draw.normal(size=(6, 8))
     points = [(centre[i % 6] + 0.12 * draw.normal(size=8)).tolist() for i in range(80)]

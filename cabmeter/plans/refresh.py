@@ -142,7 +142,7 @@ def _newer_batches(trips: TripStore, info: dict, store: SnapshotStore) -> Increm
     if info.get("follows", trips.root) != trips.root:
         raise RuntimeError(f"this summary follows the commits of {info['follows']}, not of {trips.root}")
     lists, names = info.get("commits", []), trips.batch_ids()
-    folded = {name for part in lists for name in store.files.read_text(part).split("\n")}
+    folded = {name for part in lists for name in store.files.read_text(part).split("\n") if name}
     new, gone = [name for name in names if name not in folded], folded.difference(names)
     if not new and not gone:
         return None

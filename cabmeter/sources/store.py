@@ -271,7 +271,7 @@ class TripStore:
         stale = [day["day"] for day in days if day["day"] in affected and set(self._lines([day["ids"]])) & set(withdrawn)]
         days = [day for day in days if day["day"] not in stale]
         inside = set(self._lines([day["ids"] for day in days]))
-        return days, self._markers([name for name in names or self.batch_ids() if name not in inside])
+        return days, self._markers([name for name in (self.batch_ids() if names is None else names) if name not in inside])
 
     def _compacted_ids(self) -> DataFrame | None:
         """The ids of batches that came here inside a copy of another store."""

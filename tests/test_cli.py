@@ -33,3 +33,19 @@ def test_compact_copies_a_trip_store(spark, small_dir, capsys):
     main(["compact", "--store", store, "--into", target])
     last = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
     assert last["rows"] == 2 * spark.read.parquet(requests).count()
+
+
+def test_trip_store_jobs(spark, small_dir, capsys):
+    work = new_work_dir(spark, "test-cli-store")
+    paths = ["--trips", f"{work}/trips", "--store", f"{work}/summary", "--batch-id", "first"]
+
+    def run(*argv):
+        main(list(argv))
+        return json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+
+    requests = spark.read.parquet(f"{small_dir}/ride_requests.parquet").count()
+    added = run("ingest-refresh", "--requests", f"{small_dir}/ride_requests.parquet", *paths)
+    assert added["new_trips"] == requests and len(added["busiest_routes"]) == 5
+    assert run("compact", "--store", f"{work}/trips") == {"days": 0, "batches": 0}  # today is still open
+    assert run("withdraw", *paths)["rows"] == requests
+    assert run("withdraw", *paths) == {"rows": 0, "routes_changed": 0}
